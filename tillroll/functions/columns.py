@@ -13,6 +13,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Money is carried as a decimal so sums do not depend on partition order.
 PRICE_TYPE = "decimal(18,4)"
@@ -121,7 +122,7 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
     return F.coalesce(F.try_divide(_c(num), _c(den)), F.lit(0.0)).cast("double")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _pounds_text(values: pd.Series) -> pd.Series:
     # Python's format rounds the exact binary value half to even, which
     # Spark's decimal casts (built from the shortest decimal text) do not.
