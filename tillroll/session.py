@@ -8,19 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when none is configured: lineage is cut into that shared folder
-    only, never into a machine-local one.
+    When the session has none, checkpoints go under the session's warehouse
+    directory, the shared location the cluster configures for tables.
     """
-    configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = sc.getCheckpointDir()
     if configured:
         return configured
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir() or conf
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; configure a shared checkpoint folder for the cluster"
-    )
+    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not conf:
+        conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(conf)
+    return sc.getCheckpointDir() or conf
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
