@@ -73,6 +73,16 @@ RFM_SQL = CLEAN_LINES_SQL + """
 )
 """
 
+# Per-customer purchase metrics over both sheets, as kept by the merge and
+# streaming jobs.
+CUSTOMER_ACTIVITY_SQL = CLEAN_LINES_SQL + """
+SELECT CAST(trunc(customer_id) AS BIGINT)::VARCHAR AS customer_id,
+       max(invoice_date) AS last_purchase,
+       count(DISTINCT invoice) AS frequency,
+       CAST(sum(CAST(total_revenue AS DECIMAL(38,4))) AS DOUBLE) AS monetary
+FROM clean WHERE invoice_date IS NOT NULL GROUP BY 1
+"""
+
 RFM_ANCHOR_SQL = CLEAN_LINES_SQL + """
 SELECT max(invoice_date) AS anchor FROM clean WHERE invoice_date IS NOT NULL
 """
