@@ -180,3 +180,8 @@ def segments_csv_roundtrip(spark: SparkSession, data_dir: str, store_dir: str |
     segments = ops.rfm_segments(clean_lines(spark, data_dir))
     write_csv(ops.order_segments(segments), target)
     return load_segments(spark, target)
+
+
+def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quintile scores from sampled rank boundaries, with no global sort."""
+    return ops.rfm_scores_approx(ops.rfm_metrics(clean_lines(spark, data_dir), keep_exact=True))
