@@ -35,19 +35,19 @@ CLEAN_LINES_SQL = RAW_LINES_SQL + """
                 '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
               THEN try_strptime(invoicedate, '%Y-%m-%d %H:%M:%S') END AS invoice_date,
          price, customer_id, country,
-         CAST(CAST(quantity AS DECIMAL(20,0)) * CAST(price AS DECIMAL(18,4)) AS DOUBLE)
+         CAST(CAST(quantity AS DECIMAL(20,0)) * TRY_CAST(price AS DECIMAL(18,4)) AS DOUBLE)
            AS total_revenue
   FROM raw
-  WHERE customer_id IS NOT NULL AND NOT isnan(customer_id)
+  WHERE customer_id IS NOT NULL AND NOT (customer_id)::VARCHAR IN ('nan', '-nan')
     AND NOT coalesce(starts_with(invoice, 'C'), false)
-    AND quantity > 0 AND price > 0 AND NOT isnan(price)
+    AND quantity > 0 AND price > 0 AND NOT (price)::VARCHAR IN ('nan', '-nan')
 )
 """
 
 CLEAN_TRANSACTIONS_SQL = CLEAN_LINES_SQL + "SELECT * FROM clean"
 
 DROP_ANONYMOUS_SQL = RAW_LINES_SQL + """
-SELECT * FROM raw WHERE customer_id IS NOT NULL AND NOT isnan(customer_id)
+SELECT * FROM raw WHERE customer_id IS NOT NULL AND NOT (customer_id)::VARCHAR IN ('nan', '-nan')
 """
 
 DROP_CANCELLATIONS_SQL = RAW_LINES_SQL + """
@@ -55,12 +55,12 @@ SELECT * FROM raw WHERE NOT coalesce(starts_with(invoice, 'C'), false)
 """
 
 KEEP_POSITIVE_SQL = RAW_LINES_SQL + """
-SELECT * FROM raw WHERE quantity > 0 AND price > 0 AND NOT isnan(price)
+SELECT * FROM raw WHERE quantity > 0 AND price > 0 AND NOT (price)::VARCHAR IN ('nan', '-nan')
 """
 
 WITH_REVENUE_SQL = RAW_LINES_SQL + """
 SELECT *, CAST(CAST(quantity AS DECIMAL(20,0))
-               * CAST(CASE WHEN isnan(price) THEN NULL ELSE price END AS DECIMAL(18,4))
+               * TRY_CAST(CASE WHEN (price)::VARCHAR IN ('nan', '-nan') THEN NULL ELSE price END AS DECIMAL(18,4))
                AS DOUBLE) AS total_revenue
 FROM raw
 """
@@ -74,16 +74,16 @@ FROM raw WHERE invoicedate IS NOT NULL
 """
 
 CANONICAL_IDS_SQL = RAW_LINES_SQL + """
-SELECT DISTINCT customer_id, CAST(trunc(customer_id) AS BIGINT)::VARCHAR AS customer_id_text
-FROM raw WHERE customer_id IS NOT NULL AND NOT isnan(customer_id)
+SELECT DISTINCT customer_id, TRY_CAST(trunc(customer_id) AS BIGINT)::VARCHAR AS customer_id_text
+FROM raw WHERE customer_id IS NOT NULL AND NOT (customer_id)::VARCHAR IN ('nan', '-nan')
 """
 
 CLEANING_REJECTS_SQL = RAW_LINES_SQL + """
 SELECT * FROM (
   SELECT *, CASE
-      WHEN customer_id IS NULL OR isnan(customer_id) THEN 'no_customer'
+      WHEN customer_id IS NULL OR (customer_id)::VARCHAR IN ('nan', '-nan') THEN 'no_customer'
       WHEN coalesce(starts_with(invoice, 'C'), false) THEN 'cancelled'
-      WHEN NOT coalesce(quantity > 0 AND price > 0 AND NOT isnan(price), false) THEN 'non_positive'
+      WHEN NOT coalesce(quantity > 0 AND price > 0 AND NOT (price)::VARCHAR IN ('nan', '-nan'), false) THEN 'non_positive'
     END AS reason
   FROM raw
 ) WHERE reason IS NOT NULL

@@ -60,21 +60,21 @@ SELECT country, CAST(rank AS INTEGER) AS rank, stockcode, description, revenue F
 """
 
 COUNTRY_CUSTOMERS_SQL = CLEAN_LINES_SQL + """
-SELECT DISTINCT CAST(trunc(customer_id) AS BIGINT)::VARCHAR AS customer_id
+SELECT DISTINCT TRY_CAST(trunc(customer_id) AS BIGINT)::VARCHAR AS customer_id
 FROM clean WHERE country = 'Germany'
 """
 
 INVOICE_TOTALS_SQL = CLEAN_LINES_SQL + """
 SELECT invoice, count(*) AS lines,
        CAST(sum(CAST(total_revenue AS DECIMAL(38,4))) AS DOUBLE) AS revenue,
-       CAST(trunc(max(customer_id)) AS BIGINT)::VARCHAR AS customer_id,
+       TRY_CAST(trunc(max(customer_id)) AS BIGINT)::VARCHAR AS customer_id,
        max(invoice_date) AS invoice_date,
        count(DISTINCT country) AS countries
 FROM clean WHERE invoice IS NOT NULL GROUP BY invoice
 """
 
 CUSTOMERS_MULTI_COUNTRY_SQL = CLEAN_LINES_SQL + """
-SELECT CAST(trunc(customer_id) AS BIGINT)::VARCHAR AS customer_id,
+SELECT TRY_CAST(trunc(customer_id) AS BIGINT)::VARCHAR AS customer_id,
        list_sort(list_distinct(list(country))) AS countries,
        count(*) AS lines
 FROM clean GROUP BY 1

@@ -16,11 +16,11 @@ RULE_SHEET = "rule_exports"
 LOADED_RULES_SQL = r"""
 WITH loaded AS (
   SELECT antecedents, consequents,
-         CASE WHEN isnan(try_cast(support AS DOUBLE)) THEN NULL
+         CASE WHEN (try_cast(support AS DOUBLE))::VARCHAR IN ('nan', '-nan') THEN NULL
               ELSE try_cast(support AS DOUBLE) END AS support,
-         CASE WHEN isnan(try_cast(confidence AS DOUBLE)) THEN NULL
+         CASE WHEN (try_cast(confidence AS DOUBLE))::VARCHAR IN ('nan', '-nan') THEN NULL
               ELSE try_cast(confidence AS DOUBLE) END AS confidence,
-         CASE WHEN isnan(try_cast(lift AS DOUBLE)) THEN NULL
+         CASE WHEN (try_cast(lift AS DOUBLE))::VARCHAR IN ('nan', '-nan') THEN NULL
               ELSE try_cast(lift AS DOUBLE) END AS lift,
          coalesce(list_filter(list_transform(string_split(antecedents, ','),
              lambda x: regexp_replace(x, '^[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g')),

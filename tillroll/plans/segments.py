@@ -29,7 +29,7 @@ SEGMENTS_CSV_SCHEMA = T.StructType(
 # Per-customer metrics, exact ranks with id tie-break, scores and segments.
 RFM_SQL = CLEAN_LINES_SQL + """
 , dated AS (
-  SELECT CAST(trunc(customer_id) AS BIGINT)::VARCHAR AS customer_id, invoice, invoice_date,
+  SELECT TRY_CAST(trunc(customer_id) AS BIGINT)::VARCHAR AS customer_id, invoice, invoice_date,
          total_revenue
   FROM clean WHERE invoice_date IS NOT NULL
 )
@@ -76,7 +76,7 @@ RFM_SQL = CLEAN_LINES_SQL + """
 # Per-customer purchase metrics over both sheets, as kept by the merge and
 # streaming jobs.
 CUSTOMER_ACTIVITY_SQL = CLEAN_LINES_SQL + """
-SELECT CAST(trunc(customer_id) AS BIGINT)::VARCHAR AS customer_id,
+SELECT TRY_CAST(trunc(customer_id) AS BIGINT)::VARCHAR AS customer_id,
        max(invoice_date) AS last_purchase,
        count(DISTINCT invoice) AS frequency,
        CAST(sum(CAST(total_revenue AS DECIMAL(38,4))) AS DOUBLE) AS monetary
@@ -104,7 +104,7 @@ FROM segments GROUP BY segment
 
 _COUNTRY_IDS = """
 , in_country AS (
-  SELECT DISTINCT country, CAST(trunc(customer_id) AS BIGINT)::VARCHAR AS customer_id
+  SELECT DISTINCT country, TRY_CAST(trunc(customer_id) AS BIGINT)::VARCHAR AS customer_id
   FROM clean WHERE country IS NOT NULL
 )
 """
