@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from tillroll.functions.columns import (
     is_missing,
     line_revenue,
-    null_if_nan,
     parse_local_time,
     starts_with,
 )
@@ -54,9 +53,15 @@ def is_cancellation(invoice: Column | str = "invoice", prefix: str = CANCEL_PREF
 
 
 def is_positive(quantity: Column | str = "quantity", price: Column | str = "price") -> Column:
-    """Quantity and price both above zero; NULL or NaN fails."""
+    """Quantity and price both above zero; NULL or NaN fails.
+
+    Written as plain conjuncts so the comparisons reach the Parquet reader
+    and prune row groups; a NULL side makes the whole test NULL, which a
+    filter drops.
+    """
     q = F.col(quantity) if isinstance(quantity, str) else quantity
-    return F.coalesce((q > 0) & (null_if_nan(price) > 0), F.lit(False))
+    p = F.col(price) if isinstance(price, str) else price
+    return (q > 0) & (p > 0) & ~F.isnan(p)
 
 
 def drop_anonymous(df: DataFrame) -> DataFrame:
@@ -120,7 +125,7 @@ def reject_reason(prefix: str = CANCEL_PREFIX) -> Column:
     return (
         F.when(~has_customer(), F.lit("no_customer"))
         .when(is_cancellation("invoice", prefix), F.lit("cancelled"))
-        .when(~is_positive(), F.lit("non_positive"))
+        .when(~F.coalesce(is_positive(), F.lit(False)), F.lit("non_positive"))
     )
 
 
@@ -138,5 +143,5 @@ def stage_filter_counts(raw: DataFrame, prefix: str = CANCEL_PREFIX) -> DataFram
         F.count(F.lit(1)).alias("raw_lines"),
         F.count_if(~has_customer()).alias("no_customer"),
         F.count_if(is_cancellation("invoice", prefix)).alias("cancelled"),
-        F.count_if(~is_positive()).alias("non_positive"),
+        F.count_if(~F.coalesce(is_positive(), F.lit(False))).alias("non_positive"),
     )
