@@ -147,6 +147,7 @@ def frequent_itemsets_approx(
     n: int | None = None,
     key: str = "invoice",
     seed: int = 17,
+    sample_size: int | None = None,
 ) -> DataFrame:
     """Frequent itemsets from a uniform sample of the baskets.
 
@@ -158,7 +159,7 @@ def frequent_itemsets_approx(
     """
     if n is None:
         n = baskets.count()
-    target = sample_size_for(error)
+    target = sample_size or sample_size_for(error)
     if n <= target:
         return frequent_itemsets(baskets, min_support, n)
     scale = 1 << 30
