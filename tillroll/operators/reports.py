@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import canonical_id, exact_sum, safe_ratio
+from tillroll.functions.columns import canonical_id, exact_sum, money, safe_ratio
 
 SEGMENTS = ("Champions", "Loyal", "At Risk", "Hibernating")
 
@@ -160,27 +160,85 @@ def _segment_counts(mix: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def country_rollup(lines: DataFrame) -> DataFrame:
+    """Compact per-country aggregates of the clean lines in one pass.
+
+    One grouping-sets aggregation (one scan, one shuffle) yields three kinds
+    of rows, told apart by ``kind``: per (country, stockcode) the greatest
+    description and exact revenue; per (country, customer_id) one row; per
+    (country, invoice) one row. Every country figure, overall figure and top
+    product can be derived from these rows, whose count is bounded by the
+    distinct keys rather than by the lines.
+    """
+    projected = lines.select(
+        "country", "stockcode", "description", "customer_id", "invoice", money("total_revenue").alias("_money")
+    )
+    return lines.sparkSession.sql(
+        """
+        SELECT country, stockcode, customer_id, invoice,
+               CASE grouping_id(country, stockcode, customer_id, invoice)
+                    WHEN 3 THEN 'product' WHEN 5 THEN 'customer' ELSE 'invoice' END AS kind,
+               max(description) AS description,
+               sum(_money) AS revenue
+        FROM {lines}
+        GROUP BY GROUPING SETS ((country, stockcode), (country, customer_id), (country, invoice))
+        """,
+        lines=projected,
+    )
+
+
 def country_overview(lines: DataFrame, segments: DataFrame, all_label: str = "All") -> DataFrame:
     """One row per country plus an overall row: headline figures, segment
-    counts and the top stock code."""
-    per_country = kpis_by_country(lines)
-    overall = kpis(lines).select(F.lit(all_label).alias("country"), "*")
-    figures = per_country.unionByName(overall)
+    counts and the top stock code.
 
-    seg_country = _segment_counts(segment_mix_by_country(segments, lines), ["country"])
+    The clean lines are read twice: once by :func:`country_rollup` and once
+    by the segmentation behind ``segments``.
+    """
+    rollup = country_rollup(lines)
+    products = rollup.filter(F.col("kind") == "product")
+    customers = rollup.filter((F.col("kind") == "customer") & F.col("customer_id").isNotNull())
+    invoices = rollup.filter((F.col("kind") == "invoice") & F.col("invoice").isNotNull())
+
+    def figures(key_products, key_customers, key_invoices, keys):
+        revenue = key_products.groupBy(*keys).agg(F.sum("revenue").alias("_revenue"))
+        cust = key_customers.groupBy(*keys).agg(F.count_distinct("customer_id").alias("total_customers"))
+        inv = key_invoices.groupBy(*keys).agg(F.count_distinct("invoice").alias("_invoices"))
+        return revenue, cust, inv
+
+    per_country = [
+        df.filter(F.col("country").isNotNull()) for df in figures(products, customers, invoices, ["country"])
+    ]
+    overall = [df.withColumn("country", F.lit(all_label)) for df in figures(products, customers, invoices, [])]
+    revenue, cust, inv = (a.unionByName(b) for a, b in zip(per_country, overall))
+    kpi = revenue.join(cust, "country", "left").join(inv, "country", "left").select(
+        "country",
+        F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.col("total_customers"), F.lit(0)).cast("bigint").alias("total_customers"),
+        safe_ratio(F.col("_revenue").cast("double"), F.col("_invoices")).alias("avg_order_value"),
+    )
+
+    ids = customers.filter(F.col("country").isNotNull()).select(
+        "country", canonical_id("customer_id").alias("customer_id")
+    ).distinct()
+    seg_pairs = ids.join(segments.select("customer_id", "segment"), "customer_id")
+    seg_country = _segment_counts(seg_pairs.groupBy("country", "segment").agg(F.count(F.lit(1)).alias("customers")), ["country"])
     seg_all = _segment_counts(
-        segments.groupBy("segment").agg(F.count(F.lit(1)).alias("customers")).withColumn(
-            "country", F.lit(all_label)
-        ),
+        segments.groupBy("segment").agg(F.count(F.lit(1)).alias("customers")).withColumn("country", F.lit(all_label)),
         ["country"],
     )
     seg = seg_country.unionByName(seg_all)
 
-    top_country = top_products_by_country(lines, limit=1).select("country", F.col("stockcode").alias("top_stockcode"))
-    top_all = top_products(lines, limit=1).select(F.lit(all_label).alias("country"), F.col("stockcode").alias("top_stockcode"))
+    order = [F.col("revenue").desc_nulls_last(), F.col("stockcode").asc_nulls_last()]
+    per_code = products.filter(F.col("country").isNotNull()).select("country", "stockcode", "revenue")
+    first = per_code.withColumn("_rank", F.row_number().over(Window.partitionBy("country").orderBy(*order)))
+    top_country = first.filter(F.col("_rank") == 1).select("country", F.col("stockcode").alias("top_stockcode"))
+    overall_codes = products.groupBy("stockcode").agg(F.sum("revenue").alias("revenue"))
+    top_all = overall_codes.orderBy(*order).limit(1).select(
+        F.lit(all_label).alias("country"), F.col("stockcode").alias("top_stockcode")
+    )
     top = top_country.unionByName(top_all)
 
-    out = figures.join(seg, "country", "left").join(top, "country", "left")
+    out = kpi.join(seg, "country", "left").join(top, "country", "left")
     return out.select(
         "country",
         "total_revenue",
