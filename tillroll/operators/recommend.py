@@ -27,9 +27,9 @@ def _rank_order():
 
 
 def rule_products(rules: DataFrame) -> DataFrame:
-    """Distinct product names of both sides of loaded rules."""
+    """Distinct product names of both sides of loaded rules, ascending."""
     both = F.concat(F.col("antecedent_items"), F.col("consequent_items"))
-    return rules.select(F.explode(both).alias("product")).distinct()
+    return rules.select(F.explode(both).alias("product")).distinct().orderBy("product")
 
 
 def rules_for_product(rules: DataFrame, product) -> DataFrame:

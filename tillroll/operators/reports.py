@@ -69,8 +69,8 @@ def kpis_by_country(lines: DataFrame, approx_rsd: float | None = None) -> DataFr
 
 
 def countries(lines: DataFrame) -> DataFrame:
-    """Distinct non-null countries."""
-    return lines.select("country").filter(F.col("country").isNotNull()).distinct()
+    """Distinct non-null countries, ascending, for the report selector."""
+    return lines.select("country").filter(F.col("country").isNotNull()).distinct().orderBy("country")
 
 
 def product_revenue(lines: DataFrame, country: str | None = None) -> DataFrame:
@@ -140,7 +140,9 @@ def segment_mix(segments: DataFrame) -> DataFrame:
     counts = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
     # At most four rows reach this window.
     total = F.sum("customers").over(Window.partitionBy(F.lit(0)))
-    return counts.select("segment", "customers", (F.col("customers") / total).alias("share"))
+    return counts.select("segment", "customers", (F.col("customers") / total).alias("share")).orderBy(
+        F.col("customers").desc(), F.col("segment").asc()
+    )
 
 
 def segment_mix_by_country(segments: DataFrame, lines: DataFrame) -> DataFrame:

@@ -29,13 +29,16 @@ SEGMENT_COLUMNS = (
 REQUIRED_FOR_RFM = ("customer_id", "invoice", "total_revenue", "invoice_date")
 
 
+def drop_undated(lines: DataFrame) -> DataFrame:
+    """Drop lines whose date could not be parsed; only RFM needs a date."""
+    return lines.filter(F.col("invoice_date").isNotNull())
+
+
 def dated_customer_lines(lines: DataFrame) -> DataFrame:
     """Clean lines that count for RFM: a customer and a date, id as text."""
     require_columns(lines, REQUIRED_FOR_RFM, "clean lines")
-    return (
-        lines.withColumn("customer_id", canonical_id("customer_id"))
-        .filter(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
-    )
+    with_id = drop_undated(lines).withColumn("customer_id", canonical_id("customer_id"))
+    return with_id.filter(F.col("customer_id").isNotNull())
 
 
 def anchor(lines: DataFrame) -> DataFrame:
