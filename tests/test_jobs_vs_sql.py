@@ -24,6 +24,7 @@ CASES = [
     (reports.kpis_all, reports.KPIS_ALL_SQL),
     (reports.kpis_country, reports.KPIS_COUNTRY_SQL),
     (reports.kpis_by_country, reports.KPIS_BY_COUNTRY_SQL),
+    (reports.kpis_formatted, reports.KPIS_FORMATTED_SQL),
     (reports.product_revenue, reports.PRODUCT_REVENUE_SQL),
     (reports.top_products, reports.TOP_PRODUCTS_SQL),
     (reports.top_products_country, reports.TOP_PRODUCTS_COUNTRY_SQL),

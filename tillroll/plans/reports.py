@@ -34,6 +34,28 @@ SELECT country,
 FROM clean WHERE country IS NOT NULL GROUP BY country
 """
 
+KPIS_FORMATTED_SQL = CLEAN_LINES_SQL + """
+, figures AS (
+  SELECT country,
+         CAST(sum(CAST(total_revenue AS DECIMAL(38,4))) AS DOUBLE) AS revenue,
+         count(DISTINCT customer_id) AS customers,
+         coalesce(CAST(sum(CAST(total_revenue AS DECIMAL(38,4))) AS DOUBLE)
+                  / nullif(count(DISTINCT invoice), 0), 0) AS aov
+  FROM clean WHERE country IS NOT NULL GROUP BY country
+  UNION ALL
+  SELECT 'All',
+         coalesce(CAST(sum(CAST(total_revenue AS DECIMAL(38,4))) AS DOUBLE), 0),
+         count(DISTINCT customer_id),
+         coalesce(CAST(sum(CAST(total_revenue AS DECIMAL(38,4))) AS DOUBLE)
+                  / nullif(count(DISTINCT invoice), 0), 0)
+  FROM clean
+)
+SELECT country, '£' || format('{:,.2f}', revenue) AS revenue_text,
+       format('{:,}', customers) AS customers_text,
+       '£' || format('{:,.2f}', aov) AS aov_text
+FROM figures
+"""
+
 PRODUCT_REVENUE_SQL = CLEAN_LINES_SQL + """
 SELECT stockcode, max(description) AS description,
        CAST(sum(CAST(total_revenue AS DECIMAL(38,4))) AS DOUBLE) AS revenue
