@@ -7,12 +7,13 @@ Instead the rows are range-partitioned and sorted by the full ordering key
 in the lower 33), and the result is checkpointed so partition membership is
 fixed. The rank is the row's position plus the row count of all earlier
 partitions; those offsets form a table with one row per partition, so
-broadcasting it is bounded by the partition count, not by the data.
+collecting and broadcasting it is bounded by the partition count, not by
+the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import reliable_checkpoint
@@ -30,10 +31,13 @@ def exact_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     tagged = reliable_checkpoint(tagged)
     part = F.shiftright(F.col("_tag"), _POSITION_BITS)
     position = F.col("_tag").bitwiseAND((1 << _POSITION_BITS) - 1)
-    sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
-    # One row per partition: a bounded, single-task window.
-    before = Window.partitionBy(F.lit(0)).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition: the sizes are bounded by the partition count.
+    sizes = sorted(tuple(r) for r in tagged.groupBy(part.alias("_part")).count().collect())
+    running, offsets_rows = 0, []
+    for index, size in sizes:
+        offsets_rows.append((index, running))
+        running += size
+    offsets = df.sparkSession.createDataFrame(offsets_rows, "_part long, _offset long")
     ranked = tagged.withColumn("_part", part).withColumn("_pos", position)
     ranked = ranked.join(F.broadcast(offsets), "_part")
     return ranked.withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("bigint")).drop(

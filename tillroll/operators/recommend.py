@@ -42,18 +42,9 @@ def rules_for_product(rules: DataFrame, product) -> DataFrame:
 def recommend(rules: DataFrame, product, k: int = 10) -> DataFrame:
     """Top ``k`` candidates bought with ``product``, ranked by best lift, then
     best confidence, then name."""
-    matched = rules_for_product(rules, product)
-    candidates = matched.select(
-        F.explode("consequent_items").alias("product"), "support", "confidence", "lift"
-    )
-    best = candidates.groupBy("product").agg(
-        F.max("support").alias("best_support"),
-        F.max("confidence").alias("best_confidence"),
-        F.max("lift").alias("best_lift"),
-    )
-    # The window sees one row per candidate product, bounded by the catalogue.
-    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*_rank_order())))
-    return ranked.filter(F.col("rank") <= k).select(F.col("rank").cast("int"), *RECOMMEND_COLUMNS)
+    value = product if not isinstance(product, str) else F.lit(product)
+    every = recommend_all_products(rules_for_product(rules, value), k)
+    return every.filter(F.col("item") == value).select("rank", *RECOMMEND_COLUMNS)
 
 
 def recommend_all_products(

@@ -138,8 +138,7 @@ def segments_in_country(segments: DataFrame, lines: DataFrame, country: str | No
 def segment_mix(segments: DataFrame) -> DataFrame:
     """Customers per segment and each segment's share of the total."""
     counts = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
-    # At most four rows reach this window.
-    total = F.sum("customers").over(Window.partitionBy(F.lit(0)))
+    total = counts.select(F.sum("customers")).scalar()
     return counts.select("segment", "customers", (F.col("customers") / total).alias("share")).orderBy(
         F.col("customers").desc(), F.col("segment").asc()
     )

@@ -31,7 +31,9 @@ MANIFEST_SCHEMA = "version string, batches array<string>, pair_folders array<str
 
 def _manifest(spark: SparkSession, store: str):
     try:
-        manifests = spark.read.schema(MANIFEST_SCHEMA).json(f"{store}/manifests/*")
+        manifests = (
+            spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").json(f"{store}/manifests")
+        )
     except AnalysisException:
         return None
     return manifests.orderBy(F.col("version").desc()).first()

@@ -62,7 +62,7 @@ def write_table(
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed version, or None if there is none."""
     try:
-        commits = spark.read.format("text").load(f"{_root(path)}/commits/*")
+        commits = spark.read.format("text").option("recursiveFileLookup", "true").load(f"{_root(path)}/commits")
     except AnalysisException:
         return None
     row = commits.agg(F.max("value").alias("v")).first()
