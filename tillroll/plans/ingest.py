@@ -6,13 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import baskets as basket_ops
 from tillroll.operators import cleaning as clean_ops
 from tillroll.operators import mining as mining_ops
 from tillroll.operators import rfm as rfm_ops
 from tillroll.plans.cleaning import RAW_LINES_SQL
 from tillroll.plans.common import raw_lines, store_root
-from tillroll.plans.mining import DEFAULT_CONFIDENCE, DEFAULT_LIFT, DEFAULT_SUPPORT, require_baskets
+from tillroll.plans.mining import (
+    DEFAULT_CONFIDENCE,
+    DEFAULT_LIFT,
+    DEFAULT_SUPPORT,
+    mining_baskets,
+    require_baskets,
+)
 from tillroll.session import reliable_checkpoint
 from tillroll.sources.rules import rules_csv_frame
 from tillroll.sources.sheets import read_sheets
@@ -103,7 +108,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     filters = clean_ops.stage_filter_counts(raw).first()
     clean = reliable_checkpoint(clean_ops.clean_transactions(raw))
     segments = rfm_ops.rfm_segments(clean)
-    basket_df = basket_ops.baskets(clean)
+    basket_df = mining_baskets(clean)
     n = basket_df.count()
     itemsets = mining_ops.frequent_itemsets(basket_df, DEFAULT_SUPPORT, n)
     rules = mining_ops.filter_rules(mining_ops.association_rules(itemsets), DEFAULT_LIFT, DEFAULT_CONFIDENCE)
@@ -138,7 +143,7 @@ def full_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     segments = reliable_checkpoint(rfm_ops.rfm_segments(clean))
     write_csv(rfm_ops.order_segments(segments), f"{root}/customer_segments")
 
-    basket_df = basket_ops.baskets(clean)
+    basket_df = mining_baskets(clean)
     require_baskets(basket_df)
     rules = reliable_checkpoint(
         mining_ops.mine_rules(basket_df, DEFAULT_SUPPORT, DEFAULT_LIFT, DEFAULT_CONFIDENCE)

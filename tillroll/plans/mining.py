@@ -12,6 +12,7 @@ from tillroll.operators import mining as ops
 from tillroll.operators.recommend import recommend_all_products, trimmed_rules
 from tillroll.plans.cleaning import CLEAN_LINES_SQL
 from tillroll.plans.common import clean_lines, store_root
+from tillroll.session import reliable_checkpoint
 from tillroll.sources.rules import load_rules_csv, rules_csv_frame
 from tillroll.sources.tables import write_csv
 
@@ -116,8 +117,15 @@ BASKET_RULES_LOW_SUPPORT_SQL = (
 )
 
 
+def mining_baskets(lines: DataFrame) -> DataFrame:
+    """Baskets of ``lines``, materialised once: the emptiness check, the
+    basket count and FP-growth's passes all read the same stored rows
+    instead of re-running the scan and the shuffle by invoice."""
+    return reliable_checkpoint(basket_ops.baskets(lines))
+
+
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return basket_ops.baskets(clean_lines(spark, data_dir))
+    return mining_baskets(clean_lines(spark, data_dir))
 
 
 def require_baskets(baskets: DataFrame) -> None:
@@ -128,7 +136,7 @@ def require_baskets(baskets: DataFrame) -> None:
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One basket of distinct descriptions per clean invoice."""
-    out = _baskets(spark, data_dir)
+    out = basket_ops.baskets(clean_lines(spark, data_dir))
     require_baskets(out)
     return out
 
@@ -162,7 +170,7 @@ def mined_rules(
     min_confidence: float = DEFAULT_CONFIDENCE,
 ) -> DataFrame:
     """Filtered rules over the baskets of ``lines``; fails on empty input."""
-    basket_df = basket_ops.baskets(lines)
+    basket_df = mining_baskets(lines)
     require_baskets(basket_df)
     return ops.mine_rules(basket_df, min_support, min_lift, min_confidence)
 
@@ -184,8 +192,6 @@ def basket_rules(
 
 def reliable_rules(rules: DataFrame) -> DataFrame:
     """Materialise mined rules once: they are both stored and returned."""
-    from tillroll.session import reliable_checkpoint
-
     return reliable_checkpoint(rules)
 
 
