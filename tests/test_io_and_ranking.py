@@ -18,7 +18,7 @@ from tillroll.operators.ranking import exact_rank
 from tillroll.plans import incremental, segments
 from tillroll.sources import rules as rule_source
 from tillroll.sources import tables
-from tillroll.sources.workbooks import read_workbooks, workbook_headers
+from tillroll.sources.workbooks import read_workbooks, workbook_files, workbook_headers
 from tillroll.streaming import jobs as streams
 
 
@@ -252,3 +252,17 @@ def test_merge_is_idempotent(spark, scratch):
     # Invoice 1 appears in both sheets but counts once; spend counts twice.
     assert by_id["7"][2] == 1 and by_id["7"][3] == 2 * 7.0
     assert by_id["8"][2] == 1 and by_id["8"][3] == 2 * 3.0
+
+
+def test_workbook_folder_source(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    book = _xlsx(
+        {
+            "Year 2009-2010": [HEADER_A, [1, "A", "X", 1, ("date", 40000.0), 1.0, 5.0, "UK"]],
+            "Year 2010-2011": [HEADER_A, [2, "B", "Y", 2, ("date", 40400.0), 2.0, 6.0, "UK"]],
+        }
+    )
+    with open(os.path.join(folder, "shop.xlsx"), "wb") as handle:
+        handle.write(book)
+    files = read_workbooks(workbook_files(spark, folder))
+    assert sorted(r["invoice"] for r in files.collect()) == ["1", "2"]

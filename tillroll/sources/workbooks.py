@@ -228,8 +228,24 @@ def decode_headers(batches: Iterator[pd.DataFrame], sheets=WORKBOOK_SHEETS) -> I
 
 
 def _spread(workbooks: DataFrame, partitions: int | None) -> DataFrame:
-    n = partitions or workbooks.sparkSession.sparkContext.defaultParallelism
-    return workbooks.select("file_name", "content").repartition(n, "file_name")
+    """Spread files over tasks only when the input has too few partitions.
+
+    A large file table is already split by the reader, so it is decoded
+    where it lies; shuffling it would move every file's bytes. A table of a
+    handful of files, read as one split, is spread by file name.
+    """
+    files = workbooks.select("file_name", "content")
+    target = partitions or workbooks.sparkSession.sparkContext.defaultParallelism
+    if partitions is None and files.rdd.getNumPartitions() >= target:
+        return files
+    return files.repartition(target, "file_name")
+
+
+def workbook_files(spark, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """A folder of workbook files as a (file_name, content) table, read with
+    Spark's binary file source."""
+    raw = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(path)
+    return raw.select(F.col("path").alias("file_name"), "content")
 
 
 def read_workbooks(workbooks: DataFrame, partitions: int | None = None) -> DataFrame:
