@@ -266,3 +266,30 @@ def test_workbook_folder_source(spark, scratch):
         handle.write(book)
     files = read_workbooks(workbook_files(spark, folder))
     assert sorted(r["invoice"] for r in files.collect()) == ["1", "2"]
+
+
+def test_streams_pick_up_late_files_without_double_counting(spark, scratch):
+    from tillroll.operators import reports
+    from tillroll.plans.common import clean_lines
+
+    data = tempfile.mkdtemp(dir=scratch)
+    store = tempfile.mkdtemp(dir=scratch)
+    late = os.path.join(scratch, f"late-{os.path.basename(data)}")
+    os.makedirs(late)
+    _sheet_folder(spark, data, LINES, pieces=3)
+    # Hold back one file of each sheet, run, then let it arrive and run again.
+    held = []
+    for name in ("sheet_2009_2010", "sheet_2010_2011"):
+        source = os.path.join(data, f"{name}.parquet", "part-2.parquet")
+        target = os.path.join(late, f"{name}-part-2.parquet")
+        os.replace(source, target)
+        held.append((target, source))
+    partial = streams.kpis_by_country_stream(spark, data, store).count()
+    assert partial >= 1
+    for target, source in held:
+        os.replace(target, source)
+    got = sorted(map(tuple, streams.kpis_by_country_stream(spark, data, store).collect()))
+    want = sorted(map(tuple, reports.kpis_by_country(clean_lines(spark, data)).collect()))
+    assert got == want
+    products = sorted(map(tuple, streams.product_revenue_stream(spark, data, store).collect()))
+    assert products == sorted(map(tuple, reports.product_revenue(clean_lines(spark, data)).collect()))
