@@ -6,7 +6,7 @@ no watermark is set; state is keyed by product, country, customer or
 invoice. Every job runs with an available-now trigger: it processes all
 input present, stops, and can be run again later to pick up new files; a
 rerun after a stop resumes from its checkpoint. Each returns its stored
-result as it stands after the run.
+result as it stands after the run (see :mod:`tillroll.streaming.state`).
 """
 
 from __future__ import annotations
@@ -18,13 +18,7 @@ from pyspark.sql import types as T
 from tillroll.functions.columns import canonical_id, money, safe_ratio
 from tillroll.plans.common import store_root
 from tillroll.streaming.sources import clean_line_stream
-from tillroll.streaming.state import (
-    append_log,
-    latest_per_key,
-    read_log,
-    run_until_drained,
-    summed_per_key,
-)
+from tillroll.streaming.state import append_log, resolve, run_until_drained
 
 
 def _start(frame: DataFrame, mode: str, sink, checkpoint: str):
@@ -79,7 +73,7 @@ def product_revenue_stream(spark: SparkSession, data_dir: str, store_dir: str |
             T.StructField("revenue", T.DecimalType(38, 4)),
         ]
     )
-    current = latest_per_key(read_log(spark, f"{root}/log", schema), ["stockcode"])
+    current = resolve(spark, root, schema, ["stockcode"])
     return current.select("stockcode", "description", F.col("revenue").cast("double").alias("revenue"))
 
 
@@ -115,9 +109,9 @@ def kpis_by_country_stream(spark: SparkSession, data_dir: str, store_dir: str |
     revenue_schema = T.StructType(
         [T.StructField("country", T.StringType()), T.StructField("revenue", T.DecimalType(38, 4))]
     )
-    rev = latest_per_key(read_log(spark, f"{root}/revenue/log", revenue_schema), ["country"])
-    customers = summed_per_key(read_log(spark, f"{root}/customers/log", _count_schema(["country"])), ["country"], "n")
-    invoices = summed_per_key(read_log(spark, f"{root}/invoices/log", _count_schema(["country"])), ["country"], "n")
+    rev = resolve(spark, f"{root}/revenue", revenue_schema, ["country"])
+    customers = resolve(spark, f"{root}/customers", _count_schema(["country"]), ["country"], "n")
+    invoices = resolve(spark, f"{root}/invoices", _count_schema(["country"]), ["country"], "n")
     joined = (
         rev.join(customers.withColumnRenamed("n", "customers"), "country", "left")
         .join(invoices.withColumnRenamed("n", "invoices"), "country", "left")
@@ -156,10 +150,8 @@ def rfm_metrics_stream(spark: SparkSession, data_dir: str, store_dir: str | None
             T.StructField("monetary", T.DecimalType(38, 4)),
         ]
     )
-    current = latest_per_key(read_log(spark, f"{root}/activity/log", activity_schema), ["customer_id"])
-    invoices = summed_per_key(
-        read_log(spark, f"{root}/invoices/log", _count_schema(["customer_id"])), ["customer_id"], "n"
-    )
+    current = resolve(spark, f"{root}/activity", activity_schema, ["customer_id"])
+    invoices = resolve(spark, f"{root}/invoices", _count_schema(["customer_id"]), ["customer_id"], "n")
     return current.join(invoices, "customer_id", "left").select(
         "customer_id",
         "last_purchase",
@@ -180,5 +172,5 @@ def baskets_stream(spark: SparkSession, data_dir: str, store_dir: str | None = N
     schema = T.StructType(
         [T.StructField("invoice", T.StringType()), T.StructField("items", T.ArrayType(T.StringType()))]
     )
-    current = latest_per_key(read_log(spark, f"{root}/log", schema), ["invoice"])
+    current = resolve(spark, root, schema, ["invoice"])
     return current.select("invoice", F.array_sort("items").alias("items"))

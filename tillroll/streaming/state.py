@@ -2,21 +2,28 @@
 
 Running state lives in Spark's state store (streaming aggregations and
 ``dropDuplicates``), checkpointed with the query. Each micro-batch appends
-the rows it changed to a log folder, tagged with the batch id. When a batch
+the rows it changed to a log folder partitioned by batch id. When a batch
 is replayed after a failure it appends the very same rows again, so readers
-that take one row per key and batch, and then the newest batch per key,
-see every batch exactly once. Nothing is rewritten or deleted per batch, so
-the cost of a batch grows with its own changes, not with the history.
+that take one row per key and batch, and then the newest batch per key (or
+the sum over batches), see every batch exactly once.
+
+After a run the resolved result is stored as a snapshot that records the
+last batch it covers; the next read takes the snapshot plus only the log
+partitions of later batches, so reading never rescans the whole history.
+Nothing is rewritten or deleted per batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.sources.tables import read_table, write_table
+
 
 def append_log(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function appending each batch's rows, tagged with
@@ -24,20 +31,22 @@ def append_log(path: str, prepare: Callable[[DataFrame], DataFrame] | None = Non
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
-        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tagged.write.mode("append").partitionBy("batch_id").parquet(path)
 
     return write
 
 
-def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows of a log; empty when no batch has been written yet."""
+def read_log(spark: SparkSession, path: str, schema: T.StructType, after: int | None = None) -> DataFrame:
+    """Rows of a log, optionally only of batches after ``after``; empty when
+    nothing has been written yet."""
+    fields = list(schema.fields) + [T.StructField("batch_id", T.LongType())]
+    full = T.StructType(fields)
     try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            fields = list(schema.fields) + [T.StructField("batch_id", T.LongType())]
-            return spark.createDataFrame([], T.StructType(fields))
-        raise
+        log = spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+    return log if after is None else log.filter(F.col("batch_id") > F.lit(after))
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -56,6 +65,31 @@ def summed_per_key(log: DataFrame, keys: list[str], value: str) -> DataFrame:
     return once.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
+def resolve(spark: SparkSession, root: str, schema: T.StructType, keys: list[str], value: str | None = None) -> DataFrame:
+    """Current result of a stream's log at ``root``: the newest row per key,
+    or with ``value`` the sum of that column over batches.
+
+    Starts from the stored snapshot, if any, and reads only later batches;
+    then stores the result as the new snapshot and returns it as stored.
+    """
+    snapshot = read_table(spark, f"{root}/snapshot", missing_ok=True)
+    upto = None
+    if snapshot is not None:
+        upto = snapshot.agg(F.max("batch_id")).first()[0]
+    log = read_log(spark, f"{root}/log", schema, after=upto)
+    newest = log.agg(F.max("batch_id")).first()[0]
+    if newest is None and snapshot is not None:
+        return snapshot.drop("batch_id")
+    parts = log if snapshot is None else snapshot.unionByName(log)
+    if value is None:
+        current = latest_per_key(parts, keys)
+    else:
+        current = summed_per_key(parts, keys, value)
+    mark = newest if newest is not None else -1
+    write_table(current.withColumn("batch_id", F.lit(mark).cast("bigint")), f"{root}/snapshot")
+    return read_table(spark, f"{root}/snapshot").drop("batch_id")
+
+
 def run_until_drained(query) -> None:
     """Block until an available-now query has processed all input."""
     query.awaitTermination()
