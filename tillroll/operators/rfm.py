@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import canonical_id, exact_sum, quintile, whole_days
+from tillroll.functions.columns import canonical_id, money, quintile, whole_days
 from tillroll.operators.cleaning import require_columns
 from tillroll.operators.ranking import exact_rank
 
@@ -55,7 +55,7 @@ def customer_activity(lines: DataFrame) -> DataFrame:
     return dated.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_purchase"),
         F.count_distinct("invoice").alias("frequency"),
-        F.sum(F.col("total_revenue").try_cast("decimal(38,4)")).alias("_monetary"),
+        F.sum(money("total_revenue")).alias("_monetary"),
     )
 
 

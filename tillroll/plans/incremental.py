@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import money
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.operators.rfm import dated_customer_lines
 from tillroll.plans.common import store_root
@@ -68,7 +69,7 @@ def merge_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: str
 
     delta = dated.groupBy("customer_id").agg(
         F.max("invoice_date").alias("d_last"),
-        F.sum(F.col("total_revenue").try_cast("decimal(38,4)")).alias("d_money"),
+        F.sum(money("total_revenue")).alias("d_money"),
     )
     added = new_pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("d_freq"))
     change = delta.join(added, "customer_id", "full")
