@@ -110,6 +110,61 @@ BASKET_RULES_SQL = (
     + "SELECT * FROM scored WHERE lift >= 1 AND confidence > 0.5"
 )
 
+_STRIP = r"""regexp_replace({x}, '^[\s\v\p{{Z}}\x{{1c}}-\x{{1f}}\x{{85}}]+|[\s\v\p{{Z}}\x{{1c}}-\x{{1f}}\x{{85}}]+$', '', 'g')"""
+
+# Mined rules written as ', '-joined text and parsed back the lossy way.
+RULES_CSV_ROUNDTRIP_SQL = (
+    _itemsets_cte(DEFAULT_SUPPORT)
+    + _RULES_CTE
+    + """
+, kept AS (
+  SELECT array_to_string(list_sort(antecedents), ', ') AS antecedents,
+         array_to_string(list_sort(consequents), ', ') AS consequents,
+         support, confidence, lift
+  FROM scored WHERE lift >= 1 AND confidence > 0.5
+)
+SELECT antecedents, consequents, support, confidence, lift,
+       list_filter(list_transform(string_split(antecedents, ','), lambda x: """
+    + _STRIP.format(x="x")
+    + """), lambda x: x <> '') AS antecedent_items,
+       list_filter(list_transform(string_split(consequents, ','), lambda x: """
+    + _STRIP.format(x="x")
+    + """), lambda x: x <> '') AS consequent_items
+FROM kept
+"""
+)
+
+# Top ten products bought with every trimmed antecedent item of the mined rules.
+BOUGHT_TOGETHER_SQL = (
+    _itemsets_cte(DEFAULT_SUPPORT)
+    + _RULES_CTE
+    + """
+, trimmed AS (
+  SELECT list_transform(antecedents, lambda x: """
+    + _STRIP.format(x="x")
+    + """) AS a,
+         list_transform(consequents, lambda x: """
+    + _STRIP.format(x="x")
+    + """) AS c,
+         support, confidence, lift
+  FROM scored WHERE lift >= 1 AND confidence > 0.5
+)
+, candidates AS (
+  SELECT item, unnest(c) AS product, support, confidence, lift
+  FROM (SELECT unnest(list_distinct(a)) AS item, c, support, confidence, lift FROM trimmed)
+)
+SELECT item, CAST(rank AS INTEGER) AS rank, product, best_support, best_confidence, best_lift FROM (
+  SELECT *, row_number() OVER (PARTITION BY item ORDER BY best_lift DESC NULLS LAST,
+                                        best_confidence DESC NULLS LAST, product) AS rank
+  FROM (
+    SELECT item, product, max(support) AS best_support, max(confidence) AS best_confidence,
+           max(lift) AS best_lift
+    FROM candidates GROUP BY item, product
+  )
+) WHERE rank <= 10
+"""
+)
+
 BASKET_RULES_LOW_SUPPORT_SQL = (
     _itemsets_cte(0.005)
     + _RULES_CTE
