@@ -61,6 +61,8 @@ CASES = [
     (ingest.ingest_sheets, ingest.INGEST_SHEETS_SQL),
     (ingest.union_sheets, ingest.UNION_SHEETS_SQL),
     (ingest.reconcile_load, ingest.RECONCILE_LOAD_SQL),
+    (ingest.stage_counts, ingest.STAGE_COUNTS_SQL),
+    (ingest.full_refresh, ingest.FULL_REFRESH_SQL),
     (streams.clean_lines_stream, cleaning.CLEAN_TRANSACTIONS_SQL),
     (streams.kpis_by_country_stream, reports.KPIS_BY_COUNTRY_SQL),
     (streams.product_revenue_stream, reports.PRODUCT_REVENUE_SQL),

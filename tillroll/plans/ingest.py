@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning as clean_ops
 from tillroll.operators import mining as mining_ops
 from tillroll.operators import rfm as rfm_ops
-from tillroll.plans.cleaning import RAW_LINES_SQL
+from tillroll.plans.cleaning import CLEAN_LINES_SQL, RAW_LINES_SQL
 from tillroll.plans.common import raw_lines, store_root
 from tillroll.plans.mining import (
+    RULES_CTE,
     DEFAULT_CONFIDENCE,
     DEFAULT_LIFT,
     DEFAULT_SUPPORT,
+    itemsets_cte,
     mining_baskets,
     require_baskets,
 )
+from tillroll.plans.segments import RFM_SQL
 from tillroll.session import reliable_checkpoint
 from tillroll.sources.rules import rules_csv_frame
 from tillroll.sources.sheets import read_sheets
@@ -39,6 +42,33 @@ SELECT count(*) AS source_rows, count(*) AS stored_rows,
        least(count(*), 5) AS sample_rows, true AS ok FROM raw
 """
 
+# Every stage of the batch flow in one statement: cleaning, then segments and
+# mined rules over the clean lines.
+_PIPELINE_SQL = (
+    itemsets_cte(DEFAULT_SUPPORT) + RULES_CTE + RFM_SQL[len(CLEAN_LINES_SQL):]
+)
+
+STAGE_COUNTS_SQL = _PIPELINE_SQL + """
+SELECT 'raw_lines' AS stage, count(*) AS row_count FROM raw
+UNION ALL SELECT 'clean_lines', count(*) FROM clean
+UNION ALL SELECT 'customers', count(*) FROM segments
+UNION ALL SELECT 'baskets', count(DISTINCT invoice) FROM pairs
+UNION ALL SELECT 'frequent_itemsets', count(*) FROM itemsets
+UNION ALL SELECT 'rules', count(*) FROM scored WHERE lift >= 1 AND confidence > 0.5
+UNION ALL SELECT 'no_customer', count(*) FROM raw
+  WHERE customer_id IS NULL OR (customer_id)::VARCHAR IN ('nan', '-nan')
+UNION ALL SELECT 'cancelled', count(*) FROM raw WHERE coalesce(starts_with(invoice, 'C'), false)
+UNION ALL SELECT 'non_positive', count(*) FROM raw
+  WHERE NOT coalesce(quantity > 0 AND price > 0 AND NOT (price)::VARCHAR IN ('nan', '-nan'), false)
+"""
+
+FULL_REFRESH_SQL = _PIPELINE_SQL + """
+SELECT 'raw_data' AS output, count(*) AS rows FROM raw
+UNION ALL SELECT 'clean_data', count(*) FROM clean
+UNION ALL SELECT 'customer_segments', count(*) FROM segments
+UNION ALL SELECT 'market_basket_rules', count(*) FROM scored WHERE lift >= 1 AND confidence > 0.5
+"""
+
 AUDIT_SCHEMA = "source_rows bigint, stored_rows bigint, sample_rows bigint, ok boolean"
 
 

@@ -36,7 +36,7 @@ FROM clean WHERE invoice IS NOT NULL AND description IS NOT NULL
 ITEMSET_LEVELS = 12
 
 
-def _itemsets_cte(support: float, levels: int = ITEMSET_LEVELS) -> str:
+def itemsets_cte(support: float, levels: int = ITEMSET_LEVELS) -> str:
     parts = [
         CLEAN_LINES_SQL,
         """
@@ -76,9 +76,9 @@ def _itemsets_cte(support: float, levels: int = ITEMSET_LEVELS) -> str:
     return "".join(parts)
 
 
-FREQUENT_ITEMSETS_SQL = _itemsets_cte(DEFAULT_SUPPORT) + "SELECT * FROM itemsets"
+FREQUENT_ITEMSETS_SQL = itemsets_cte(DEFAULT_SUPPORT) + "SELECT * FROM itemsets"
 
-_RULES_CTE = """
+RULES_CTE = """
 , splits AS (
   SELECT z.items, z.support, m AS mask FROM itemsets z,
          range(1, (1 << len(z.items)) - 1) t(m)
@@ -101,12 +101,12 @@ _RULES_CTE = """
 """
 
 ASSOCIATION_RULES_SQL = (
-    _itemsets_cte(DEFAULT_SUPPORT) + _RULES_CTE + "SELECT * FROM scored"
+    itemsets_cte(DEFAULT_SUPPORT) + RULES_CTE + "SELECT * FROM scored"
 )
 
 BASKET_RULES_SQL = (
-    _itemsets_cte(DEFAULT_SUPPORT)
-    + _RULES_CTE
+    itemsets_cte(DEFAULT_SUPPORT)
+    + RULES_CTE
     + "SELECT * FROM scored WHERE lift >= 1 AND confidence > 0.5"
 )
 
@@ -114,8 +114,8 @@ _STRIP = r"""regexp_replace({x}, '^[\s\v\p{{Z}}\x{{1c}}-\x{{1f}}\x{{85}}]+|[\s\v
 
 # Mined rules written as ', '-joined text and parsed back the lossy way.
 RULES_CSV_ROUNDTRIP_SQL = (
-    _itemsets_cte(DEFAULT_SUPPORT)
-    + _RULES_CTE
+    itemsets_cte(DEFAULT_SUPPORT)
+    + RULES_CTE
     + """
 , kept AS (
   SELECT array_to_string(list_sort(antecedents), ', ') AS antecedents,
@@ -136,8 +136,8 @@ FROM kept
 
 # Top ten products bought with every trimmed antecedent item of the mined rules.
 BOUGHT_TOGETHER_SQL = (
-    _itemsets_cte(DEFAULT_SUPPORT)
-    + _RULES_CTE
+    itemsets_cte(DEFAULT_SUPPORT)
+    + RULES_CTE
     + """
 , trimmed AS (
   SELECT list_transform(antecedents, lambda x: """
@@ -166,8 +166,8 @@ SELECT item, CAST(rank AS INTEGER) AS rank, product, best_support, best_confiden
 )
 
 BASKET_RULES_LOW_SUPPORT_SQL = (
-    _itemsets_cte(0.005)
-    + _RULES_CTE
+    itemsets_cte(0.005)
+    + RULES_CTE
     + "SELECT * FROM scored WHERE lift >= 1 AND confidence > 0.3"
 )
 
