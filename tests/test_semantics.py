@@ -164,3 +164,48 @@ def test_exact_money_sum(spark):
     assert sum(r[0] for r in rows) != 0.3
     df = spark.createDataFrame(rows, "x double").repartition(3)
     assert df.select(C.exact_sum("x")).first()[0] == 0.3
+
+
+def test_cleaning_fails_on_missing_column(dirty):
+    with pytest.raises(KeyError, match="price"):
+        cleaning.clean_transactions(dirty.drop("price"))
+
+
+def test_rfm_fails_on_missing_column(clean):
+    with pytest.raises(KeyError, match="total_revenue"):
+        rfm.rfm_segments(clean.drop("total_revenue"))
+
+
+def test_headers_that_normalise_alike_fail(spark):
+    from tillroll.sources.sheets import normalize_headers
+
+    df = spark.createDataFrame([(1, 2)], "`Customer ID` int, `customer  id` int")
+    with pytest.raises(ValueError, match="customer_id"):
+        normalize_headers(df)
+
+
+def test_sheet_without_a_column_gives_nulls(spark):
+    from tillroll.sources.sheets import union_sheets
+
+    first = spark.createDataFrame([("1", "UK")], "Invoice string, Country string")
+    second = spark.createDataFrame([("UK ", "2", 3)], "COUNTRY string, invoice string, Quantity bigint")
+    rows = union_sheets({"a": first, "b": second}, tag="source_sheet").collect()
+    assert [(r["invoice"], r["country"], r["quantity"], r["source_sheet"]) for r in rows] == [
+        ("1", "UK", None, "a"),
+        ("2", "UK ", 3, "b"),
+    ]
+
+
+def test_mining_fails_on_empty_input(spark):
+    from tillroll.plans.mining import mined_rules
+
+    empty = cleaning.clean_transactions(spark.createDataFrame([], RAW_SCHEMA))
+    with pytest.raises(ValueError, match="nothing to mine"):
+        mined_rules(empty)
+
+
+def test_missing_rule_file_reads_empty(spark, scratch):
+    from tillroll.sources.rules import load_rules_csv, read_rule_sheet
+
+    assert read_rule_sheet(spark, f"{scratch}/no-such-rules.parquet").count() == 0
+    assert load_rules_csv(spark, f"{scratch}/no-such-rules-csv").count() == 0
