@@ -21,11 +21,12 @@ from tillroll.session import reliable_checkpoint
 _POSITION_BITS = 33
 
 
-def exact_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+def exact_rank(df: DataFrame, order: list[Column], name: str, total: str | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key) for the rank to
-    be deterministic. Returns all columns of ``df`` plus ``name``.
+    be deterministic. Returns all columns of ``df`` plus ``name``, and with
+    ``total`` also the row count in a column of that name.
     """
     tagged = df.orderBy(*order).withColumn("_tag", F.monotonically_increasing_id())
     tagged = reliable_checkpoint(tagged)
@@ -40,6 +41,7 @@ def exact_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     offsets = df.sparkSession.createDataFrame(offsets_rows, "_part long, _offset long")
     ranked = tagged.withColumn("_part", part).withColumn("_pos", position)
     ranked = ranked.join(F.broadcast(offsets), "_part")
-    return ranked.withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("bigint")).drop(
+    ranked = ranked.withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("bigint")).drop(
         "_tag", "_part", "_pos", "_offset"
     )
+    return ranked if total is None else ranked.withColumn(total, F.lit(running).cast("bigint"))

@@ -198,20 +198,22 @@ def country_overview(lines: DataFrame, segments: DataFrame, all_label: str = "Al
     rollup = country_rollup(lines)
     products = rollup.filter(F.col("kind") == "product")
     customers = rollup.filter((F.col("kind") == "customer") & F.col("customer_id").isNotNull())
-    invoices = rollup.filter((F.col("kind") == "invoice") & F.col("invoice").isNotNull())
 
-    def figures(key_products, key_customers, key_invoices, keys):
-        revenue = key_products.groupBy(*keys).agg(F.sum("revenue").alias("_revenue"))
-        cust = key_customers.groupBy(*keys).agg(F.count_distinct("customer_id").alias("total_customers"))
-        inv = key_invoices.groupBy(*keys).agg(F.count_distinct("invoice").alias("_invoices"))
-        return revenue, cust, inv
-
-    per_country = [
-        df.filter(F.col("country").isNotNull()) for df in figures(products, customers, invoices, ["country"])
-    ]
-    overall = [df.withColumn("country", F.lit(all_label)) for df in figures(products, customers, invoices, [])]
-    revenue, cust, inv = (a.unionByName(b) for a, b in zip(per_country, overall))
-    kpi = revenue.join(cust, "country", "left").join(inv, "country", "left").select(
+    # Per country and overall in one aggregation over the compact rows.
+    figures = lines.sparkSession.sql(
+        """
+        SELECT CASE WHEN grouping(country) = 1 THEN {all_label} ELSE country END AS country,
+               sum(revenue) FILTER (WHERE kind = 'product') AS _revenue,
+               count(DISTINCT customer_id) FILTER (WHERE kind = 'customer') AS total_customers,
+               count(DISTINCT invoice) FILTER (WHERE kind = 'invoice') AS _invoices,
+               grouping(country) AS _overall
+        FROM {rollup}
+        GROUP BY GROUPING SETS ((country), ())
+        """,
+        rollup=rollup,
+        all_label=all_label,
+    ).filter(F.col("country").isNotNull() | (F.col("_overall") == 1))
+    kpi = figures.select(
         "country",
         F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
         F.coalesce(F.col("total_customers"), F.lit(0)).cast("bigint").alias("total_customers"),

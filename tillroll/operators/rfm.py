@@ -83,9 +83,7 @@ def rfm_ranks(metrics: DataFrame) -> DataFrame:
     cid = F.col("customer_id").asc()
     ranked = exact_rank(metrics, [F.col("recency_days").asc(), cid], "r_rank")
     ranked = exact_rank(ranked, [F.col("frequency").asc(), cid], "f_rank")
-    ranked = exact_rank(ranked, [F.col(money_col).asc(), cid], "m_rank")
-    n = ranked.select(F.count(F.lit(1))).scalar()
-    return ranked.withColumn("n", n)
+    return exact_rank(ranked, [F.col(money_col).asc(), cid], "m_rank", total="n")
 
 
 def rfm_scores_from_ranks(ranked: DataFrame) -> DataFrame:
