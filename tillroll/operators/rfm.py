@@ -42,7 +42,7 @@ def dated_customer_lines(lines: DataFrame) -> DataFrame:
 
 
 def anchor(lines: DataFrame) -> DataFrame:
-    """One row: the latest dated clean purchase, the reference for recency."""
+    """One row: the latest dated clean purchase, the anchor time for recency."""
     return lines.filter(F.col("invoice_date").isNotNull()).agg(F.max("invoice_date").alias("anchor"))
 
 
