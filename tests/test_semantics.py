@@ -209,3 +209,14 @@ def test_missing_rule_file_reads_empty(spark, scratch):
 
     assert read_rule_sheet(spark, f"{scratch}/no-such-rules.parquet").count() == 0
     assert load_rules_csv(spark, f"{scratch}/no-such-rules-csv").count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_results_do_not_depend_on_partitioning(spark, sf_small, parts):
+    from tillroll.plans.common import clean_lines
+
+    lines = clean_lines(spark, sf_small)
+    shuffled = lines.repartition(parts)
+    for job in (reports.kpis_by_country, reports.invoice_totals, rfm.rfm_segments):
+        want = sorted(map(tuple, job(lines).collect()))
+        assert sorted(map(tuple, job(shuffled).collect())) == want
