@@ -82,3 +82,16 @@ def test_low_support_rules_match_sql(spark, sf_mid):
     # On the smallest folder this threshold yields millions of rules, more
     # than the SQL statement can enumerate; the mid-size folder has 91k.
     assert_same_rows(mining.basket_rules_low_support(spark, sf_mid), duck(sf_mid, mining.BASKET_RULES_LOW_SUPPORT_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_approximate_country_figures_within_five_percent(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    exact = {r[0]: r for r in duck(data_dir, reports.KPIS_BY_COUNTRY_SQL)}
+    got = reports.kpis_by_country_approx(spark, data_dir).collect()
+    assert {r["country"] for r in got} == set(exact)
+    for row in got:
+        _, revenue, customers, aov = exact[row["country"]]
+        assert row["total_revenue"] == pytest.approx(revenue, rel=1e-9)
+        assert abs(row["total_customers"] - customers) <= 0.05 * customers
+        assert aov / 1.05 <= row["avg_order_value"] * (1 + 1e-12) and row["avg_order_value"] <= aov / 0.95 * (1 + 1e-12)
