@@ -31,8 +31,6 @@ ITEMSET_SCHEMA = T.StructType(
     ]
 )
 
-RULE_COLUMNS = ("antecedents", "consequents", "support", "confidence", "lift")
-
 # Bit masks are 64-bit integers; larger itemsets cannot be split this way.
 MAX_SPLIT_SIZE = 62
 

@@ -188,7 +188,3 @@ def full_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     ]
     return spark.createDataFrame(counts, "output string, rows bigint")
 
-
-def count_column(df: DataFrame) -> int:
-    """Row count as a plain integer."""
-    return df.agg(F.count(F.lit(1))).first()[0]

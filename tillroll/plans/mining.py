@@ -268,13 +268,3 @@ def bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     rules = trimmed_rules(mined_rules(clean_lines(spark, data_dir)))
     return recommend_all_products(rules, k)
 
-
-def rules_text(rules: DataFrame) -> DataFrame:
-    """Rules with both item sets as ', '-joined text in code-point order."""
-    return rules.select(
-        itemset_text("antecedents").alias("antecedents"),
-        itemset_text("consequents").alias("consequents"),
-        F.col("support"),
-        F.col("confidence"),
-        F.col("lift"),
-    )
