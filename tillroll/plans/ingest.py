@@ -4,7 +4,6 @@ table, the load audit, per-stage row counts and the full refresh."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning as clean_ops
 from tillroll.operators import mining as mining_ops

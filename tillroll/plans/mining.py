@@ -4,9 +4,7 @@ the rule export used for cross-selling."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.functions.columns import itemset_text
 from tillroll.operators import baskets as basket_ops
 from tillroll.operators import mining as ops
 from tillroll.operators.recommend import recommend_all_products, trimmed_rules
