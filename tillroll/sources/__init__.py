@@ -1,0 +1 @@
+"""Readers and writers: sheet tables, xlsx workbooks, rule sheets and rule CSV, versioned stored tables."""
