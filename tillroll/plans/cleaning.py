@@ -92,7 +92,8 @@ SELECT * FROM (
 PREVIEW_CLEAN_SQL = CLEAN_LINES_SQL + """
 SELECT * FROM clean
 ORDER BY invoice_date ASC NULLS LAST, invoice ASC NULLS LAST, stockcode ASC NULLS LAST,
-         description ASC NULLS LAST, quantity ASC NULLS LAST, price ASC NULLS LAST
+         description ASC NULLS LAST, quantity ASC NULLS LAST, price ASC NULLS LAST,
+         customer_id ASC NULLS LAST, country ASC NULLS LAST, total_revenue ASC NULLS LAST
 LIMIT 5
 """
 
@@ -148,9 +149,21 @@ def cleaning_rejects(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def preview_clean(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The first ``n`` clean lines in a stable order."""
+    """The first ``n`` clean lines in a stable order: date, invoice, code,
+    description, quantity and price, then the remaining columns, so the
+    preview is the same however the lines are partitioned."""
     order = [
         F.col(c).asc_nulls_last()
-        for c in ("invoice_date", "invoice", "stockcode", "description", "quantity", "price")
+        for c in (
+            "invoice_date",
+            "invoice",
+            "stockcode",
+            "description",
+            "quantity",
+            "price",
+            "customer_id",
+            "country",
+            "total_revenue",
+        )
     ]
     return clean_lines(spark, data_dir).orderBy(*order).limit(n)
