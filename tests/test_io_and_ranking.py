@@ -293,3 +293,29 @@ def test_streams_pick_up_late_files_without_double_counting(spark, scratch):
     assert got == want
     products = sorted(map(tuple, streams.product_revenue_stream(spark, data, store).collect()))
     assert products == sorted(map(tuple, reports.product_revenue(clean_lines(spark, data)).collect()))
+
+
+def test_replayed_batches_count_once(spark, scratch):
+    from pyspark.sql import types as T
+
+    from tillroll.streaming.state import append_log, resolve
+
+    root = tempfile.mkdtemp(dir=scratch)
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    sink = append_log(f"{root}/log")
+    sink(spark.createDataFrame([("a", 2), ("b", 1)], schema), 0)
+    # A batch that failed after writing is replayed with the same rows.
+    sink(spark.createDataFrame([("a", 3)], schema), 1)
+    sink(spark.createDataFrame([("a", 3)], schema), 1)
+    summed = {r["k"]: r["n"] for r in resolve(spark, root, schema, ["k"], "n").collect()}
+    assert summed == {"a": 5, "b": 1}
+    sink(spark.createDataFrame([("b", 4)], schema), 2)
+    again = {r["k"]: r["n"] for r in resolve(spark, root, schema, ["k"], "n").collect()}
+    assert again == {"a": 5, "b": 5}
+
+    latest_root = tempfile.mkdtemp(dir=scratch)
+    latest = append_log(f"{latest_root}/log")
+    latest(spark.createDataFrame([("a", 1)], schema), 0)
+    latest(spark.createDataFrame([("a", 7)], schema), 1)
+    latest(spark.createDataFrame([("a", 7)], schema), 1)
+    assert [tuple(r) for r in resolve(spark, latest_root, schema, ["k"]).collect()] == [("a", 7)]
