@@ -319,3 +319,25 @@ def test_replayed_batches_count_once(spark, scratch):
     latest(spark.createDataFrame([("a", 7)], schema), 1)
     latest(spark.createDataFrame([("a", 7)], schema), 1)
     assert [tuple(r) for r in resolve(spark, latest_root, schema, ["k"]).collect()] == [("a", 7)]
+
+
+def test_merge_ignores_a_stopped_attempt(spark, scratch):
+    from tillroll.operators.cleaning import clean_transactions
+
+    schema = (
+        "invoice string, stockcode string, description string, quantity bigint, "
+        "invoicedate string, price double, customer_id double, country string"
+    )
+    lines = clean_transactions(spark.createDataFrame(LINES, schema))
+    clean_store = tempfile.mkdtemp(dir=scratch)
+    incremental.merge_batch(spark, clean_store, lines, "first")
+    want = sorted(map(tuple, incremental.merge_batch(spark, clean_store, lines, "second").collect()))
+
+    store = tempfile.mkdtemp(dir=scratch)
+    incremental.merge_batch(spark, store, lines, "first")
+    # Leftovers of a second merge stopped before its manifest was written.
+    spark.createDataFrame([("7", "1")], "customer_id string, invoice string").write.parquet(f"{store}/pairs/zz-stopped")
+    spark.createDataFrame([("7", None, 99, None)], incremental.METRICS_SCHEMA).write.parquet(f"{store}/metrics/zz-stopped")
+    got = sorted(map(tuple, incremental.merge_batch(spark, store, lines, "second").collect()))
+    assert got == want
+    assert sorted(map(tuple, incremental.merge_batch(spark, store, lines, "second").collect())) == want
