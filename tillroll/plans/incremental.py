@@ -88,7 +88,11 @@ def merge_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: str
 
 def rfm_metrics_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the clean lines of each yearly sheet, in order, into the stored
-    per-customer metrics; returns the stored table."""
+    per-customer metrics; returns the stored table.
+
+    Pass the same ``store_dir`` to keep merging into one table; without it
+    each call starts a fresh store.
+    """
     store = f"{store_root(spark, store_dir)}/customer_metrics"
     paths = sheet_paths(data_dir)
     for name in SHEET_TABLES:

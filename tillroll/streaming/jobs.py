@@ -5,8 +5,9 @@ do and keeps a stored result up to date. No row is dropped for lateness, so
 no watermark is set; state is keyed by product, country, customer or
 invoice. Every job runs with an available-now trigger: it processes all
 input present, stops, and can be run again later to pick up new files; a
-rerun after a stop resumes from its checkpoint. Each returns its stored
-result as it stands after the run (see :mod:`tillroll.streaming.state`).
+rerun after a stop resumes from its checkpoint when it is given the same
+``store_dir`` (without one, each run starts a fresh store). Each returns its
+stored result as it stands after the run (see :mod:`tillroll.streaming.state`).
 """
 
 from __future__ import annotations
