@@ -23,6 +23,7 @@ from tillroll.streaming import jobs as streams
 
 
 def test_recommendations(spark):
+    # A rule sheet made up for the test.
     sheet = spark.createDataFrame(
         [("A, B", "C", "0.03", "0.9", "2.0"), ("A ", "C, D", "0.05", "0.6", "3.0"), ("C", "A", "0.05", "0.7", "4.0")],
         "antecedents string, consequents string, support string, confidence string, lift string",
@@ -38,6 +39,7 @@ def test_recommendations(spark):
 
 
 def test_rule_sheet_coercion(spark):
+    # Damaged metric and item cells made up for the test.
     sheet = spark.createDataFrame(
         [(None, "", "n/a", "NaN", " 1.5\t"), ("X", "Y", None, "", "nan")],
         "antecedents string, consequents string, support string, confidence string, lift string",
@@ -56,8 +58,8 @@ def test_rule_sheet_missing_columns(spark):
 
 
 def _xlsx(sheets: dict[str, list[list]]) -> bytes:
-    """A minimal workbook: inline strings for text, numbers as values, a
-    date style for floats written as ('date', serial)."""
+    """A minimal workbook made up for the test: inline strings for text,
+    numbers as values, a date style for floats written as ('date', serial)."""
     names = list(sheets)
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
@@ -215,6 +217,8 @@ def _sheet_folder(spark, root, raw_rows, pieces=3):
     return root
 
 
+# Invoice lines made up for the test, including a cancellation, a guest sale
+# and a junk date.
 LINES = [
     ("1", "A", "MUG", 2, "2011-01-01 10:00:00", 1.5, 7.0, "UK"),
     ("1", "B", "BOWL", 1, "2011-01-01 10:00:00", 4.0, 7.0, "UK"),

@@ -16,7 +16,8 @@ RAW_SCHEMA = (
     "invoicedate string, price double, customer_id double, country string"
 )
 
-# Ten raw lines, one per rule of the cleaning step.
+# Ten raw lines made up for the test, one per rule of the cleaning step,
+# with deliberately damaged cells.
 DIRTY_LINES = [
     ("1001", "A1", "MUG ", 2, "2011-12-01 10:00:00", 2.5, 10.0, "UK"),
     ("1001", "A1", "MUG ", 2, "2011-12-01 10:00:00", 2.5, 10.0, "UK"),
@@ -138,7 +139,8 @@ def test_pounds_text(spark):
 
 
 def test_parse_itemset(spark):
-    # Item lists as a rule sheet holds them, with stray tabs and spaces.
+    # Item lists made up for the test, with stray tabs and spaces as a rule
+    # sheet may hold them.
     texts = [None, "", "  ", "A, B ,\tC", "BOWL, BLUE", "MUG ", "A,,B", " X "]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(C.parse_itemset("t")).collect()]
