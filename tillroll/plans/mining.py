@@ -35,6 +35,8 @@ ITEMSET_LEVELS = 12
 
 
 def itemsets_cte(support: float, levels: int = ITEMSET_LEVELS) -> str:
+    """SQL common table expressions ending in ``itemsets`` (items, freq,
+    support) for the given support, on top of the clean lines."""
     parts = [
         CLEAN_LINES_SQL,
         """
