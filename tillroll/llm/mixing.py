@@ -58,8 +58,9 @@ def _order(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
-# A source's documents, in seeded order, fall into 1024 slices.
-_SLICE = F.shiftright("order", 54)
+def _slice() -> Column:
+    """One of 1024 slices that a source's documents fall into, in seeded order."""
+    return F.shiftright("order", 54)
 
 
 def _match(sources: DataFrame) -> tuple[DataFrame, Column]:
@@ -83,7 +84,7 @@ def plan_mix(sized: DataFrame, weights: DataFrame | None = None, most: int = MOS
     ``last`` (documents up to this place in the order are taken once more) and
     ``swapped`` (the place of one document for which the opposite holds).
     """
-    slices = reliable_checkpoint(sized.groupBy("source", _SLICE.alias("slice")).agg(F.sum("size").alias("words")))
+    slices = reliable_checkpoint(sized.groupBy("source", _slice().alias("slice")).agg(F.sum("size").alias("words")))
     sources = reliable_checkpoint(slices.groupBy("source").agg(F.sum("words").alias("source_size")))
     weights, same = _match(weigh_in_turn(sources.select("source")) if weights is None else weights)
     sources = reliable_checkpoint(sources.join(weights, same, "left").drop("of").fillna(0.0, ["weight"]))
@@ -97,7 +98,7 @@ def plan_mix(sized: DataFrame, weights: DataFrame | None = None, most: int = MOS
     other, same = _match(sources.select("source", "rest"))
     met = slices.withColumn("before", before).join(other, same).filter("before < rest AND rest <= before + words")
     met = broadcast_if_small(reliable_checkpoint(met.select("of", "slice", "before", "rest")))
-    near = sized.join(met, same & (_SLICE == F.col("slice")))
+    near = sized.join(met, same & (_slice() == F.col("slice")))
     near = near.withColumn("after", F.col("before") + F.sum("size").over(W.partitionBy("source").orderBy("order")))
     taken = F.max(F.when(F.col("after") - F.col("size") / 2 <= F.col("rest"), F.struct("order", "after")))
     last = near.groupBy("source").agg(
