@@ -28,7 +28,9 @@ KINDS = [*PATTERNS, "random"]
 TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
 WORD = r"[A-Za-z0-9+/_=-]{8,}"
 # Log-likelihood ratio, in nats, that makes a token a secret.
-EVIDENCE = 15.0
+EVIDENCE = 20.0
+# Weight of a character's overall frequency, in pairs seen.
+SMOOTHING = 10.0
 
 # Printable ASCII; a pair of characters is one number.
 _FIRST, _WIDTH = 32, 96
@@ -45,17 +47,20 @@ def character_pairs(token: Column) -> Column:
 def train(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratios of character pairs from labelled ``samples`` (``token``, ``random``).
 
-    Returns a square matrix: next character by the one before. Every pair
-    counts once more than it was seen, so without samples all ratios are 0.
+    Returns a square matrix: next character by the one before. After a
+    character seldom seen, the next one is as likely as anywhere. Without
+    samples all ratios are 0.
     """
     pairs = samples.select("random", F.explode(character_pairs(F.col("token"))).alias("pair"))
     # At most two rows for each pair of printable characters.
     rows = pairs.filter(F.col("pair").between(0, _WIDTH**2 - 1)).groupBy("random", "pair").count().collect()
-    seen = np.ones((2, _WIDTH**2))
+    seen = np.zeros((2, _WIDTH**2))
     for row in rows:
         seen[int(row["random"]), row["pair"]] += row["count"]
     seen = seen.reshape(2, _WIDTH, _WIDTH)
-    ordinary, random = np.log(seen / seen.sum(axis=2, keepdims=True))
+    anywhere = seen.sum(axis=1, keepdims=True) + 1
+    anywhere /= anywhere.sum(axis=2, keepdims=True)
+    ordinary, random = np.log((seen + SMOOTHING * anywhere) / (seen.sum(axis=2, keepdims=True) + SMOOTHING))
     return random - ordinary
 
 
