@@ -179,17 +179,17 @@ def test_exact_rank_matches_window(spark):
         )
 
 
-def test_approximate_scores_stay_near_exact(spark):
+@pytest.mark.parametrize("count", [0, 1, 2, 7, 20000])
+def test_approximate_scores_stay_near_exact(spark, count):
     rng = random.Random(4)
-    # A boundary's position error is about sqrt(b (1 - f) / f) for a sample
-    # fraction f; 16k of 20k customers keeps it near a quarter of 0.01 n.
-    rows = [(f"{i}", rng.randint(0, 400), rng.randint(1, 30), float(rng.randint(1, 10**6)) / 100) for i in range(20000)]
+    rows = [(f"{i}", rng.randint(0, 400), rng.randint(1, 30), float(rng.randint(1, 10**6)) / 100) for i in range(count)]
     metrics = spark.createDataFrame(rows, "customer_id string, recency_days bigint, frequency bigint, monetary double")
     exact = {r["customer_id"]: r for r in rfm.rfm_scores_from_ranks(rfm.rfm_ranks(metrics)).collect()}
-    approx = rfm.rfm_scores_approx(metrics, sample_size=16000).collect()
+    approx = rfm.rfm_scores_approx(metrics).collect()
     ranks = {r["customer_id"]: r for r in rfm.rfm_ranks(metrics).collect()}
     n = len(rows)
-    edges = [b for b in range(1, n) if rfm._bucket(b, n) != rfm._bucket(b + 1, n)]
+    edges = [rfm.last_rank(b, n) for b in range(1, 5)]
+    assert len(approx) == count
     for row in approx:
         e = exact[row["customer_id"]]
         for score, rank in (("r_score", "r_rank"), ("f_score", "f_rank"), ("m_score", "m_rank")):

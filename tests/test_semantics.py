@@ -109,7 +109,8 @@ def test_quintile_matches_interpolated_cut():
 
     for n in range(2, 400):
         for r in range(1, n + 1):
-            assert rfm._bucket(r, n) == cut(r, n), (r, n)
+            bucket = next((b for b in range(1, 5) if r <= rfm.last_rank(b, n)), 5)
+            assert bucket == cut(r, n), (r, n)
 
 
 def test_recency_counts_whole_days(spark):

@@ -21,13 +21,16 @@ QUANTITY_TYPE = "decimal(20,0)"
 SUM_TYPE = "decimal(38,4)"
 
 # Date text as the sheets store it: local time, no zone.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # White space as Python's str.strip() sees it: Unicode white space plus the
 # four ASCII information separators.
 _WS = r"[\s\x{1c}-\x{1f}]"
 _EDGE_WS = r"(?U)^" + _WS + r"+|" + _WS + r"+$"
 
+# Decimal text with an optional exponent; no type suffixes, no infinity.
+_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
 _PY_WS_RUN = re.compile(r"\s+")
 
 
@@ -98,7 +101,9 @@ def canonical_id(col: Column | str) -> Column:
 
     The value is truncated toward zero; NULL and NaN give NULL.
     """
-    return null_if_nan(col).try_cast("bigint").cast("string")
+    number = null_if_nan(col)
+    # Floats beyond the range of bigint are whole numbers already.
+    return F.coalesce(number.try_cast("bigint").cast("string"), number.try_cast("decimal(38,0)").cast("string"))
 
 
 def whole_days(start: Column | str, end: Column | str) -> Column:
@@ -166,7 +171,8 @@ def parse_itemset(col: Column | str) -> Column:
 
 def to_number(col: Column | str) -> Column:
     """Lenient number from text: non-numeric text, NaN and NULL give NULL."""
-    return null_if_nan(_c(col).try_cast("double"))
+    text = strip_text(_c(col).cast("string"))
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def lift_weight(col: Column | str, factor: float = 3.0) -> Column:

@@ -35,9 +35,10 @@ CLEAN_COLUMNS = (
 REQUIRED_FOR_CLEANING = ("customer_id", "invoice", "quantity", "price", "invoice_date")
 
 
-def require_columns(df: DataFrame, columns, what: str = "input") -> None:
-    """Fail with a clear message when any of ``columns`` is missing."""
-    missing = [c for c in columns if c not in df.columns]
+def require_columns(present: DataFrame | set[str], columns, what: str = "input") -> None:
+    """Fail with a clear message when a table or set of names lacks any of ``columns``."""
+    names = present if isinstance(present, set) else present.columns
+    missing = [c for c in columns if c not in names]
     if missing:
         raise KeyError(f"{what} lacks required column(s): {', '.join(missing)}")
 

@@ -31,6 +31,9 @@ ITEMSET_SCHEMA = T.StructType(
     ]
 )
 
+# Baskets per item group of FP-growth.
+GROUP_BASKETS = 50_000
+
 # Bit masks are 64-bit integers; larger itemsets cannot be split this way.
 MAX_SPLIT_SIZE = 62
 
@@ -58,12 +61,10 @@ def frequent_itemsets(
     the basket count (counted when not given). Returns sorted ``items``,
     ``freq`` and ``support = freq / n``.
 
-    ``num_partitions`` is FP-growth's number of item groups. Every group
-    receives the prefix of each basket up to its own last item, so more
-    groups repeat more of the same work: measured on 71k baskets, 2 groups
-    took 17 s, 8 took 25 s and 32 took 48 s. The default is a quarter of the
-    cluster's parallelism, at least 2; raise it when one group's tree would
-    not fit in a task's memory.
+    ``num_partitions`` is FP-growth's number of item groups. Each group's
+    tree is built by one task, and every group repeats some of the work of
+    the others. By default there is one group per ``GROUP_BASKETS`` baskets,
+    and two at least, so that trees stay the same size as the data grows.
     """
     spark = baskets.sparkSession
     if n is None:
@@ -75,7 +76,7 @@ def frequent_itemsets(
     # floating point; asking for half a basket less lands exactly on ``count``.
     fit_support = (count - 0.5) / n
     if not num_partitions:
-        num_partitions = max(2, spark.sparkContext.defaultParallelism // 4)
+        num_partitions = max(2, math.ceil(n / GROUP_BASKETS))
     fp = FPGrowth(itemsCol="items", minSupport=fit_support, minConfidence=1.0, numPartitions=num_partitions)
     model = fp.fit(baskets.select("items"))
     found = model.freqItemsets.filter(F.col("freq") >= count).select(
@@ -136,44 +137,3 @@ def mine_rules(
     """Itemsets, rules and filters in one call."""
     itemsets = frequent_itemsets(baskets, min_support, n)
     return filter_rules(association_rules(itemsets), min_lift, min_confidence)
-
-
-def sample_size_for(error: float, failure: float = 1e-9, sets: float = 1e6) -> int:
-    """Baskets to sample so every support estimate is within ``error`` with
-    probability 1 - ``failure``, over up to ``sets`` itemsets (Hoeffding's
-    bound with a union bound)."""
-    return math.ceil(math.log(2 * sets / failure) / (2 * error * error))
-
-
-def frequent_itemsets_approx(
-    baskets: DataFrame,
-    min_support: float = 0.02,
-    error: float = 0.005,
-    n: int | None = None,
-    key: str = "invoice",
-    seed: int = 17,
-    sample_size: int | None = None,
-) -> DataFrame:
-    """Frequent itemsets from a uniform sample of the baskets.
-
-    Supports are estimated on a sample large enough that each estimate is
-    within ``error`` of the exact support with overwhelming probability; when
-    the sample would hold every basket, the exact itemsets are returned.
-    ``freq`` is the estimate scaled to all baskets. Baskets are picked by a
-    hash of their ``key``, so a recomputed task picks the same baskets.
-    """
-    if n is None:
-        n = baskets.count()
-    target = sample_size or sample_size_for(error)
-    if n <= target:
-        return frequent_itemsets(baskets, min_support, n)
-    scale = 1 << 30
-    keep = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(scale)) < F.lit(int(scale * target / n))
-    sample = baskets.filter(keep)
-    m = sample.count()
-    found = frequent_itemsets(sample, min_support, m)
-    return found.select(
-        "items",
-        F.round(F.col("support") * F.lit(float(n))).cast("bigint").alias("freq"),
-        "support",
-    )

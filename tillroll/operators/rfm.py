@@ -133,88 +133,56 @@ def order_segments(segments: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(r: int, n: int) -> int:
-    if n <= 1:
-        return 1
-    return max(1, (5 * (r - 1) + n - 2) // (n - 1))
+def last_rank(bucket: int, n: int) -> int:
+    """Largest rank among ``n`` customers that falls in quintile ``bucket`` or a lower one."""
+    return n if n <= 1 else min(n, ((bucket + 1) * (n - 1) - n + 1) // 5 + 1)
 
 
-def _boundary_score(fields, boundaries: list[tuple[tuple, int]], last: int):
-    """CASE over the boundary keys: the bucket of the first boundary at or
-    above the row's key, else ``last``. ``fields`` are (name, type) pairs."""
-    key = F.struct(*[F.col(name) for name, _ in fields])
-    expr = None
-    for bound, bucket in boundaries:
-        literal = F.struct(*[F.lit(v).cast(t).alias(name) for v, (name, t) in zip(bound, fields)])
-        cond = key <= literal
-        expr = F.when(cond, F.lit(bucket)) if expr is None else expr.when(cond, F.lit(bucket))
-    return F.lit(last) if expr is None else expr.otherwise(F.lit(last))
-
-
-def rfm_scores_approx(metrics: DataFrame, sample_size: int = 200_000, seed: int = 29) -> DataFrame:
+def rfm_scores_approx(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quintile scores from approximate ranks, without a global sort.
 
-    A sample of up to ``sample_size`` customers, picked by a hash of the id,
-    is sorted on the driver; the keys (metric, id) at the sample positions of
-    the bucket boundaries estimate the keys at those exact ranks. Every
-    customer is then scored by comparing its key with the boundary keys, a
-    projection with no shuffle. With ``sample_size`` customers the position
-    error of a boundary is about 0.1% of the customer count; when every
-    customer fits in the sample the scores are exact.
+    ``percentile_approx`` finds each metric's values at the bucket boundaries
+    over all customers, within 1 / ``accuracy`` of the customer count. Where
+    customers share a boundary's value, the same is done for their ids, which
+    break ties. Three aggregations give one row each; every customer is then
+    scored by comparison with it.
     """
-    money_col = "_monetary" if "_monetary" in metrics.columns else "monetary"
-    n = metrics.count()
-    fraction = min(1.0, sample_size / n) if n else 1.0
-    scale = 1 << 30
-    cut = scale if fraction >= 1 else int(scale * fraction)
-    keep = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(scale)) < F.lit(cut)
-    sample = (
-        metrics.filter(keep)
-        .select("customer_id", "recency_days", "frequency", money_col)
-        .limit(int(sample_size * 1.2) + 100)
-        .collect()
-    )
-    s = len(sample)
-    steps = [b for b in range(1, n) if _bucket(b, n) != _bucket(b + 1, n)] if n <= 10 else None
-
-    def boundaries(metric: str) -> list[tuple[tuple, int]]:
-        keys = sorted((row[metric], row["customer_id"]) for row in sample)
-        if not keys:
-            return []
-        ranks = steps if steps is not None else _large_steps(n)
-        out = []
-        for b in ranks:
-            idx = min(s - 1, max(0, round(b * s / n) - 1))
-            out.append((keys[idx], _bucket(b, n)))
-        return out
-
-    types = dict(metrics.dtypes)
-
-    def score(metric: str) -> Column:
-        fields = [(metric, types[metric]), ("customer_id", types["customer_id"])]
-        return _boundary_score(fields, boundaries(metric), _bucket(n, n)).cast("int")
-
-    return metrics.select(
+    names = ("recency_days", "frequency", "monetary")
+    # Digits as a fraction sort like the id's text.
+    rows = metrics.select("customer_id", *names, F.rpad("customer_id", 15, "0").try_cast("double").alias("_id"))
+    n = rows.count()
+    ranks = [last_rank(bucket, n) for bucket in range(1, 5)]
+    shares = [min(max(rank - 0.5, 0.0) / max(n, 1), 1.0) for rank in ranks]
+    values = rows.agg(*[F.percentile_approx(name, shares, accuracy).alias(name) for name in names]).first()
+    limits = [(name, at, values[name][at]) for name in names for at in range(4) if n and ranks[at] > 0]
+    if limits:
+        sizes = [
+            F.struct(F.count_if(F.col(name) < value), F.count_if(F.col(name) == value)).alias(f"{name}_{at}")
+            for name, at, value in limits
+        ]
+        sizes = rows.agg(*sizes).first()
+        ties = []
+        for name, at, value in limits:
+            below, equal = sizes[f"{name}_{at}"]
+            share = min(max(ranks[at] - below - 0.5, 0.0) / max(equal, 1), 1.0)
+            ties.append(F.percentile_approx(F.when(F.col(name) == value, F.col("_id")), share, accuracy).alias(f"{name}_{at}"))
+        ids = rows.agg(*ties).first()
+
+    def score(name: str) -> Column:
+        above = F.lit(1)
+        for bucket in range(4):
+            if not n or ranks[bucket] <= 0:
+                above = above + 1
+                continue
+            value, last = values[name][bucket], ids[f"{name}_{bucket}"]
+            within = (F.col(name) < value) | ((F.col(name) == value) & (F.col("_id") <= last))
+            above = above + F.when(within, 0).otherwise(1)
+        return above.cast("int")
+
+    return rows.select(
         "customer_id",
-        "recency_days",
-        "frequency",
-        F.col(money_col).cast("double").alias("monetary"),
+        *names,
         (F.lit(6) - score("recency_days")).cast("int").alias("r_score"),
         score("frequency").alias("f_score"),
-        score(money_col).alias("m_score"),
+        score("monetary").alias("m_score"),
     )
-
-
-def _large_steps(n: int) -> list[int]:
-    """Ranks b where the bucket changes between b and b + 1."""
-    out = []
-    for bucket in range(1, 5):
-        # Largest r with (5(r-1) + n - 2) div (n-1) <= bucket.
-        r = ((bucket + 1) * (n - 1) - (n - 2) - 1) // 5 + 1
-        while _bucket(r + 1, n) <= bucket:
-            r += 1
-        while r > 1 and _bucket(r, n) > bucket:
-            r -= 1
-        if 1 <= r < n and _bucket(r, n) != _bucket(r + 1, n):
-            out.append(r)
-    return sorted(set(out))

@@ -101,7 +101,7 @@ LIMIT 5
 def clean_transactions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Clean both sheets, store the clean table (replacing earlier contents)
     and return it as stored."""
-    target = f"{store_root(spark, store_dir)}/clean_data"
+    target = f"{store_root(spark, data_dir, store_dir)}/clean_data"
     write_table(clean_lines(spark, data_dir), target)
     return read_table(spark, target)
 
@@ -143,7 +143,7 @@ def canonical_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_rejects(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the lines cleaning drops, with their reason, as a quarantine
     table and return it as stored."""
-    target = f"{store_root(spark, store_dir)}/quarantine"
+    target = f"{store_root(spark, data_dir, store_dir)}/quarantine"
     write_table(ops.cleaning_rejects(raw_lines(spark, data_dir)), target)
     return read_table(spark, target)
 

@@ -93,7 +93,7 @@ def rfm_metrics_upsert(spark: SparkSession, data_dir: str, store_dir: str | None
     Pass the same ``store_dir`` to keep merging into one table; without it
     each call starts a fresh store.
     """
-    store = f"{store_root(spark, store_dir)}/customer_metrics"
+    store = f"{store_root(spark, data_dir, store_dir)}/customer_metrics"
     paths = sheet_paths(data_dir)
     for name in SHEET_TABLES:
         merge_batch(spark, store, clean_transactions(read_sheet(spark, paths[name])), name)

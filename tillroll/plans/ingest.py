@@ -9,7 +9,7 @@ from tillroll.operators import cleaning as clean_ops
 from tillroll.operators import mining as mining_ops
 from tillroll.operators import rfm as rfm_ops
 from tillroll.plans.cleaning import CLEAN_LINES_SQL, RAW_LINES_SQL
-from tillroll.plans.common import raw_lines, store_root
+from tillroll.plans.common import raw_lines, require_sheet_columns, store_root
 from tillroll.plans.mining import (
     RULES_CTE,
     DEFAULT_CONFIDENCE,
@@ -19,9 +19,9 @@ from tillroll.plans.mining import (
     mining_baskets,
     require_baskets,
 )
-from tillroll.plans.segments import RFM_SQL
+from tillroll.plans.segments import RFM_SQL, load_segments
 from tillroll.session import reliable_checkpoint
-from tillroll.sources.rules import rules_csv_frame
+from tillroll.sources.rules import load_rules_csv, rules_csv_frame
 from tillroll.sources.sheets import read_sheets
 from tillroll.sources.tables import read_table, write_csv, write_table
 from tillroll.sources.workbooks import read_workbooks, workbook_headers
@@ -96,7 +96,7 @@ def store_raw(raw: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
 
 def ingest_sheets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load both yearly sheets into the stored raw table and return it."""
-    stored, _ = store_raw(read_sheets(spark, data_dir), f"{store_root(spark, store_dir)}/raw_data")
+    stored, _ = store_raw(read_sheets(spark, data_dir), f"{store_root(spark, data_dir, store_dir)}/raw_data")
     return stored
 
 
@@ -107,7 +107,7 @@ def union_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the raw table, then audit it against the sheets."""
-    _, audit = store_raw(read_sheets(spark, data_dir), f"{store_root(spark, store_dir)}/raw_data")
+    _, audit = store_raw(read_sheets(spark, data_dir), f"{store_root(spark, data_dir, store_dir)}/raw_data")
     return audit
 
 
@@ -118,7 +118,7 @@ def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Decode the workbook folder into raw lines, store and audit them."""
     decoded = reliable_checkpoint(read_workbooks(_workbooks(spark, data_dir)))
-    stored, _ = store_raw(decoded, f"{store_root(spark, store_dir)}/raw_data")
+    stored, _ = store_raw(decoded, f"{store_root(spark, data_dir, store_dir)}/raw_data")
     return stored
 
 
@@ -163,27 +163,25 @@ def full_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     fails stores nothing for itself or later stages, and a rerun commits a
     fresh complete set of outputs.
     """
-    root = store_root(spark, store_dir)
+    require_sheet_columns(spark, data_dir)
+    root = store_root(spark, data_dir, store_dir)
     raw, _ = store_raw(read_sheets(spark, data_dir), f"{root}/raw_data")
 
     write_table(clean_ops.clean_transactions(raw), f"{root}/clean_data")
     clean = read_table(spark, f"{root}/clean_data")
 
-    segments = reliable_checkpoint(rfm_ops.rfm_segments(clean))
-    write_csv(rfm_ops.order_segments(segments), f"{root}/customer_segments")
+    write_csv(rfm_ops.order_segments(rfm_ops.rfm_segments(clean)), f"{root}/customer_segments")
 
     basket_df = mining_baskets(clean)
     require_baskets(basket_df)
-    rules = reliable_checkpoint(
-        mining_ops.mine_rules(basket_df, DEFAULT_SUPPORT, DEFAULT_LIFT, DEFAULT_CONFIDENCE)
-    )
+    rules = mining_ops.mine_rules(basket_df, DEFAULT_SUPPORT, DEFAULT_LIFT, DEFAULT_CONFIDENCE)
     write_csv(rules_csv_frame(rules), f"{root}/market_basket_rules")
 
     counts = [
         ("raw_data", raw.count()),
         ("clean_data", clean.count()),
-        ("customer_segments", segments.count()),
-        ("market_basket_rules", rules.count()),
+        ("customer_segments", load_segments(spark, f"{root}/customer_segments").count()),
+        ("market_basket_rules", load_rules_csv(spark, f"{root}/market_basket_rules").count()),
     ]
     return spark.createDataFrame(counts, "output string, rows bigint")
 

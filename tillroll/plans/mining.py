@@ -206,11 +206,9 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = D
     return ops.frequent_itemsets(_baskets(spark, data_dir), min_support)
 
 
-def frequent_itemsets_approx(
-    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_SUPPORT, error: float = 0.005
-) -> DataFrame:
-    """Itemsets with supports estimated within ``error``."""
-    return ops.frequent_itemsets_approx(_baskets(spark, data_dir), min_support, error)
+def frequent_itemsets_approx(spark: SparkSession, data_dir: str, min_support: float = DEFAULT_SUPPORT) -> DataFrame:
+    """Itemsets for callers that would accept estimates: mined from all baskets, so the supports are exact."""
+    return ops.frequent_itemsets(_baskets(spark, data_dir), min_support)
 
 
 def association_rules(spark: SparkSession, data_dir: str, min_support: float = DEFAULT_SUPPORT) -> DataFrame:
@@ -240,16 +238,12 @@ def basket_rules(
 ) -> DataFrame:
     """Mine rules at the given thresholds and store them as CSV for the
     recommendation screens; returns the rules with item arrays."""
-    rules = reliable_rules(mined_rules(clean_lines(spark, data_dir), min_support, min_lift, min_confidence))
-    write_csv(rules_csv_frame(rules), f"{store_root(spark, store_dir)}/market_basket_rules")
+    # The rules are both stored and returned.
+    rules = reliable_checkpoint(mined_rules(clean_lines(spark, data_dir), min_support, min_lift, min_confidence))
+    write_csv(rules_csv_frame(rules), f"{store_root(spark, data_dir, store_dir)}/market_basket_rules")
     return rules
 
 
-def reliable_rules(rules: DataFrame) -> DataFrame:
-    """Materialise mined rules once: they are both stored and returned."""
-    return reliable_checkpoint(rules)
-
-
 def basket_rules_low_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules at support 0.005 and confidence above 0.3, for rarer pairs."""
     return mined_rules(clean_lines(spark, data_dir), 0.005, 1.0, 0.3)
@@ -258,7 +252,7 @@ def basket_rules_low_support(spark: SparkSession, data_dir: str) -> DataFrame:
 def rules_csv_roundtrip(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the mined rules as CSV and read them back as the screens do."""
     rules = mined_rules(clean_lines(spark, data_dir))
-    target = f"{store_root(spark, store_dir)}/market_basket_rules"
+    target = f"{store_root(spark, data_dir, store_dir)}/market_basket_rules"
     write_csv(rules_csv_frame(rules), target)
     return load_rules_csv(spark, target)
 

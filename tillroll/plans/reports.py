@@ -135,6 +135,15 @@ def kpis_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = ops.kpis_by_country(lines).unionByName(
         ops.kpis(lines).select(F.lit("All").alias("country"), "*")
     )
+    return _as_text(figures)
+
+
+def kpis_formatted_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures over all clean sales as report text, for the report header."""
+    return _as_text(ops.kpis(clean_lines(spark, data_dir)).select(F.lit("All").alias("country"), "*"))
+
+
+def _as_text(figures: DataFrame) -> DataFrame:
     return figures.select(
         "country",
         pounds_text("total_revenue").alias("revenue_text"),

@@ -8,8 +8,11 @@ from pyspark.sql import types as T
 
 from tillroll.functions.columns import canonical_id
 from tillroll.operators import rfm as ops
+from tillroll.operators.cleaning import clean_transactions
 from tillroll.plans.cleaning import CLEAN_LINES_SQL
 from tillroll.plans.common import clean_lines, store_root
+from tillroll.session import reliable_checkpoint
+from tillroll.sources.sheets import SHEET_TABLES, read_sheets
 from tillroll.sources.tables import read_csv, write_csv
 
 # Segment table as stored in CSV; ids are read as text and made canonical.
@@ -157,7 +160,7 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Segment every customer and store the table as CSV in export order."""
-    target = f"{store_root(spark, store_dir)}/customer_segments"
+    target = f"{store_root(spark, data_dir, store_dir)}/customer_segments"
     segments = ops.rfm_segments(clean_lines(spark, data_dir))
     write_csv(ops.order_segments(segments), target)
     return load_segments(spark, target)
@@ -176,12 +179,24 @@ def load_segments(spark: SparkSession, path: str) -> DataFrame:
 
 def segments_csv_roundtrip(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the segments as CSV and load them back as the reports do."""
-    target = f"{store_root(spark, store_dir)}/customer_segments"
+    target = f"{store_root(spark, data_dir, store_dir)}/customer_segments"
     segments = ops.rfm_segments(clean_lines(spark, data_dir))
     write_csv(ops.order_segments(segments), target)
     return load_segments(spark, target)
 
 
 def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quintile scores from sampled rank boundaries, with no global sort."""
-    return ops.rfm_scores_approx(ops.rfm_metrics(clean_lines(spark, data_dir), keep_exact=True))
+    """Quintile scores from approximate rank boundaries, with no global sort."""
+    return ops.rfm_scores_approx(reliable_checkpoint(ops.rfm_metrics(clean_lines(spark, data_dir))))
+
+
+def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose segment changed from the first sheet to both, to win back or reward.
+
+    Each segmentation has its own anchor and ranks. Customers without lines in
+    the first sheet have no earlier segment and are left out.
+    """
+    earlier = clean_transactions(read_sheets(spark, data_dir, tag="sheet").filter(F.col("sheet") == SHEET_TABLES[0]))
+    before = ops.rfm_segments(earlier).select("customer_id", F.col("segment").alias("earlier_segment"))
+    after = ops.rfm_segments(clean_lines(spark, data_dir)).select("customer_id", F.col("segment").alias("later_segment"))
+    return before.join(after, "customer_id").filter("earlier_segment != later_segment")

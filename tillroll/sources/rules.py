@@ -73,7 +73,7 @@ def rules_csv_frame(rules: DataFrame) -> DataFrame:
 
 def load_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored rule CSV as loaded rules; a missing table gives an empty one."""
-    table = read_csv(spark, path, RULES_TEXT_SCHEMA, missing_ok=True)
+    table = read_csv(spark, path, RULES_TEXT_SCHEMA, missing_ok=True, line_breaks=True)
     if table is None:
         return spark.createDataFrame([], LOADED_RULES_SCHEMA)
     return load_rules(table)

@@ -90,6 +90,11 @@ def sheet_paths(data_dir: str) -> dict[str, str]:
     return {name: f"{data_dir.rstrip('/')}/{name}.parquet" for name in SHEET_TABLES}
 
 
+def sheet_headers(spark: SparkSession, data_dir: str) -> set[str]:
+    """Normalised headers that at least one of the yearly sheets has."""
+    return {normalize_name(name) for path in sheet_paths(data_dir).values() for name in spark.read.parquet(path).columns}
+
+
 def read_sheets(spark: SparkSession, data_dir: str, tag: str | None = None) -> DataFrame:
     """Both yearly sheets of a data folder as one raw invoice-line table."""
     frames = {name: spark.read.parquet(path) for name, path in sheet_paths(data_dir).items()}

@@ -99,6 +99,12 @@ def write_csv(df: DataFrame, path: str) -> str:
     return write_table(df, path, fmt="csv", options=CSV_OPTIONS)
 
 
-def read_csv(spark: SparkSession, path: str, schema, missing_ok: bool = False) -> DataFrame | None:
-    """Read a CSV table stored by :func:`write_csv` with an explicit schema."""
-    return read_table(spark, path, fmt="csv", schema=schema, options=CSV_OPTIONS, missing_ok=missing_ok)
+def read_csv(
+    spark: SparkSession, path: str, schema, missing_ok: bool = False, line_breaks: bool = False
+) -> DataFrame | None:
+    """Read a CSV table stored by :func:`write_csv` with an explicit schema.
+
+    Set ``line_breaks`` if fields may contain them; such files are not split.
+    """
+    options = {**CSV_OPTIONS, "multiLine": str(line_breaks).lower()}
+    return read_table(spark, path, fmt="csv", schema=schema, options=options, missing_ok=missing_ok)

@@ -5,9 +5,8 @@ do and keeps a stored result up to date. No row is dropped for lateness, so
 no watermark is set; state is keyed by product, country, customer or
 invoice. Every job runs with an available-now trigger: it processes all
 input present, stops, and can be run again later to pick up new files; a
-rerun after a stop resumes from its checkpoint when it is given the same
-``store_dir`` (without one, each run starts a fresh store). Each returns its
-stored result as it stands after the run (see :mod:`tillroll.streaming.state`).
+rerun after a stop resumes from its checkpoint in ``store_dir``, by default
+the data folder's own store. Each returns its stored result as it stands after the run (see :mod:`tillroll.streaming.state`).
 """
 
 from __future__ import annotations
@@ -43,7 +42,7 @@ def clean_lines_stream(spark: SparkSession, data_dir: str, store_dir: str | None
     The Parquet file sink commits each batch in its own log, so a restart
     neither loses nor repeats rows; the result is read through that log.
     """
-    root = f"{store_root(spark, store_dir)}/clean_stream"
+    root = f"{store_root(spark, data_dir, store_dir)}/clean_stream"
     table = f"{root}/table"
     query = (
         clean_line_stream(spark, data_dir)
@@ -60,7 +59,7 @@ def clean_lines_stream(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def product_revenue_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep revenue and label per stock code up to date."""
-    root = f"{store_root(spark, store_dir)}/product_revenue_stream"
+    root = f"{store_root(spark, data_dir, store_dir)}/product_revenue_stream"
     running = clean_line_stream(spark, data_dir).groupBy("stockcode").agg(
         F.max("description").alias("description"),
         F.sum(money("total_revenue")).alias("revenue"),
@@ -97,7 +96,7 @@ def _count_schema(keys: list[str]) -> T.StructType:
 def kpis_by_country_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep per-country revenue, distinct customers and distinct invoices
     up to date; distinct counts stay exact across batches."""
-    root = f"{store_root(spark, store_dir)}/kpis_stream"
+    root = f"{store_root(spark, data_dir, store_dir)}/kpis_stream"
     lines = clean_line_stream(spark, data_dir).filter(F.col("country").isNotNull())
     revenue = lines.groupBy("country").agg(F.sum(money("total_revenue")).alias("revenue"))
     keyed = lines.select("country", F.col("customer_id").cast("string").alias("customer"), "invoice")
@@ -129,7 +128,7 @@ def kpis_by_country_stream(spark: SparkSession, data_dir: str, store_dir: str |
 def rfm_metrics_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep each customer's last purchase, distinct invoices and spend up to
     date from the dated clean lines."""
-    root = f"{store_root(spark, store_dir)}/rfm_stream"
+    root = f"{store_root(spark, data_dir, store_dir)}/rfm_stream"
     dated = (
         clean_line_stream(spark, data_dir)
         .withColumn("customer_id", canonical_id("customer_id"))
@@ -163,7 +162,7 @@ def rfm_metrics_stream(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def baskets_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Grow each invoice's basket of distinct descriptions as lines arrive."""
-    root = f"{store_root(spark, store_dir)}/baskets_stream"
+    root = f"{store_root(spark, data_dir, store_dir)}/baskets_stream"
     lines = clean_line_stream(spark, data_dir).filter(
         F.col("invoice").isNotNull() & F.col("description").isNotNull()
     )
