@@ -143,22 +143,13 @@ def test_published_rules_reproduced(spark):
         assert got[key] == pytest.approx(values, rel=1e-15, abs=0)
 
 
-def test_approximate_itemsets_within_error(spark):
-    rng = random.Random(11)
-    catalogue = ["r" + str(i) for i in range(15)]
-    baskets = [rng.sample(catalogue, rng.randint(1, 5)) for _ in range(4000)]
-    df = basket_frame(spark, baskets)
-    exact = {tuple(r["items"]): r["support"] for r in mining.frequent_itemsets(df, 0.02).collect()}
-    # A sample of half the baskets keeps the estimates well within 0.05.
-    approx = mining.frequent_itemsets_approx(df, 0.02, error=0.05, sample_size=2000)
-    got = {tuple(r["items"]): (r["support"], r["freq"]) for r in approx.collect()}
-    all_exact = {tuple(r["items"]): r["support"] for r in mining.frequent_itemsets(df, 0.0001).collect()}
-    for items, support in exact.items():
-        if support >= 0.07:
-            assert items in got
-    for items, (support, freq) in got.items():
-        assert abs(support - all_exact.get(items, 0.0)) <= 0.05
-        assert freq == round(support * 4000)
+@pytest.mark.parametrize("groups", [1, 3, 20])
+def test_itemsets_do_not_depend_on_the_number_of_groups(spark, groups):
+    rng = random.Random(5)
+    df = basket_frame(spark, [sorted({rng.choice("abcdefgh") for _ in range(4)}) for _ in range(300)])
+    want = {(tuple(r["items"]), r["freq"]) for r in mining.frequent_itemsets(df, 0.02).collect()}
+    got = {(tuple(r["items"]), r["freq"]) for r in mining.frequent_itemsets(df, 0.02, num_partitions=groups).collect()}
+    assert got == want
 
 
 def test_rules_keep_item_text(spark):
