@@ -20,6 +20,7 @@ from tillroll.sources import rules as rule_source
 from tillroll.sources import tables
 from tillroll.sources.workbooks import read_workbooks, workbook_files, workbook_headers
 from tillroll.streaming import jobs as streams
+from tillroll.streaming import sources
 
 
 def test_recommendations(spark):
@@ -230,7 +231,9 @@ LINES = [
 ]
 
 
-def test_streams_over_several_batches_and_restart(spark, scratch):
+def test_streams_over_several_batches_and_restart(spark, scratch, monkeypatch):
+    # One file a batch.
+    monkeypatch.setattr(sources, "BATCH_BYTES", 1)
     data = _sheet_folder(spark, tempfile.mkdtemp(dir=scratch), LINES)
     store = tempfile.mkdtemp(dir=scratch)
     first = sorted(map(tuple, streams.kpis_by_country_stream(spark, data, store).collect()))
@@ -272,7 +275,8 @@ def test_workbook_folder_source(spark, scratch):
     assert sorted(r["invoice"] for r in files.collect()) == ["1", "2"]
 
 
-def test_streams_pick_up_late_files_without_double_counting(spark, scratch):
+def test_streams_pick_up_late_files_without_double_counting(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sources, "BATCH_BYTES", 1)
     from tillroll.operators import reports
     from tillroll.plans.common import clean_lines
 
@@ -311,11 +315,11 @@ def test_replayed_batches_count_once(spark, scratch):
     # A batch that failed after writing is replayed with the same rows.
     sink(spark.createDataFrame([("a", 3)], schema), 1)
     sink(spark.createDataFrame([("a", 3)], schema), 1)
-    summed = {r["k"]: r["n"] for r in resolve(spark, root, schema, ["k"], "n").collect()}
-    assert summed == {"a": 5, "b": 1}
+    current = {r["k"]: r["n"] for r in resolve(spark, root, schema, ["k"]).collect()}
+    assert current == {"a": 3, "b": 1}
     sink(spark.createDataFrame([("b", 4)], schema), 2)
-    again = {r["k"]: r["n"] for r in resolve(spark, root, schema, ["k"], "n").collect()}
-    assert again == {"a": 5, "b": 5}
+    again = {r["k"]: r["n"] for r in resolve(spark, root, schema, ["k"]).collect()}
+    assert again == {"a": 3, "b": 4}
 
     latest_root = tempfile.mkdtemp(dir=scratch)
     latest = append_log(f"{latest_root}/log")

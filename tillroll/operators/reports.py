@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import canonical_id, exact_sum, money, safe_ratio
+from tillroll.session import reliable_checkpoint
 
 SEGMENTS = ("Champions", "Loyal", "At Risk", "Hibernating")
 
@@ -192,10 +193,11 @@ def country_overview(lines: DataFrame, segments: DataFrame, all_label: str = "Al
     """One row per country plus an overall row: headline figures, segment
     counts and the top stock code.
 
-    The clean lines are read twice: once by :func:`country_rollup` and once
-    by the segmentation behind ``segments``.
+    :func:`country_rollup` reads the clean lines once and is stored; all
+    figures come from it. The overall row is told apart by a flag, so a
+    country may bear its label.
     """
-    rollup = country_rollup(lines)
+    rollup = reliable_checkpoint(country_rollup(lines))
     products = rollup.filter(F.col("kind") == "product")
     customers = rollup.filter((F.col("kind") == "customer") & F.col("customer_id").isNotNull())
 
@@ -215,6 +217,7 @@ def country_overview(lines: DataFrame, segments: DataFrame, all_label: str = "Al
     ).filter(F.col("country").isNotNull() | (F.col("_overall") == 1))
     kpi = figures.select(
         "country",
+        "_overall",
         F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
         F.coalesce(F.col("total_customers"), F.lit(0)).cast("bigint").alias("total_customers"),
         safe_ratio(F.col("_revenue").cast("double"), F.col("_invoices")).alias("avg_order_value"),
@@ -225,23 +228,26 @@ def country_overview(lines: DataFrame, segments: DataFrame, all_label: str = "Al
     ).distinct()
     seg_pairs = ids.join(segments.select("customer_id", "segment"), "customer_id")
     seg_country = _segment_counts(seg_pairs.groupBy("country", "segment").agg(F.count(F.lit(1)).alias("customers")), ["country"])
+    seg_country = seg_country.withColumn("_overall", F.lit(0))
     seg_all = _segment_counts(
         segments.groupBy("segment").agg(F.count(F.lit(1)).alias("customers")).withColumn("country", F.lit(all_label)),
         ["country"],
-    )
+    ).withColumn("_overall", F.lit(1))
     seg = seg_country.unionByName(seg_all)
 
     order = [F.col("revenue").desc_nulls_last(), F.col("stockcode").asc_nulls_last()]
     per_code = products.filter(F.col("country").isNotNull()).select("country", "stockcode", "revenue")
     first = per_code.withColumn("_rank", F.row_number().over(Window.partitionBy("country").orderBy(*order)))
-    top_country = first.filter(F.col("_rank") == 1).select("country", F.col("stockcode").alias("top_stockcode"))
+    top_country = first.filter(F.col("_rank") == 1).select(
+        "country", F.lit(0).alias("_overall"), F.col("stockcode").alias("top_stockcode")
+    )
     overall_codes = products.groupBy("stockcode").agg(F.sum("revenue").alias("revenue"))
     top_all = overall_codes.orderBy(*order).limit(1).select(
-        F.lit(all_label).alias("country"), F.col("stockcode").alias("top_stockcode")
+        F.lit(all_label).alias("country"), F.lit(1).alias("_overall"), F.col("stockcode").alias("top_stockcode")
     )
     top = top_country.unionByName(top_all)
 
-    out = kpi.join(seg, "country", "left").join(top, "country", "left")
+    out = kpi.join(seg, ["country", "_overall"], "left").join(top, ["country", "_overall"], "left")
     return out.select(
         "country",
         "total_revenue",

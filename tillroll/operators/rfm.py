@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import canonical_id, money, quintile, whole_days
 from tillroll.operators.cleaning import require_columns
 from tillroll.operators.ranking import exact_rank
+from tillroll.session import reliable_checkpoint
 
 SEGMENT_COLUMNS = (
     "customer_id",
@@ -60,8 +61,12 @@ def customer_activity(lines: DataFrame) -> DataFrame:
 
 
 def rfm_metrics(lines: DataFrame, keep_exact: bool = False) -> DataFrame:
-    """Recency in whole days before the anchor, frequency and monetary value."""
-    activity = customer_activity(lines)
+    """Recency in whole days before the anchor, frequency and monetary value.
+
+    The customers are stored first, so that the anchor is taken from them and
+    not from another pass over the lines.
+    """
+    activity = reliable_checkpoint(customer_activity(lines))
     latest = activity.select(F.max("last_purchase")).scalar()
     out = activity.select(
         "customer_id",

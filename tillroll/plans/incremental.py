@@ -25,6 +25,7 @@ from tillroll.operators.cleaning import clean_transactions
 from tillroll.operators.rfm import dated_customer_lines
 from tillroll.plans.common import store_root
 from tillroll.sources.sheets import SHEET_TABLES, read_sheet, sheet_paths
+from tillroll.sources.tables import no_such_path
 
 METRICS_SCHEMA = "customer_id string, last_purchase timestamp_ntz, frequency bigint, monetary decimal(38,4)"
 MANIFEST_SCHEMA = "version string, batches array<string>, pair_folders array<string>"
@@ -35,7 +36,9 @@ def _manifest(spark: SparkSession, store: str):
         manifests = (
             spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").json(f"{store}/manifests")
         )
-    except AnalysisException:
+    except AnalysisException as error:
+        if not no_such_path(error):
+            raise
         return None
     return manifests.orderBy(F.col("version").desc()).first()
 
@@ -90,8 +93,8 @@ def rfm_metrics_upsert(spark: SparkSession, data_dir: str, store_dir: str | None
     """Merge the clean lines of each yearly sheet, in order, into the stored
     per-customer metrics; returns the stored table.
 
-    Pass the same ``store_dir`` to keep merging into one table; without it
-    each call starts a fresh store.
+    Later calls go on with the same table, in ``store_dir`` or by default
+    the data folder's own store.
     """
     store = f"{store_root(spark, data_dir, store_dir)}/customer_metrics"
     paths = sheet_paths(data_dir)

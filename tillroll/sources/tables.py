@@ -59,11 +59,18 @@ def write_table(
     return target
 
 
+def no_such_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed version, or None if there is none."""
     try:
         commits = spark.read.format("text").option("recursiveFileLookup", "true").load(f"{_root(path)}/commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not no_such_path(error):
+            raise
         return None
     row = commits.agg(F.max("value").alias("v")).first()
     if row is None or row["v"] is None:

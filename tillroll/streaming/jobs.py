@@ -77,86 +77,57 @@ def product_revenue_stream(spark: SparkSession, data_dir: str, store_dir: str |
     return current.select("stockcode", "description", F.col("revenue").cast("double").alias("revenue"))
 
 
-def _distinct_counts(lines: DataFrame, keys: list[str], counted: str, root: str):
-    """Start a query counting distinct ``counted`` values per ``keys``.
-
-    ``dropDuplicates`` keeps every seen (keys, value) pair in the state
-    store, so each pair passes once however many batches repeat it; a batch
-    appends its per-key count of first sightings.
-    """
-    firsts = lines.select(*keys, counted).filter(F.col(counted).isNotNull()).dropDuplicates([*keys, counted])
-    sink = append_log(f"{root}/log", lambda b: b.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
-    return _start(firsts, "append", sink, f"{root}/checkpoint")
-
-
-def _count_schema(keys: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField("n", T.LongType())])
-
-
 def kpis_by_country_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep per-country revenue, distinct customers and distinct invoices
-    up to date; distinct counts stay exact across batches."""
-    root = f"{store_root(spark, data_dir, store_dir)}/kpis_stream"
+    up to date.
+
+    The stream keeps revenue per country, customer and invoice, from which
+    all figures follow exactly however many batches an invoice comes in.
+    """
+    root = f"{store_root(spark, data_dir, store_dir)}/country_invoices_stream"
+    keys = ["country", "customer", "invoice"]
     lines = clean_line_stream(spark, data_dir).filter(F.col("country").isNotNull())
-    revenue = lines.groupBy("country").agg(F.sum(money("total_revenue")).alias("revenue"))
-    keyed = lines.select("country", F.col("customer_id").cast("string").alias("customer"), "invoice")
-    queries = [
-        _start(revenue, "update", append_log(f"{root}/revenue/log"), f"{root}/revenue/checkpoint"),
-        _distinct_counts(keyed, ["country"], "customer", f"{root}/customers"),
-        _distinct_counts(keyed, ["country"], "invoice", f"{root}/invoices"),
-    ]
-    _drain(*queries)
-    revenue_schema = T.StructType(
-        [T.StructField("country", T.StringType()), T.StructField("revenue", T.DecimalType(38, 4))]
+    lines = lines.withColumn("customer", F.col("customer_id").cast("string"))
+    running = lines.groupBy(*keys).agg(F.sum(money("total_revenue")).alias("revenue"))
+    _drain(_start(running, "update", append_log(f"{root}/log"), f"{root}/checkpoint"))
+    schema = T.StructType([*[T.StructField(key, T.StringType()) for key in keys], T.StructField("revenue", T.DecimalType(38, 4))])
+    current = resolve(spark, root, schema, keys).groupBy("country").agg(
+        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
+        F.count_distinct("customer").alias("total_customers"),
+        F.count_distinct("invoice").alias("invoices"),
     )
-    rev = resolve(spark, f"{root}/revenue", revenue_schema, ["country"])
-    customers = resolve(spark, f"{root}/customers", _count_schema(["country"]), ["country"], "n")
-    invoices = resolve(spark, f"{root}/invoices", _count_schema(["country"]), ["country"], "n")
-    joined = (
-        rev.join(customers.withColumnRenamed("n", "customers"), "country", "left")
-        .join(invoices.withColumnRenamed("n", "invoices"), "country", "left")
-    )
-    total = F.col("revenue").cast("double")
-    return joined.select(
-        "country",
-        F.coalesce(total, F.lit(0.0)).alias("total_revenue"),
-        F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("total_customers"),
-        safe_ratio(total, F.col("invoices")).alias("avg_order_value"),
+    return current.select(
+        "country", "total_revenue", "total_customers", safe_ratio("total_revenue", "invoices").alias("avg_order_value")
     )
 
 
 def rfm_metrics_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep each customer's last purchase, distinct invoices and spend up to
-    date from the dated clean lines."""
-    root = f"{store_root(spark, data_dir, store_dir)}/rfm_stream"
+    date from the dated clean lines, by way of the same figures per invoice."""
+    root = f"{store_root(spark, data_dir, store_dir)}/customer_invoices_stream"
+    keys = ["customer_id", "invoice"]
     dated = (
         clean_line_stream(spark, data_dir)
         .withColumn("customer_id", canonical_id("customer_id"))
         .filter(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
     )
-    activity = dated.groupBy("customer_id").agg(
+    running = dated.groupBy(*keys).agg(
         F.max("invoice_date").alias("last_purchase"),
         F.sum(money("total_revenue")).alias("monetary"),
     )
-    queries = [
-        _start(activity, "update", append_log(f"{root}/activity/log"), f"{root}/activity/checkpoint"),
-        _distinct_counts(dated, ["customer_id"], "invoice", f"{root}/invoices"),
-    ]
-    _drain(*queries)
-    activity_schema = T.StructType(
+    _drain(_start(running, "update", append_log(f"{root}/log"), f"{root}/checkpoint"))
+    schema = T.StructType(
         [
-            T.StructField("customer_id", T.StringType()),
+            *[T.StructField(key, T.StringType()) for key in keys],
             T.StructField("last_purchase", T.TimestampNTZType()),
             T.StructField("monetary", T.DecimalType(38, 4)),
         ]
     )
-    current = resolve(spark, f"{root}/activity", activity_schema, ["customer_id"])
-    invoices = resolve(spark, f"{root}/invoices", _count_schema(["customer_id"]), ["customer_id"], "n")
-    return current.join(invoices, "customer_id", "left").select(
-        "customer_id",
-        "last_purchase",
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("frequency"),
-        F.col("monetary").cast("double").alias("monetary"),
+    return resolve(spark, root, schema, keys).groupBy("customer_id").agg(
+        F.max("last_purchase").alias("last_purchase"),
+        # One row per invoice.
+        F.count("invoice").alias("frequency"),
+        F.sum("monetary").cast("double").alias("monetary"),
     )
 
 

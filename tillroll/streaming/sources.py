@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.sources.sheets import SHEET_TABLES, conform_lines, normalize_headers
 
+# Bytes of new files of a sheet that one micro-batch takes, at most; one file at least.
+BATCH_BYTES = 1 << 40
+
 
 def _stream_path(data_dir: str, name: str) -> str:
     # A one-alternative glob selects exactly this file or folder; file streams
@@ -21,12 +24,12 @@ def _stream_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def sheet_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def sheet_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
     """One sheet table of ``data_dir`` as a stream of raw lines."""
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
     stream = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES)
         .parquet(_stream_path(data_dir, name))
     )
     return conform_lines(normalize_headers(stream))

@@ -1,11 +1,10 @@
 """Stored results of stateful streams.
 
-Running state lives in Spark's state store (streaming aggregations and
-``dropDuplicates``), checkpointed with the query. Each micro-batch appends
-the rows it changed to a log folder partitioned by batch id. When a batch
-is replayed after a failure it appends the very same rows again, so readers
-that take one row per key and batch, and then the newest batch per key (or
-the sum over batches), see every batch exactly once.
+Running state lives in Spark's state store, checkpointed with the query. Each
+micro-batch appends the rows it changed to a log folder partitioned by batch
+id. When a batch is replayed after a failure it appends the very same rows
+again, so readers that take the newest batch per key see every batch exactly
+once.
 
 After a run the resolved result is stored as a snapshot that records the
 last batch it covers; the next read takes the snapshot plus only the log
@@ -18,20 +17,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.sources.tables import read_table, write_table
+from tillroll.sources.tables import no_such_path, read_table, write_table
 
 
-def append_log(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
+def append_log(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's rows, tagged with
     the batch id, to the log at ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         tagged.write.mode("append").partitionBy("batch_id").parquet(path)
 
     return write
@@ -44,30 +42,21 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType, after: int |
     full = T.StructType(fields)
     try:
         log = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not no_such_path(error):
+            raise
         return spark.createDataFrame([], full)
     return log if after is None else log.filter(F.col("batch_id") > F.lit(after))
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the newest batch for every key (update-mode aggregates)."""
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (
-        log.withColumn("_n", F.row_number().over(newest))
-        .filter(F.col("_n") == 1)
-        .drop("_n", "batch_id")
-    )
+    """The row of the newest batch for every key."""
+    values = F.struct(*[name for name in log.columns if name not in (*keys, "batch_id")])
+    return log.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("_newest")).select(*keys, "_newest.*")
 
 
-def summed_per_key(log: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Sum of per-batch increments per key, each batch counted once."""
-    once = log.dropDuplicates([*keys, "batch_id"])
-    return once.groupBy(*keys).agg(F.sum(value).alias(value))
-
-
-def resolve(spark: SparkSession, root: str, schema: T.StructType, keys: list[str], value: str | None = None) -> DataFrame:
-    """Current result of a stream's log at ``root``: the newest row per key,
-    or with ``value`` the sum of that column over batches.
+def resolve(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Current result of a stream's log at ``root``: the newest row per key.
 
     Starts from the stored snapshot, if any, and reads only later batches;
     then stores the result as the new snapshot and returns it as stored.
@@ -80,11 +69,7 @@ def resolve(spark: SparkSession, root: str, schema: T.StructType, keys: list[str
     newest = log.agg(F.max("batch_id")).first()[0]
     if newest is None and snapshot is not None:
         return snapshot.drop("batch_id")
-    parts = log if snapshot is None else snapshot.unionByName(log)
-    if value is None:
-        current = latest_per_key(parts, keys)
-    else:
-        current = summed_per_key(parts, keys, value)
+    current = latest_per_key(log if snapshot is None else snapshot.unionByName(log), keys)
     mark = newest if newest is not None else -1
     write_table(current.withColumn("batch_id", F.lit(mark).cast("bigint")), f"{root}/snapshot")
     return read_table(spark, f"{root}/snapshot").drop("batch_id")
