@@ -49,6 +49,7 @@ CASES = [
     (mining.frequent_itemsets, mining.FREQUENT_ITEMSETS_SQL),
     (mining.association_rules, mining.ASSOCIATION_RULES_SQL),
     (mining.basket_rules, mining.BASKET_RULES_SQL),
+    (mining.basket_rules_by_country_min_count, mining.COUNTRY_RULES_SQL),
     (mining.rules_csv_roundtrip, mining.RULES_CSV_ROUNDTRIP_SQL),
     (mining.bought_together, mining.BOUGHT_TOGETHER_SQL),
     (rules.load_rules, rules.LOAD_RULES_SQL),

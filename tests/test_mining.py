@@ -157,3 +157,21 @@ def test_rules_keep_item_text(spark):
     rules = rules_of(spark, baskets, 0.5)
     items = {x for r in rules for x in r["antecedents"] + r["consequents"]}
     assert items == {"MUG ", "BOWL, BLUE"}
+
+
+def test_rules_within_groups_equal_brute_force(spark):
+    rng = random.Random(8)
+    groups = {"UK": 700, "France: north": 14, "Spain": 11, "Malta": 9, "É": 40}
+    rows, want = [], set()
+    for name, count in groups.items():
+        baskets = [sorted({f"{'a:b'[: 1 + rng.randint(0, 2)]}{rng.randint(0, 2)}" for _ in range(5)}) for _ in range(count)]
+        rows += [(name, items) for items in baskets]
+        if count < 10:
+            continue
+        _, rules = brute_force(baskets, max(0.02, 10 / count))
+        want |= {(name, *sides, round(s, 9)) for sides, (s, confidence, lift) in rules.items() if confidence > 0.5 and lift >= 1}
+    found = mining.mine_rules_within(spark.createDataFrame(rows, "country string, items array<string>"), "country")
+    got = [(r.country, tuple(r.antecedents), tuple(r.consequents), round(r.support, 9)) for r in found.collect()]
+    assert len(got) == len(set(got)) and len({name for name, *_ in got}) > 1
+    assert set(got) == want
+    assert mining.mine_rules_within(found.sparkSession.createDataFrame([], "country string, items array<string>"), "country").count() == 0

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
-from tillroll.plans import cleaning, ingest, reports, segments
+from tillroll.plans import cleaning, ingest, mining, reports, segments
 from tillroll.plans.common import store_root
 from tillroll.sources.rules import load_rules_csv, rules_csv_frame
 from tillroll.sources.tables import write_csv
@@ -61,6 +61,52 @@ def test_report_header_text(spark, scratch):
     assert [tuple(r) for r in reports.kpis_formatted_all(spark, folder).collect()] == [("All", "£1,235.00", "2", "£617.50")]
 
 
+def test_country_reports_by_hand(spark, scratch):
+    # One country bears the name of the overall row, and one line has none.
+    first = [
+        ("1", "A", "MUG", 2, "2010-01-01 10:00:00", 3.0, 7.0, "All"),
+        ("1", "B", "BOWL", 1, "2010-01-01 10:00:00", 5.0, 7.0, "All"),
+        ("2", "B", "BOWL", 2, "2010-01-02 10:00:00", 5.0, 8.0, "UK"),
+        ("3", "C", "POT", 1, "2010-01-03 10:00:00", 1.0, 7.0, "UK"),
+    ]
+    second = [("4", "C", "POT", 1, "2010-01-04 10:00:00", 40.0, 9.0, None)]
+    folder = folder_of(spark, f"{scratch}/countries", first, second)
+
+    def rows(job):
+        return sorted(map(tuple, job(spark, folder).collect()), key=repr)
+
+    # Recency scores 7: 3, 8: 1, 9: 5; frequency 7: 5, 8: 1, 9: 3.
+    assert rows(reports.country_overview) == [
+        ("All", 11.0, 1, 11.0, 0, 0, 1, 0, "A"),
+        ("All", 62.0, 3, 15.5, 0, 1, 1, 1, "C"),
+        ("UK", 11.0, 2, 5.5, 0, 0, 1, 1, "B"),
+    ]
+    assert rows(reports.segment_mix_by_country) == [("All", "At Risk", 1, 1.0), ("UK", "At Risk", 1, 0.5), ("UK", "Hibernating", 1, 0.5)]
+    assert rows(reports.top_products_by_country) == [
+        ("All", 1, "A", "MUG", 6.0), ("All", 2, "B", "BOWL", 5.0), ("UK", 1, "B", "BOWL", 10.0), ("UK", 2, "C", "POT", 1.0)
+    ]
+    assert rows(reports.customers_multi_country) == [("7", ["All", "UK"], 3)]
+    totals = [(r.invoice, r.lines, r.revenue, r.customer_id, r.countries) for r in reports.invoice_totals(spark, folder).collect()]
+    assert sorted(totals) == [("1", 2, 11.0, "7", 1), ("2", 1, 10.0, "8", 1), ("3", 1, 1.0, "7", 1), ("4", 1, 40.0, "9", 0)]
+
+
+def test_refresh_and_rules_by_hand(spark, scratch):
+    # Tea and pot are always bought together; one line is a cancellation and one has no customer.
+    bought = [("1", "TEA"), ("1", "POT"), ("2", "TEA"), ("2", "POT"), ("3", "MUG"), ("C4", "MUG")]
+    first = [(invoice, item, item, 1, "2010-01-01 10:00:00", 1.0, 7.0, "UK") for invoice, item in bought]
+    folder = folder_of(spark, f"{scratch}/refresh", first, [("5", "MUG", "MUG", 1, "2010-01-01 10:00:00", 1.0, None, "UK")])
+    stored = {r.output: r.rows for r in ingest.full_refresh(spark, folder).collect()}
+    assert stored == {"raw_data": 7, "clean_data": 5, "customer_segments": 1, "market_basket_rules": 2}
+    assert {r.stage: r.row_count for r in ingest.stage_counts(spark, folder).collect()} == {
+        "raw_lines": 7, "clean_lines": 5, "customers": 1, "baskets": 3, "frequent_itemsets": 4, "rules": 2,
+        "no_customer": 1, "cancelled": 1, "non_positive": 0,
+    }
+    together = [tuple(r) for r in mining.bought_together(spark, folder).collect()]
+    assert sorted(together) == [("POT", 1, "TEA", 2 / 3, 1.0, 1.5), ("TEA", 1, "POT", 2 / 3, 1.0, 1.5)]
+    assert mining.basket_rules_by_country_min_count(spark, folder).count() == 0
+    assert mining.basket_rules_by_country_min_count(spark, folder, min_count=2).count() == 2
+
+
 def test_awkward_text(spark):
     # Deliberately damaged cells.
     numbers = {"2.0f": None, "3d": None, "inf": None, "NaN": None, " 1.5 ": 1.5, "-2e3": -2000.0, ".5": 0.5, "1\n2": None, None: None}

@@ -22,6 +22,12 @@ def basket_items(lines: DataFrame, basket: str = "invoice", item: str = "descrip
     return basket_lines(lines, basket, item).distinct()
 
 
+def baskets_within(lines: DataFrame, group: str) -> DataFrame:
+    """Baskets as in :func:`baskets`, one for each invoice and ``group`` it occurs in."""
+    kept = lines.filter(F.col(group).isNotNull() & F.col("invoice").isNotNull() & F.col("description").isNotNull())
+    return kept.groupBy(group, "invoice").agg(F.array_sort(F.collect_set("description")).alias("items"))
+
+
 def baskets(lines: DataFrame, basket: str = "invoice", item: str = "description") -> DataFrame:
     """One row per invoice with its distinct items sorted in code-point order.
 

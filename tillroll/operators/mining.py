@@ -15,9 +15,11 @@ frequent, so the inner joins lose nothing.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,3 +139,46 @@ def mine_rules(
     """Itemsets, rules and filters in one call."""
     itemsets = frequent_itemsets(baskets, min_support, n)
     return filter_rules(association_rules(itemsets), min_lift, min_confidence)
+
+
+def mine_rules_within(
+    baskets: DataFrame,
+    group: str,
+    min_support: float = 0.02,
+    least: int = 10,
+    min_lift: float = 1.0,
+    min_confidence: float = 0.5,
+) -> DataFrame:
+    """Rules within the baskets (``group``, ``items``) of each group.
+
+    An itemset is frequent when ``min_support`` of its group's baskets hold it,
+    and ``least`` of them at least; groups with fewer baskets have no rules.
+    Groups that need the same number of baskets, as all small ones do, are
+    mined together: their items are marked with the group, so no itemset spans
+    two. ``group`` should have few values, such as countries.
+    """
+    spark = baskets.sparkSession
+    # One row per group.
+    sizes = dict(baskets.groupBy(group).count().filter(F.col("count") >= least).collect())
+    together = defaultdict(list)
+    for name, n in sizes.items():
+        together[max(least, min_count(min_support, n))].append(name)
+
+    mark = F.concat(F.hex(group), F.lit(":"))
+    marked = baskets.select(group, F.transform("items", lambda item: F.concat(mark, item)).alias("items"))
+    found = [spark.createDataFrame([], ITEMSET_SCHEMA)]
+    for count, names in together.items():
+        n = sum(sizes[name] for name in names)
+        found.append(frequent_itemsets(marked.filter(F.col(group).isin(names)), count / n, n))
+
+    totals = spark.createDataFrame(list(sizes.items()), "name string, n long")
+    owner = F.unhex(F.substring_index(F.get("items", F.lit(0)), ":", 1)).cast("string")
+    itemsets = reduce(DataFrame.unionByName, found).withColumn("name", owner).join(F.broadcast(totals), "name")
+    itemsets = itemsets.select("items", (F.col("freq") / F.col("n")).alias("support"))
+    rules = filter_rules(association_rules(itemsets), min_lift, min_confidence)
+
+    def plain(side: str) -> Column:
+        return F.transform(side, lambda item: F.substring(item, F.instr(item, ":") + 1, F.length(item))).alias(side)
+
+    name = F.unhex(F.substring_index(F.get("antecedents", F.lit(0)), ":", 1)).cast("string")
+    return rules.select(name.alias(group), plain("antecedents"), plain("consequents"), "support", "confidence", "lift")

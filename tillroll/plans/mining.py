@@ -28,52 +28,37 @@ SELECT DISTINCT invoice, description AS item
 FROM clean WHERE invoice IS NOT NULL AND description IS NOT NULL
 """
 
-# Level-wise enumeration (Apriori): the baskets holding each frequent set of
-# one level are extended by a larger item of the same basket, and the new
-# sets that enough baskets hold are kept. Levels up to ITEMSET_LEVELS.
-ITEMSET_LEVELS = 12
-
-
-def itemsets_cte(support: float, levels: int = ITEMSET_LEVELS) -> str:
-    """SQL common table expressions ending in ``itemsets`` (items, freq,
-    support) for the given support, on top of the clean lines."""
-    parts = [
-        CLEAN_LINES_SQL,
-        """
+# Level-wise enumeration (Apriori): the baskets holding each frequent set are
+# extended by a larger frequent item of the same basket, and the new sets that
+# enough baskets hold are kept, until none is left.
+ITEMSETS_CTE = """
 , pairs AS (
   SELECT DISTINCT invoice, description AS item
   FROM clean WHERE invoice IS NOT NULL AND description IS NOT NULL
 )
 , n AS (SELECT count(DISTINCT invoice)::DOUBLE AS n FROM pairs)
-, f1 AS (
-  SELECT [item] AS items, count(*) AS freq FROM pairs
-  GROUP BY item HAVING count(*) / (SELECT n FROM n) >= {s}
-)
-, h1 AS (SELECT [p.item] AS items, p.invoice FROM pairs p WHERE [p.item] IN (SELECT items FROM f1))
-""".replace("{s}", repr(support)),
-    ]
-    for k in range(2, levels + 1):
-        parts.append(
-            f"""
-, c{k} AS (
-  SELECT list_append(h.items, p.item) AS items, h.invoice
-  FROM h{k - 1} h JOIN pairs p ON p.invoice = h.invoice AND p.item > h.items[-1]
-  WHERE [p.item] IN (SELECT items FROM f1)
+, known AS (
+  SELECT invoice, item FROM pairs
+  WHERE item IN (SELECT item FROM pairs GROUP BY item HAVING count(*) / (SELECT n FROM n) >= {support})
 )
-, f{k} AS (
-  SELECT items, count(*) AS freq FROM c{k}
-  GROUP BY items HAVING count(*) / (SELECT n FROM n) >= {support!r}
+, held AS (
+  SELECT [item] AS items, invoice FROM known
+  UNION ALL
+  SELECT items, invoice FROM (
+    SELECT list_append(h.items, k.item) AS items, h.invoice, count(*) OVER (PARTITION BY list_append(h.items, k.item)) AS freq
+    FROM held h JOIN known k ON k.invoice = h.invoice AND k.item > h.items[-1]
+  ) WHERE freq / (SELECT n FROM n) >= {support}
 )
-, h{k} AS (SELECT * FROM c{k} WHERE items IN (SELECT items FROM f{k}))
-"""
-        )
-    union = " UNION ALL ".join(f"SELECT items, freq FROM f{k}" for k in range(1, levels + 1))
-    parts.append(f"""
 , itemsets AS (
-  SELECT items, freq, freq / (SELECT n FROM n) AS support FROM ({union})
+  SELECT items, count(*) AS freq, count(*) / (SELECT n FROM n) AS support FROM held GROUP BY items
 )
-""")
-    return "".join(parts)
+"""
+
+
+def itemsets_cte(support: float) -> str:
+    """SQL common table expressions ending in ``itemsets`` (items, freq,
+    support) for the given support, on top of the clean lines."""
+    return CLEAN_LINES_SQL.replace("WITH", "WITH RECURSIVE", 1) + ITEMSETS_CTE.replace("{support}", repr(support))
 
 
 FREQUENT_ITEMSETS_SQL = itemsets_cte(DEFAULT_SUPPORT) + "SELECT * FROM itemsets"
@@ -171,6 +156,44 @@ BASKET_RULES_LOW_SUPPORT_SQL = (
     + "SELECT * FROM scored WHERE lift >= 1 AND confidence > 0.3"
 )
 
+# Rules as above within each country: itemsets need a share of 0.02 of the
+# country's baskets, and ten of them.
+COUNTRY_RULES_SQL = CLEAN_LINES_SQL.replace("WITH", "WITH RECURSIVE", 1) + """
+, pairs AS (
+  SELECT DISTINCT country, invoice, description AS item
+  FROM clean WHERE country IS NOT NULL AND invoice IS NOT NULL AND description IS NOT NULL
+)
+, n AS (SELECT country, count(DISTINCT invoice)::DOUBLE AS n FROM pairs GROUP BY country)
+, known AS (
+  SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY country, item) AS freq FROM pairs) JOIN n USING (country)
+  WHERE freq / n >= 0.02 AND freq >= 10
+)
+, held AS (
+  SELECT country, [item] AS items, invoice FROM known
+  UNION ALL
+  SELECT country, items, invoice FROM (
+    SELECT k.country, list_append(h.items, k.item) AS items, k.invoice, k.n,
+           count(*) OVER (PARTITION BY k.country, list_append(h.items, k.item)) AS freq
+    FROM held h JOIN known k ON k.country = h.country AND k.invoice = h.invoice AND k.item > h.items[-1]
+  ) WHERE freq / n >= 0.02 AND freq >= 10
+)
+, itemsets AS (
+  SELECT country, items, count(*) / any_value(n) AS support FROM held JOIN n USING (country) GROUP BY country, items
+)
+, splits AS (
+  SELECT country, support,
+         list_filter(items, lambda x, i: ((m >> (i - 1)) & 1) = 1) AS antecedents,
+         list_filter(items, lambda x, i: ((m >> (i - 1)) & 1) = 0) AS consequents
+  FROM itemsets, range(1, (1 << len(items)) - 1) t(m) WHERE len(items) >= 2
+)
+SELECT s.country, s.antecedents, s.consequents, s.support,
+       s.support / a.support AS confidence, s.support / a.support / c.support AS lift
+FROM splits s
+JOIN itemsets a ON a.country = s.country AND a.items = s.antecedents
+JOIN itemsets c ON c.country = s.country AND c.items = s.consequents
+WHERE s.support / a.support > 0.5 AND s.support / a.support / c.support >= 1
+"""
+
 
 def mining_baskets(lines: DataFrame) -> DataFrame:
     """Baskets of ``lines``, materialised once: the emptiness check, the
@@ -249,6 +272,15 @@ def basket_rules_low_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return mined_rules(clean_lines(spark, data_dir), 0.005, 1.0, 0.3)
 
 
+def basket_rules_by_country_min_count(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_SUPPORT, min_count: int = 10
+) -> DataFrame:
+    """Rules within each country's baskets, from itemsets that at least
+    ``min_count`` of them hold, for the country screens."""
+    baskets = reliable_checkpoint(basket_ops.baskets_within(clean_lines(spark, data_dir), "country"))
+    return ops.mine_rules_within(baskets, "country", min_support, min_count, DEFAULT_LIFT, DEFAULT_CONFIDENCE)
+
+
 def rules_csv_roundtrip(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the mined rules as CSV and read them back as the screens do."""
     rules = mined_rules(clean_lines(spark, data_dir))
