@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
+from tillroll.operators.cleaning import with_revenue
 from tillroll.plans import cleaning, ingest, mining, reports, segments
 from tillroll.plans.common import store_root
 from tillroll.sources.rules import load_rules_csv, rules_csv_frame
@@ -107,6 +108,11 @@ def test_refresh_and_rules_by_hand(spark, scratch):
     assert mining.basket_rules_by_country_min_count(spark, folder, min_count=2).count() == 2
 
 
+def test_very_large_prices_have_revenue(spark):
+    lines = spark.createDataFrame([(2, 1e15), (3, 0.1), (1, float("nan")), (None, 1.0)], "quantity bigint, price double")
+    assert [r.total_revenue for r in with_revenue(lines).collect()] == [2e15, 0.3, None, None]
+
+
 def test_awkward_text(spark):
     # Deliberately damaged cells.
     numbers = {"2.0f": None, "3d": None, "inf": None, "NaN": None, " 1.5 ": 1.5, "-2e3": -2000.0, ".5": 0.5, "1\n2": None, None: None}

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tillroll.functions.columns import (
     is_missing,
     line_revenue,
+    null_if_nan,
     parse_local_time,
     starts_with,
 )
@@ -81,8 +82,12 @@ def keep_positive(df: DataFrame) -> DataFrame:
 
 
 def with_revenue(df: DataFrame, name: str = "total_revenue") -> DataFrame:
-    """Add exact line revenue, quantity x price, as a double."""
-    return df.withColumn(name, line_revenue("quantity", "price").cast("double"))
+    """Add exact line revenue, quantity x price, as a double.
+
+    Prices beyond the range of exact decimals are multiplied as doubles.
+    """
+    exact = line_revenue("quantity", "price").cast("double")
+    return df.withColumn(name, F.coalesce(exact, F.col("quantity") * null_if_nan("price")))
 
 
 def with_invoice_date(df: DataFrame) -> DataFrame:

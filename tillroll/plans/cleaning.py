@@ -35,8 +35,8 @@ CLEAN_LINES_SQL = RAW_LINES_SQL + """
                 '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
               THEN try_strptime(invoicedate, '%Y-%m-%d %H:%M:%S') END AS invoice_date,
          price, customer_id, country,
-         CAST(CAST(quantity AS DECIMAL(20,0)) * TRY_CAST(price AS DECIMAL(18,4)) AS DOUBLE)
-           AS total_revenue
+         coalesce(CAST(CAST(quantity AS DECIMAL(20,0)) * TRY_CAST(price AS DECIMAL(18,4)) AS DOUBLE),
+                  quantity * price) AS total_revenue
   FROM raw
   WHERE customer_id IS NOT NULL AND NOT (customer_id)::VARCHAR IN ('nan', '-nan')
     AND NOT coalesce(starts_with(invoice, 'C'), false)
@@ -59,10 +59,9 @@ SELECT * FROM raw WHERE quantity > 0 AND price > 0 AND NOT (price)::VARCHAR IN (
 """
 
 WITH_REVENUE_SQL = RAW_LINES_SQL + """
-SELECT *, CAST(CAST(quantity AS DECIMAL(20,0))
-               * TRY_CAST(CASE WHEN (price)::VARCHAR IN ('nan', '-nan') THEN NULL ELSE price END AS DECIMAL(18,4))
-               AS DOUBLE) AS total_revenue
-FROM raw
+SELECT * EXCLUDE (p), coalesce(CAST(CAST(quantity AS DECIMAL(20,0)) * TRY_CAST(p AS DECIMAL(18,4)) AS DOUBLE), quantity * p)
+         AS total_revenue
+FROM (SELECT *, CASE WHEN (price)::VARCHAR IN ('nan', '-nan') THEN NULL ELSE price END AS p FROM raw)
 """
 
 PARSE_TIMESTAMPS_SQL = RAW_LINES_SQL + """
