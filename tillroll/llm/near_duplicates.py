@@ -8,12 +8,14 @@ probability equal to their weighted Jaccard similarity.
 
 Signatures are joined band by band. Within a band's bucket the texts are
 compared by signature, the promising links are checked on the texts
-themselves, and linked texts form a group.
+themselves, and linked texts form a group. A crowded bucket is first compared
+in blocks; texts that this leaves outside the bucket's largest group are then
+compared to all of the bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,9 @@ SIGNATURE_SLACK = 0.11
 # A bucket with more texts is dealt into blocks of about this many. The texts
 # that share most crowded buckets, the centres of large groups, join each block.
 BLOCK_TEXTS, CENTRES = 512, 64
+# Two texts at similarity 0.8 miss each other in the other 20 bands once in 3,000,
+# so a text with no more crowded buckets than this needs no comparison to all of them.
+FEW_CROWDS = 4
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -200,18 +205,37 @@ def likely_links(coordinates: np.ndarray, least: float) -> np.ndarray:
     return np.array(links, int).reshape(-1, 2)
 
 
-def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link the texts of each block; a partition holds whole blocks, one after the other."""
-    held: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        last = _block_starts(held)[-1] if len(held) else 0
-        if last:
-            yield from _link_table(held.slice(0, last))
-            held = held.slice(last)
-    if held is not None and len(held):
-        yield from _link_table(held)
+def closest_strangers(coordinates: np.ndarray, groups: np.ndarray, asks: np.ndarray, least: float) -> np.ndarray:
+    """For each row that ``asks``, the closest row that doesn't and is of another group.
+
+    Returns row numbers, two per link, where the signatures agree in a share of ``least``.
+    """
+    others = np.flatnonzero(~asks)
+    known, known_groups = coordinates[others], groups[others]
+    links = []
+    for text in np.flatnonzero(asks) if len(others) else ():
+        agree = np.where(known_groups == groups[text], -1.0, (known == coordinates[text]).mean(axis=1))
+        if agree.max() >= least:
+            links.append((text, others[np.argmax(agree)]))
+    return np.array(links, int).reshape(-1, 2)
+
+
+def _in_blocks(find: Callable[[pa.Table, np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Link the texts of each block by ``find``; a partition holds whole blocks, one after the other."""
+
+    def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.Table | None = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            last = _block_starts(held)[-1] if len(held) else 0
+            if last:
+                yield from _link_table(held.slice(0, last), find)
+                held = held.slice(last)
+        if held is not None and len(held):
+            yield from _link_table(held, find)
+
+    return link_blocks
 
 
 def _block_starts(table: pa.Table) -> np.ndarray:
@@ -219,12 +243,12 @@ def _block_starts(table: pa.Table) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (block[1:] != block[:-1])]))
 
 
-def _link_table(table: pa.Table) -> Iterator[pa.RecordBatch]:
+def _link_table(table: pa.Table, find: Callable[[pa.Table, np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
     coordinates = _matrix(table.column("coordinates").combine_chunks(), COORDINATES)
     nodes = table.column("node").combine_chunks()
     starts = _block_starts(table)
     found = [
-        start + likely_links(coordinates[start:end], SIMILARITY - SIGNATURE_SLACK)
+        start + find(table.slice(start, end - start), coordinates[start:end])
         for start, end in zip(starts, [*starts[1:], len(table)])
         if end > start + 1
     ]
@@ -232,6 +256,15 @@ def _link_table(table: pa.Table) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([nodes.take(pa.array(pairs[:, 0])), nodes.take(pa.array(pairs[:, 1]))], ["a", "b"])
 
 
+def _alike(table: pa.Table, coordinates: np.ndarray) -> np.ndarray:
+    return likely_links(coordinates, SIMILARITY - SIGNATURE_SLACK)
+
+
+def _strangers(table: pa.Table, coordinates: np.ndarray) -> np.ndarray:
+    groups, asks = (table.column(name).to_numpy() for name in ("group", "asks"))
+    return closest_strangers(coordinates, groups, asks, SIMILARITY - SIGNATURE_SLACK)
+
+
 def _keys() -> list:
     """What tells one row from the next: its id and a hash of id and text."""
     return [F.coalesce("doc_id", F.lit(-1).cast("bigint")).alias("id_key"), F.xxhash64("doc_id", "text").alias("text_key")]
@@ -261,8 +294,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             F.max(F.struct("coordinates", "buckets")).alias("s"),
         )
     )
-    links = _similar(docs, nodes, _candidates(nodes))
-    grouped = nodes.join(components(links), "node", "left").select(
+    members = _members(nodes)
+    linked = components(_similar(docs, nodes, _candidates(nodes, members)))
+    apart = _apart(members, linked)
+    if not apart.isEmpty():
+        more = _similar(docs, nodes, _remaining_candidates(nodes, apart))
+        linked = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    grouped = nodes.join(linked, "node", "left").select(
         "node", F.coalesce("root", "node").alias("root"), "first", "rows"
     )
     groups = grouped.groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("group_size"))
@@ -277,12 +315,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes (``a`` < ``b``) with a common bucket and similar signatures."""
+def _members(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` in every ``bucket`` that it shares, with the bucket's number of ``texts``."""
     slots = nodes.select("node", F.explode("s.buckets").alias("bucket"))
     shared = slots.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1")
-    members = reliable_checkpoint(slots.join(shared, "bucket"))
+    return reliable_checkpoint(slots.join(shared, "bucket"))
 
+
+def _candidates(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs of nodes (``a`` < ``b``) with a common bucket and similar signatures."""
     # In a crowded bucket, the texts found in the most crowded buckets are its centres.
     spread = F.xxhash64("bucket", "node")
     crowded = members.filter(F.col("texts") > BLOCK_TEXTS)
@@ -301,12 +342,53 @@ def _candidates(nodes: DataFrame) -> DataFrame:
         F.explode(F.when(F.col("crowds") >= F.col("limit"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))).alias("block"),
     )
     small = members.filter(F.col("texts") <= BLOCK_TEXTS).select("bucket", "node", F.lit(0).alias("block"))
-    blocks = small.unionByName(dealt).join(nodes.select("node", "s.coordinates"), "node")
+    return _link(nodes, small.unionByName(dealt), _alike)
+
+
+def _link(nodes: DataFrame, blocks: DataFrame, find: Callable[[pa.Table, np.ndarray], np.ndarray]) -> DataFrame:
+    """The pairs that ``find`` makes in each block (``bucket``, ``block``) of nodes."""
+    blocks = blocks.join(nodes.select("node", "s.coordinates"), "node")
     blocks = blocks.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
-    pairs = blocks.select("bucket", "block", "node", "coordinates").mapInArrow(_link_blocks, "a binary, b binary")
+    pairs = blocks.mapInArrow(_in_blocks(find), "a binary, b binary")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _apart(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Texts of the crowded buckets that still hold several groups.
+
+    Returns ``bucket``, ``node``, ``group``, ``main`` (the bucket's largest
+    group), and how many ``texts`` and ``strays``, texts of other groups, the
+    bucket has. Texts with few crowded buckets are left out.
+    """
+    crowded = members.filter(F.col("texts") > BLOCK_TEXTS).select("bucket", "node")
+    often = crowded.groupBy("node").count().filter(F.col("count") > FEW_CROWDS).select("node")
+    group = F.xxhash64(F.coalesce("root", "node")).alias("group")
+    placed = reliable_checkpoint(crowded.join(often, "node").join(linked, "node", "left").select("bucket", "node", group))
+    sizes = placed.groupBy("bucket", "group").agg(F.count("*").alias("size"))
+    buckets = sizes.groupBy("bucket").agg(
+        F.max_by("group", F.struct("size", "group")).alias("main"),
+        F.sum("size").alias("texts"),
+        (F.sum("size") - F.max("size")).alias("strays"),
+    )
+    return reliable_checkpoint(placed.join(buckets.filter("strays > 0"), "bucket"))
+
+
+def _remaining_candidates(nodes: DataFrame, apart: DataFrame) -> DataFrame:
+    """Each stray's closest texts of other groups, after a comparison to its whole bucket.
+
+    A bucket's texts and its strays are both dealt into blocks, and every
+    block of strays meets every block of texts.
+    """
+    spread = F.xxhash64("node", "bucket")
+    rows, columns = (F.ceil(F.col(name) / BLOCK_TEXTS) for name in ("texts", "strays"))
+    row, column = F.pmod(spread, rows), F.pmod(F.shiftright(spread, 20), columns)
+    texts = apart.select("*", F.lit(False).alias("asks"), row.alias("row"), F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"))
+    strays = apart.filter(F.col("group") != F.col("main"))
+    strays = strays.select("*", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"), column.alias("column"))
+    blocks = texts.unionByName(strays).withColumn("block", F.col("row") * columns + F.col("column"))
+    return _link(nodes, blocks.select("bucket", "block", "node", "group", "asks"), _strangers)
+
+
 def _similar(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the node ``pairs`` whose texts reach ``SIMILARITY``."""
     pairs = reliable_checkpoint(pairs)
