@@ -43,6 +43,7 @@ CASES = [
     (segments.rfm_segments, segments.RFM_SEGMENTS_SQL),
     (segments.segments_csv_roundtrip, segments.RFM_SEGMENTS_SQL),
     (segments.rfm_scores_approx, segments.RFM_SCORES_SQL),
+    (segments.cohort_retention, segments.COHORT_RETENTION_SQL),
     (incremental.rfm_metrics_upsert, segments.CUSTOMER_ACTIVITY_SQL),
     (mining.baskets, mining.BASKETS_SQL),
     (mining.basket_items, mining.BASKET_ITEMS_SQL),
@@ -52,6 +53,7 @@ CASES = [
     (mining.basket_rules_by_country_min_count, mining.COUNTRY_RULES_SQL),
     (mining.rules_csv_roundtrip, mining.RULES_CSV_ROUNDTRIP_SQL),
     (mining.bought_together, mining.BOUGHT_TOGETHER_SQL),
+    (mining.campaign_offers, mining.CAMPAIGN_OFFERS_SQL),
     (rules.load_rules, rules.LOAD_RULES_SQL),
     (rules.parse_itemsets, rules.PARSE_ITEMSETS_SQL),
     (rules.rule_products, rules.RULE_PRODUCTS_SQL),
@@ -59,6 +61,8 @@ CASES = [
     (rules.recommend, rules.RECOMMEND_SQL),
     (rules.recommend_all, rules.RECOMMEND_ALL_SQL),
     (rules.rule_strength, rules.RULE_STRENGTH_SQL),
+    (rules.published_rules_check, rules.PUBLISHED_RULES_CHECK_SQL),
+    (ingest.merge_overlapping_sheets, ingest.MERGED_SHEETS_SQL),
     (ingest.ingest_sheets, ingest.INGEST_SHEETS_SQL),
     (ingest.union_sheets, ingest.UNION_SHEETS_SQL),
     (ingest.reconcile_load, ingest.RECONCILE_LOAD_SQL),

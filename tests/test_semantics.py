@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
 from tillroll.operators import baskets as basket_ops
-from tillroll.operators import cleaning, reports, rfm
+from tillroll.operators import cleaning, recommend, reports, rfm
+from tillroll.sources import sheets
 
 RAW_SCHEMA = (
     "invoice string, stockcode string, description string, quantity bigint, "
@@ -223,3 +224,26 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small, parts):
     for job in (reports.kpis_by_country, reports.invoice_totals, rfm.rfm_segments):
         want = sorted(map(tuple, job(lines).collect()))
         assert sorted(map(tuple, job(shuffled).collect())) == want
+
+
+def test_merged_sheets_hold_shared_lines_once(spark, monkeypatch):
+    monkeypatch.setattr(sheets, "LINE_COPIES", 2)
+    line = ("1", "s", "MUG", 1, None, float("nan"), None, "X")
+    other = ("2", *line[1:])
+    schema = ", ".join(f"{name} {kind.simpleString()}" for name, kind in sheets.LINE_COLUMNS)
+    first = spark.createDataFrame([line] * 5 + [other], schema)
+    second = spark.createDataFrame([line] * 3 + [other] * 2, schema)
+    for pair in ((first, second), (second, first)):
+        assert sorted(r.invoice for r in sheets.merge_sheets(*pair).collect()) == ["1"] * 5 + ["2"] * 2
+    assert sheets.merge_sheets(first, first.limit(0)).count() == 6
+
+
+def test_offers_and_rule_check_by_hand(spark):
+    baskets = spark.createDataFrame([(["A", " B"],), (["A", "B, C"],), (["A"],), (["D"],)], "items array<string>")
+    schema = "antecedent_items array<string>, consequent_items array<string>, support double, confidence double, lift double"
+    rules = spark.createDataFrame([(["A", "A"], ["B"], 0.1, 0.9, 3.0), (["X"], ["A"], 0.1, 0.8, 2.0), ([], ["A"], 0.1, 0.7, 1.0)], schema)
+    checked = {r.confidence: tuple(r)[5:] for r in recommend.check_rules(rules, baskets).collect()}
+    assert checked == {0.9: (0.5, pytest.approx(2 / 3), pytest.approx(4 / 3)), 0.8: (0.0, None, None), 0.7: (None, None, None)}
+
+    purchases = spark.createDataFrame([("1", ["A", "C"]), ("2", ["A", "B"]), ("3", ["B"])], "customer_id string, items array<string>")
+    assert [tuple(r) for r in recommend.customer_offers(purchases, rules.limit(2)).collect()] == [("1", 1, "B", 0.9, 3.0)]

@@ -40,3 +40,16 @@ def baskets(lines: DataFrame, basket: str = "invoice", item: str = "description"
         .groupBy("invoice")
         .agg(F.array_sort(F.collect_set("item")).alias("items"))
     )
+
+
+def holding(owners: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pair every owner (``items`` and other columns) with each of the distinct ``sets``
+    (``wanted``, not empty) whose items it all has.
+
+    An owner meets a set only by the set's rarest item, so common items cost nothing.
+    """
+    counts = owners.select(F.explode(F.array_distinct("items")).alias("item")).groupBy("item").count()
+    parts = sets.select("wanted", F.explode("wanted").alias("item")).join(counts, "item", "left")
+    rarest = parts.groupBy("wanted").agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "item")).getField("item").alias("item"))
+    met = owners.withColumn("item", F.explode(F.array_distinct("items"))).join(rarest, "item")
+    return met.filter(F.size(F.array_except("wanted", "items")) == 0).drop("item")

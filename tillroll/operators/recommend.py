@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import lift_weight, rule_label, strip_text
+from tillroll.functions.columns import lift_weight, parse_itemset, rule_label, strip_text
+from tillroll.operators.baskets import holding
+from tillroll.session import reliable_checkpoint
 
 RECOMMEND_COLUMNS = ("product", "best_support", "best_confidence", "best_lift")
 
@@ -99,3 +101,52 @@ def itemset_texts(rules_table: DataFrame) -> DataFrame:
         rules_table.select(F.col("consequents").alias("text"))
     )
     return texts.filter(F.col("text").isNotNull()).distinct()
+
+
+def check_rules(rules: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Measure loaded rules against ``baskets`` (``items``).
+
+    Basket items are read as item lists, like the rules. Adds the current
+    support, confidence and lift; they are null for a rule with an empty side,
+    and where a side that they divide by is in no basket.
+    """
+    items = F.array_distinct(F.flatten(F.transform("items", parse_itemset)))
+    baskets = reliable_checkpoint(baskets.select(items.alias("items")))
+    total = baskets.count()
+    sides = {"a": F.col("antecedent_items"), "c": F.col("consequent_items"), "both": F.concat("antecedent_items", "consequent_items")}
+    rules = rules.select("*", *[F.array_sort(F.array_distinct(side)).alias(f"_{name}") for name, side in sides.items()])
+    wanted = rules.select(F.explode(F.array(*[f"_{name}" for name in sides])).alias("wanted")).filter(F.size("wanted") > 0)
+    held = reliable_checkpoint(holding(baskets, wanted.distinct()).groupBy("wanted").count())
+    for name in sides:
+        share = (F.coalesce("count", F.lit(0)) / F.lit(float(total or 1))).alias(f"_s_{name}")
+        rules = rules.join(held.withColumnRenamed("wanted", f"_{name}"), f"_{name}", "left").select(rules["*"], share)
+    full = (F.size("_a") > 0) & (F.size("_c") > 0)
+    confidence = F.when(full, F.try_divide("_s_both", "_s_a"))
+    return rules.select(
+        "antecedent_items",
+        "consequent_items",
+        "support",
+        "confidence",
+        "lift",
+        F.when(full, F.col("_s_both")).alias("current_support"),
+        confidence.alias("current_confidence"),
+        F.try_divide(confidence, F.col("_s_c")).alias("current_lift"),
+    )
+
+
+def customer_offers(purchases: DataFrame, rules: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` products for each customer, from the rules whose antecedents they all bought.
+
+    ``purchases`` has ``customer_id`` and ``items``, ``rules`` the layout of
+    :func:`trimmed_rules`. Nobody is offered what they bought.
+    """
+    rules = rules.withColumn("wanted", F.array_sort(F.array_distinct("antecedent_items")))
+    applying = holding(purchases, rules.select("wanted").distinct()).join(rules, "wanted")
+    offers = applying.select(
+        "customer_id", F.explode(F.array_except("consequent_items", "items")).alias("product"), "confidence", "lift"
+    )
+    best = offers.groupBy("customer_id", "product").agg(
+        F.max("confidence").alias("best_confidence"), F.max("lift").alias("best_lift")
+    )
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(*_rank_order())))
+    return ranked.filter(F.col("rank") <= k).select("customer_id", F.col("rank").cast("int"), "product", "best_confidence", "best_lift")

@@ -8,7 +8,7 @@ time is a scalar subquery, not a join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import canonical_id, money, quintile, whole_days
@@ -191,3 +191,23 @@ def rfm_scores_approx(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
         score("frequency").alias("f_score"),
         score("monetary").alias("m_score"),
     )
+
+
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Follow the customers of each first-purchase month over the later months.
+
+    One row per ``cohort_month`` and ``months_later`` with sales: the cohort's
+    ``customers`` who bought, their share of the cohort (``retention``) and
+    their ``revenue``. The lines are reduced to one row per customer and month
+    before anything else is looked up.
+    """
+    month = F.trunc(F.col("invoice_date").cast("date"), "month").alias("month")
+    months = dated_customer_lines(lines).groupBy("customer_id", month).agg(F.sum(money("total_revenue")).alias("revenue"))
+    months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    cohorts = months.groupBy("cohort_month", later).agg(F.count("*").alias("customers"), F.sum("revenue").alias("revenue"))
+    # All of a cohort buys in its first month, which is the largest count.
+    size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return cohorts.select(
+        "cohort_month", "months_later", "customers", (F.col("customers") / size).alias("retention"), F.col("revenue").cast("double")
+    )

@@ -22,7 +22,7 @@ from tillroll.plans.mining import (
 from tillroll.plans.segments import RFM_SQL, load_segments
 from tillroll.session import reliable_checkpoint
 from tillroll.sources.rules import load_rules_csv, rules_csv_frame
-from tillroll.sources.sheets import read_sheets
+from tillroll.sources.sheets import merge_sheets, read_sheet, read_sheets, sheet_paths
 from tillroll.sources.tables import read_table, write_csv, write_table
 from tillroll.sources.workbooks import read_workbooks, workbook_headers
 
@@ -68,6 +68,18 @@ UNION ALL SELECT 'customer_segments', count(*) FROM segments
 UNION ALL SELECT 'market_basket_rules', count(*) FROM scored WHERE lift >= 1 AND confidence > 0.5
 """
 
+# Lines of both sheets, each as often as in the sheet that has more of it.
+MERGED_SHEETS_SQL = """
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY invoice, stockcode, description, quantity, invoicedate, price, customer_id, country) AS copy
+  FROM (SELECT invoice, stockcode, description, quantity, invoicedate, price, customer_id, country FROM sheet_2009_2010)
+  UNION
+  SELECT *, row_number() OVER (PARTITION BY invoice, stockcode, description, quantity, invoicedate, price, customer_id, country)
+  FROM (SELECT invoice, stockcode, description, quantity, invoicedate, price, customer_id, country FROM sheet_2010_2011)
+)
+SELECT * EXCLUDE (copy) FROM numbered
+"""
+
 AUDIT_SCHEMA = "source_rows bigint, stored_rows bigint, sample_rows bigint, ok boolean"
 
 
@@ -100,6 +112,14 @@ def ingest_sheets(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return stored
 
 
+def merge_overlapping_sheets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store both yearly sheets as one raw table that holds the lines of shared days once."""
+    merged = merge_sheets(*[read_sheet(spark, path) for path in sheet_paths(data_dir).values()])
+    target = f"{store_root(spark, data_dir, store_dir)}/merged_data"
+    write_table(merged, target)
+    return read_table(spark, target)
+
+
 def union_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of both sheets, each tagged with its source sheet."""
     return read_sheets(spark, data_dir, tag="source_sheet")
@@ -184,4 +204,3 @@ def full_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         ("market_basket_rules", load_rules_csv(spark, f"{root}/market_basket_rules").count()),
     ]
     return spark.createDataFrame(counts, "output string, rows bigint")
-

@@ -4,12 +4,16 @@ the rule export used for cross-selling."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions.columns import canonical_id, strip_text
 from tillroll.operators import baskets as basket_ops
 from tillroll.operators import mining as ops
-from tillroll.operators.recommend import recommend_all_products, trimmed_rules
+from tillroll.operators.recommend import customer_offers, recommend_all_products, trimmed_rules
+from tillroll.operators.rfm import rfm_segments
 from tillroll.plans.cleaning import CLEAN_LINES_SQL
 from tillroll.plans.common import clean_lines, store_root
+from tillroll.plans.segments import RFM_SEGMENTS_SQL
 from tillroll.session import reliable_checkpoint
 from tillroll.sources.rules import load_rules_csv, rules_csv_frame
 from tillroll.sources.tables import write_csv
@@ -194,6 +198,30 @@ JOIN itemsets c ON c.country = s.country AND c.items = s.consequents
 WHERE s.support / a.support > 0.5 AND s.support / a.support / c.support >= 1
 """
 
+# Top ten products per customer from the rules whose antecedents they bought.
+CAMPAIGN_OFFERS_SQL = CLEAN_LINES_SQL + ", mined AS (" + BASKET_RULES_SQL + "), segments AS (" + RFM_SEGMENTS_SQL + r""")
+, rules AS (
+  SELECT list_transform(antecedents, lambda x: regexp_replace(x, '^[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g')) AS antecedents,
+         list_transform(consequents, lambda x: regexp_replace(x, '^[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g')) AS consequents,
+         confidence, lift
+  FROM mined
+)
+, bought AS (
+  SELECT TRY_CAST(trunc(customer_id) AS BIGINT)::VARCHAR AS customer_id,
+         list(DISTINCT regexp_replace(description, '^[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g')) AS items
+  FROM clean WHERE description IS NOT NULL GROUP BY 1
+)
+, offers AS (
+  SELECT customer_id, product, max(confidence) AS best_confidence, max(lift) AS best_lift
+  FROM (SELECT customer_id, items, unnest(consequents) AS product, confidence, lift
+        FROM bought JOIN rules ON list_has_all(items, antecedents))
+  WHERE NOT list_contains(items, product) GROUP BY ALL
+)
+SELECT customer_id, segment, CAST(rank AS INTEGER) AS rank, product, best_confidence, best_lift
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY best_lift DESC, best_confidence DESC, product) AS rank FROM offers)
+LEFT JOIN segments USING (customer_id) WHERE rank <= 10
+"""
+
 
 def mining_baskets(lines: DataFrame) -> DataFrame:
     """Baskets of ``lines``, materialised once: the emptiness check, the
@@ -294,3 +322,14 @@ def bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     rules = trimmed_rules(mined_rules(clean_lines(spark, data_dir)))
     return recommend_all_products(rules, k)
 
+
+def campaign_offers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` products to offer each customer, with their segment for targeting."""
+    lines = clean_lines(spark, data_dir)
+    named = lines.select(canonical_id("customer_id").alias("customer_id"), strip_text("description").alias("item")).dropna()
+    purchases = reliable_checkpoint(named.groupBy("customer_id").agg(F.collect_set("item").alias("items")))
+    rules = reliable_checkpoint(trimmed_rules(mined_rules(lines)))
+    segments = rfm_segments(lines).select("customer_id", "segment")
+    return customer_offers(purchases, rules, k).join(segments, "customer_id", "left").select(
+        "customer_id", "segment", "rank", "product", "best_confidence", "best_lift"
+    )

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import parse_itemset
 from tillroll.operators import recommend as ops
+from tillroll.operators.baskets import baskets
+from tillroll.plans.cleaning import CLEAN_LINES_SQL
+from tillroll.plans.common import clean_lines
 from tillroll.sources.rules import read_rule_sheet
 
 RULE_SHEET = "rule_exports"
@@ -91,6 +94,34 @@ FROM (SELECT antecedents AS text FROM rule_exports UNION SELECT consequents FROM
 WHERE text IS NOT NULL
 """
 
+# Published rules with their support, confidence and lift in the clean baskets.
+PUBLISHED_RULES_CHECK_SQL = CLEAN_LINES_SQL + ", loaded AS (" + LOAD_RULES_SQL + r""")
+, baskets AS (
+  SELECT invoice, flatten(list(list_transform(string_split(description, ','),
+           lambda x: regexp_replace(x, '^[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g')))) AS items
+  FROM clean WHERE invoice IS NOT NULL AND description IS NOT NULL GROUP BY invoice
+)
+, sides AS (
+  SELECT DISTINCT unnest([antecedent_items, consequent_items, list_concat(antecedent_items, consequent_items)]) AS side FROM loaded
+)
+, shares AS (
+  SELECT side, count(invoice) / (SELECT count(*) FROM baskets) AS share
+  FROM sides LEFT JOIN baskets ON list_has_all(items, side) GROUP BY side
+)
+, measured AS (
+  SELECT l.*, len(antecedent_items) > 0 AND len(consequent_items) > 0 AS filled, a.share AS a, c.share AS c, b.share AS b
+  FROM loaded l
+  JOIN shares a ON a.side = antecedent_items
+  JOIN shares c ON c.side = consequent_items
+  JOIN shares b ON b.side = list_concat(antecedent_items, consequent_items)
+)
+SELECT antecedent_items, consequent_items, support, confidence, lift,
+       CASE WHEN filled THEN b END AS current_support,
+       CASE WHEN filled THEN b / nullif(a, 0) END AS current_confidence,
+       CASE WHEN filled THEN b / nullif(a, 0) / nullif(c, 0) END AS current_lift
+FROM measured
+"""
+
 
 def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rule_sheet(spark, f"{data_dir.rstrip('/')}/{RULE_SHEET}.parquet")
@@ -137,3 +168,8 @@ def recommend_all(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def rule_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support, confidence, lift, marker weight and label of every rule."""
     return ops.rule_strength(_rules(spark, data_dir))
+
+
+def published_rules_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published rules beside their current metrics, to find those that sales no longer support."""
+    return ops.check_rules(_rules(spark, data_dir), baskets(clean_lines(spark, data_dir)))

@@ -131,6 +131,20 @@ FROM in_country c JOIN segments s ON s.customer_id = c.customer_id
 GROUP BY c.country, s.segment
 """
 
+# Customers by the month of their first purchase, followed over later months.
+COHORT_RETENTION_SQL = CLEAN_LINES_SQL + """
+, months AS (
+  SELECT TRY_CAST(trunc(customer_id) AS BIGINT)::VARCHAR AS customer_id, date_trunc('month', invoice_date)::DATE AS month,
+         sum(CAST(total_revenue AS DECIMAL(38,4))) AS revenue
+  FROM clean WHERE invoice_date IS NOT NULL GROUP BY ALL
+)
+, cohorts AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM months)
+, sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS size FROM cohorts GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, count(*) AS customers,
+       count(*) / any_value(size) AS retention, CAST(sum(revenue) AS DOUBLE) AS revenue
+FROM cohorts JOIN sizes USING (cohort_month) GROUP BY 1, 2
+"""
+
 
 def segments_for(lines: DataFrame) -> DataFrame:
     """Segments of the customers in the given clean lines."""
@@ -200,3 +214,8 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     before = ops.rfm_segments(earlier).select("customer_id", F.col("segment").alias("earlier_segment"))
     after = ops.rfm_segments(clean_lines(spark, data_dir)).select("customer_id", F.col("segment").alias("later_segment"))
     return before.join(after, "customer_id").filter("earlier_segment != later_segment")
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers still buy in later months, and for how much."""
+    return ops.cohort_retention(clean_lines(spark, data_dir))

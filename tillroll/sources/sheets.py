@@ -99,3 +99,23 @@ def read_sheets(spark: SparkSession, data_dir: str, tag: str | None = None) -> D
     """Both yearly sheets of a data folder as one raw invoice-line table."""
     frames = {name: spark.read.parquet(path) for name, path in sheet_paths(data_dir).items()}
     return union_sheets(frames, tag=tag)
+
+
+# Copies of one line that are written by the same task.
+LINE_COPIES = 100_000
+
+
+def merge_sheets(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Union two sheets of line columns without counting shared lines twice.
+
+    A line comes out as often as in the sheet that has it more often, so lines
+    repeated within a sheet stay repeated. Nulls are equal, and so are NaNs.
+    """
+    both = first.withColumn("_second", F.lit(False)).unionByName(second.withColumn("_second", F.lit(True)))
+    copies = F.greatest(F.count_if("_second"), F.count_if(~F.col("_second")))
+    lines = both.groupBy(*LINE_NAMES).agg(copies.alias("_copies"))
+    # A line with very many copies is dealt to several tasks.
+    lines = lines.withColumn("_part", F.explode(F.sequence(F.lit(0), F.expr(f"(_copies - 1) div {LINE_COPIES}"))))
+    lines = lines.repartition(*LINE_NAMES, "_part")
+    rest = F.least(F.col("_copies") - F.col("_part") * LINE_COPIES, F.lit(LINE_COPIES))
+    return lines.select(*LINE_NAMES, F.explode(F.sequence(F.lit(1), rest)).alias("_copy")).drop("_copy")
