@@ -8,9 +8,9 @@ probability equal to their weighted Jaccard similarity.
 
 Signatures are joined band by band. Within a band's bucket the texts are
 compared by signature, the promising links are checked on the texts
-themselves, and linked texts form a group. A crowded bucket is first compared
-in blocks; texts that this leaves outside the bucket's largest group are then
-compared to all of the bucket.
+themselves, and linked texts form a group. Where a bucket still holds several
+groups, more pairs across them are checked, the closest first, until every
+pair with similar signatures is in one group or has been checked.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tillroll.llm import words
 from tillroll.llm.components import components
-from tillroll.llm.rows import packed, unpacked
+from tillroll.llm.rows import broadcast_if_small, packed, unpacked
 from tillroll.session import reliable_checkpoint
 
 SIMILARITY = 0.8
@@ -39,9 +39,9 @@ SIGNATURE_SLACK = 0.11
 # A bucket with more texts is dealt into blocks of about this many. The texts
 # that share most crowded buckets, the centres of large groups, join each block.
 BLOCK_TEXTS, CENTRES = 512, 64
-# Two texts at similarity 0.8 miss each other in the other 20 bands once in 3,000,
-# so a text with no more crowded buckets than this needs no comparison to all of them.
-FEW_CROWDS = 4
+# Texts of other groups that a text is checked against in each block, search by
+# search. Most groups that belong together meet early; the last search takes all.
+PARTNERS = (1, 8, 64, None)
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -205,19 +205,21 @@ def likely_links(coordinates: np.ndarray, least: float) -> np.ndarray:
     return np.array(links, int).reshape(-1, 2)
 
 
-def closest_strangers(coordinates: np.ndarray, groups: np.ndarray, asks: np.ndarray, least: float) -> np.ndarray:
-    """For each row that ``asks``, the closest row that doesn't and is of another group.
+def closest_strangers(coordinates: np.ndarray, groups: np.ndarray, asks: np.ndarray, least: float, most: int | None = None) -> np.ndarray:
+    """For each row that ``asks``, the closest rows that don't and are of other groups.
 
-    Returns row numbers, two per link, where the signatures agree in a share of ``least``.
+    Returns row numbers, two per link, where the signatures agree in a share of
+    ``least``: up to ``most`` links for each row that asks, or all.
     """
     others = np.flatnonzero(~asks)
-    known, known_groups = coordinates[others], groups[others]
-    links = []
-    for text in np.flatnonzero(asks) if len(others) else ():
-        agree = np.where(known_groups == groups[text], -1.0, (known == coordinates[text]).mean(axis=1))
-        if agree.max() >= least:
-            links.append((text, others[np.argmax(agree)]))
-    return np.array(links, int).reshape(-1, 2)
+    known, known_groups = np.ascontiguousarray(coordinates[others].T), groups[others]
+    links = [np.empty((0, 2), int)]
+    for text in np.flatnonzero(asks):
+        agree = (known == coordinates[text][:, None]).sum(axis=0, dtype=np.int16)
+        near = np.flatnonzero((agree >= least * len(known)) & (known_groups != groups[text]))
+        near = near[np.argsort(-agree[near], kind="stable")][:most]
+        links.append(np.stack([np.full(len(near), text), others[near]], axis=1))
+    return np.concatenate(links)
 
 
 def _in_blocks(find: Callable[[pa.Table, np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -260,9 +262,12 @@ def _alike(table: pa.Table, coordinates: np.ndarray) -> np.ndarray:
     return likely_links(coordinates, SIMILARITY - SIGNATURE_SLACK)
 
 
-def _strangers(table: pa.Table, coordinates: np.ndarray) -> np.ndarray:
-    groups, asks = (table.column(name).to_numpy() for name in ("group", "asks"))
-    return closest_strangers(coordinates, groups, asks, SIMILARITY - SIGNATURE_SLACK)
+def _strangers(most: int | None) -> Callable[[pa.Table, np.ndarray], np.ndarray]:
+    def find(table: pa.Table, coordinates: np.ndarray) -> np.ndarray:
+        groups, asks = (table.column(name).to_numpy() for name in ("group", "asks"))
+        return closest_strangers(coordinates, groups, asks, SIMILARITY - SIGNATURE_SLACK, most)
+
+    return find
 
 
 def _keys() -> list:
@@ -295,11 +300,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         )
     )
     members = _members(nodes)
-    linked = components(_similar(docs, nodes, _candidates(nodes, members)))
-    apart = _apart(members, linked)
-    if not apart.isEmpty():
-        more = _similar(docs, nodes, _remaining_candidates(nodes, apart))
-        linked = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    checked = reliable_checkpoint(_candidates(nodes, members))
+    linked = components(_similar(docs, nodes, checked))
+    for most in PARTNERS:
+        apart = _apart(members, linked)
+        if apart.isEmpty():
+            break
+        found = reliable_checkpoint(_remaining_candidates(nodes, apart, most))
+        fresh = reliable_checkpoint(found.join(checked, ["a", "b"], "left_anti"))
+        if not fresh.isEmpty():
+            more = _similar(docs, nodes, fresh)
+            linked = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+            checked = checked.union(fresh)
+        # A text with fewer partners than it could have had has no others.
+        partners = found.select("a").union(found.select("b")).groupBy("a").count()
+        if most and partners.filter(F.col("count") >= most).isEmpty():
+            break
     grouped = nodes.join(linked, "node", "left").select(
         "node", F.coalesce("root", "node").alias("root"), "first", "rows"
     )
@@ -354,16 +370,16 @@ def _link(nodes: DataFrame, blocks: DataFrame, find: Callable[[pa.Table, np.ndar
 
 
 def _apart(members: DataFrame, linked: DataFrame) -> DataFrame:
-    """Texts of the crowded buckets that still hold several groups.
+    """Texts of the buckets that still hold several groups.
 
     Returns ``bucket``, ``node``, ``group``, ``main`` (the bucket's largest
     group), and how many ``texts`` and ``strays``, texts of other groups, the
-    bucket has. Texts with few crowded buckets are left out.
+    bucket has.
     """
-    crowded = members.filter(F.col("texts") > BLOCK_TEXTS).select("bucket", "node")
-    often = crowded.groupBy("node").count().filter(F.col("count") > FEW_CROWDS).select("node")
+    # Two texts alone in a bucket have been compared already.
+    several = members.filter("texts > 2").select("bucket", "node")
     group = F.xxhash64(F.coalesce("root", "node")).alias("group")
-    placed = reliable_checkpoint(crowded.join(often, "node").join(linked, "node", "left").select("bucket", "node", group))
+    placed = reliable_checkpoint(several.join(linked, "node", "left").select("bucket", "node", group))
     sizes = placed.groupBy("bucket", "group").agg(F.count("*").alias("size"))
     buckets = sizes.groupBy("bucket").agg(
         F.max_by("group", F.struct("size", "group")).alias("main"),
@@ -373,8 +389,8 @@ def _apart(members: DataFrame, linked: DataFrame) -> DataFrame:
     return reliable_checkpoint(placed.join(buckets.filter("strays > 0"), "bucket"))
 
 
-def _remaining_candidates(nodes: DataFrame, apart: DataFrame) -> DataFrame:
-    """Each stray's closest texts of other groups, after a comparison to its whole bucket.
+def _remaining_candidates(nodes: DataFrame, apart: DataFrame, most: int | None) -> DataFrame:
+    """Each stray's closest texts of other groups, up to ``most`` in each block of its bucket.
 
     A bucket's texts and its strays are both dealt into blocks, and every
     block of strays meets every block of texts.
@@ -386,15 +402,14 @@ def _remaining_candidates(nodes: DataFrame, apart: DataFrame) -> DataFrame:
     strays = apart.filter(F.col("group") != F.col("main"))
     strays = strays.select("*", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"), column.alias("column"))
     blocks = texts.unionByName(strays).withColumn("block", F.col("row") * columns + F.col("column"))
-    return _link(nodes, blocks.select("bucket", "block", "node", "group", "asks"), _strangers)
+    return _link(nodes, blocks.select("bucket", "block", "node", "group", "asks"), _strangers(most))
 
 
 def _similar(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the node ``pairs`` whose texts reach ``SIMILARITY``."""
-    pairs = reliable_checkpoint(pairs)
+    """Those of the stored node ``pairs`` whose texts reach ``SIMILARITY``."""
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    firsts = nodes.join(needed, "node").select("node", "first.*")
-    texts = docs.select(*_keys(), "text").join(firsts, ["id_key", "text_key"]).select("node", "text")
+    firsts = reliable_checkpoint(nodes.join(needed, "node").select("node", "first.*"))
+    texts = docs.select(*_keys(), "text").join(broadcast_if_small(firsts), ["id_key", "text_key"]).select("node", "text")
     texts = reliable_checkpoint(texts.dropDuplicates(["node"]))
     left = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
     both = left.join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
