@@ -1,15 +1,17 @@
 """Find licence notices in texts by their likeness to known ones.
 
-A text is read sentence by sentence and line by line. Each piece is compared
-to the notices as a set of word bigrams, in lower case and without
-punctuation, by the Dice coefficient: twice the common bigrams over the
-bigrams of both. Two sets can only be alike if their sizes are, so a notice
-is compared to the pieces within its size bounds alone.
+A text is read sentence by sentence and line by line. Each piece, and each run
+of neighbouring pieces, is compared to the notices as a set of word bigrams,
+in lower case and without punctuation, by the Dice coefficient: twice the
+common bigrams over the bigrams of both. So a notice is found however its lines
+are wrapped, behind comment marks too. Two sets can only be alike if their
+sizes are, and if the text holds most of the notice's bigrams at all, so few
+texts are read piece by piece.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.rows import broadcast_if_small
@@ -35,6 +37,14 @@ NOTICES = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    # Sentences of the full licence texts, which need not hold the ones above.
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works."),
+    ("GPL-2.0", "This General Public License applies to most of the Free Software Foundation's software and to any other program whose authors commit to using it."),
+    ("MPL-2.0", "\"Contributor\" means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software."),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
 ]
 
 # Pieces end at line ends, and after closing punctuation before white space.
@@ -58,34 +68,47 @@ def find_licenses(docs: DataFrame, notices: DataFrame, likeness: float = LIKENES
     """Licence notices in documents (``doc_id``, ``text``).
 
     ``notices`` has ``license`` and ``text``. Returns one row per document and
-    licence: ``doc_id``, ``license``, ``likeness`` (of the closest piece),
-    ``piece`` (its number in the text, from 0; the first of equals) and
-    ``notice`` (its wording). Null and wordless texts have no row, and a
+    licence: ``doc_id``, ``license``, ``likeness`` (of the closest run of
+    pieces), ``piece`` (the number of its first piece in the text, from 0; the
+    first of equals) and ``notice`` (its wording, the pieces joined by blanks). Null and wordless texts have no row, and a
     repeated document is reported once.
     """
     # The smaller of two sets with this likeness has at least this share of the larger.
     ratio = likeness / (2 - likeness)
-    known = notices.select("license", F.xxhash64("text").alias("template"), plain_words(F.col("text")).alias("words"))
-    known = known.select("license", "template", word_bigrams(F.col("words")).alias("pairs"))
-    known = reliable_checkpoint(
-        known.select("license", "template", F.size("pairs").alias("wanted"), F.explode("pairs").alias("pair"))
-    )
-    fewest = known.agg(F.min("wanted")).first()[0] or 0
-
-    pieces = docs.select(
-        "doc_id", F.xxhash64("text").alias("document"), F.posexplode(F.split("text", _BETWEEN)).alias("piece", "notice")
-    )
-    pieces = pieces.withColumn("words", plain_words(F.col("notice"))).filter(F.size("words") > fewest * ratio)
-    pieces = pieces.withColumn("pairs", word_bigrams(F.col("words"))).withColumn("given", F.size("pairs"))
-    pairs = pieces.select("doc_id", "document", "piece", "notice", "given", F.explode_outer("pairs").alias("pair"))
-
-    smaller, larger = F.least("given", "wanted"), F.greatest("given", "wanted")
-    alike = pairs.join(broadcast_if_small(known), "pair").filter(smaller >= larger * ratio - 1e-9)
-    common = alike.groupBy("doc_id", "document", "piece", "notice", "given", "license", "template", "wanted")
-    dice = 2 * F.col("common") / (F.col("given") + F.col("wanted"))
-    found = common.agg(F.count_distinct("pair").alias("common")).withColumn("likeness", dice)
-    best = F.max(F.struct("likeness", (-F.col("piece")).alias("at"), "notice")).alias("best")
-    found = found.filter(F.col("likeness") >= likeness - 1e-9).groupBy("doc_id", "document", "license").agg(best)
+    known = notices.select("license", F.xxhash64("text").alias("template"), word_bigrams(plain_words(F.col("text"))).alias("pairs"))
+    known = reliable_checkpoint(known.withColumn("wanted", F.size("pairs")).filter("wanted > 0"))
+    most_words = int((known.agg(F.max("wanted")).first()[0] or 0) / ratio) + 1
+
+    # A run can only be alike if the whole text holds this share of the notice.
+    texts = docs.select("doc_id", F.xxhash64("text").alias("document"), "text")
+    pairs = texts.select("document", F.explode(word_bigrams(plain_words(F.col("text")))).alias("pair"))
+    templates = reliable_checkpoint(known.select("template", "wanted", F.explode("pairs").alias("pair")).distinct())
+    held = pairs.join(broadcast_if_small(templates), "pair").groupBy("document", "template", "wanted").count()
+    held = reliable_checkpoint(held.filter(F.col("count") >= F.col("wanted") * ratio - 1e-9).select("document", "template"))
+    holders = reliable_checkpoint(held.select("document").distinct())
+
+    pieces = texts.join(broadcast_if_small(holders), "document").dropDuplicates(["document"])
+    pieces = pieces.select("document", F.posexplode(F.split("text", _BETWEEN)).alias("piece", "notice"))
+    pieces = pieces.filter(F.col("notice").rlike(r"[\p{L}\p{N}]")).withColumn("words", F.size(plain_words(F.col("notice"))))
+    order = Window.partitionBy("document").orderBy("piece")
+    pieces = pieces.withColumn("end", F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    # Every piece has a word, so no run has more pieces than words.
+    following = F.collect_list(F.struct("notice", "end")).over(order.rowsBetween(0, most_words - 1))
+    pieces = pieces.select("document", "piece", (F.col("end") - F.col("words")).alias("start"), following.alias("run"))
+
+    # The closest run starts with a piece that has a bigram of the notice.
+    starts = pieces.join(held, "document").join(broadcast_if_small(known), "template")
+    opening = F.concat_ws(" ", F.col("run")[0]["notice"], F.get("run", F.lit(1))["notice"])
+    starts = starts.filter(F.arrays_overlap(word_bigrams(plain_words(opening)), "pairs"))
+    fits = F.filter("run", lambda piece, at: (at == 0) | (piece["end"] - F.col("start") <= F.col("wanted") / ratio + 1))
+    starts = starts.withColumn("run", fits)
+    runs = starts.select("document", "license", "piece", "pairs", "wanted", "run", F.explode(F.sequence(F.lit(1), F.size("run"))).alias("length"))
+    runs = runs.withColumn("notice", F.concat_ws(" ", F.slice("run.notice", F.lit(1), F.col("length"))))
+    runs = runs.withColumn("given", word_bigrams(plain_words(F.col("notice"))))
+    dice = 2 * F.size(F.array_intersect("given", "pairs")) / (F.size("given") + F.col("wanted"))
+    best = F.max(F.struct("likeness", (-F.col("piece")).alias("at"), (-F.col("length")).alias("short"), "notice")).alias("best")
+    found = runs.withColumn("likeness", dice).filter(F.col("likeness") >= likeness - 1e-9).groupBy("document", "license").agg(best)
+    found = texts.select("doc_id", "document").distinct().join(broadcast_if_small(reliable_checkpoint(found)), "document")
     return found.select(
         "doc_id", "license", F.col("best.likeness").alias("likeness"), (-F.col("best.at")).alias("piece"), F.col("best.notice").alias("notice")
     )
