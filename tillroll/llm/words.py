@@ -2,8 +2,8 @@
 
 Everything here works on whole columns of texts inside a task: the bytes of
 all texts are scanned at once, so there is no Python loop over words. A word
-is a run of ASCII letters, digits and non-ASCII characters, in lower case;
-everything else separates words. A list of values per text is held as one
+is a run of letters and digits in lower case; everything else separates words,
+and each letter of a script without blanks is one. A list of values per text is held as one
 flat array plus ``bounds``: text ``i`` owns ``values[bounds[i]:bounds[i + 1]]``.
 """
 
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 SHINGLE_WORDS = 5
 
 # Texts are handled in runs of about this many bytes, which bounds a task's memory.
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -70,24 +70,45 @@ def spans(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, ends
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and the bounds of each text's words."""
-    data, bounds = text_bytes(pc.utf8_lower(texts))
+def separated(texts: pa.Array) -> pa.Array:
+    """Texts in which every mark outside ASCII is a blank, and every letter of a script without blanks is a word."""
+    data, _ = text_bytes(texts)
+    # UTF-8 has all of these behind a first byte of 0xC2 or of 0xE0 and more.
+    if not ((data == 0xC2) | (data >= 0xE0)).any():
+        return texts
+    texts = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]+", " ")
+    return pc.replace_substring_regex(texts, r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*)", r" \1 ")
+
+
+def stem_hashes(texts: pa.Array, lengths: tuple[int | None, ...]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the first bytes of every word, for each of some ``lengths``, and the bounds of each text's words.
+
+    None stands for the whole word; so does a length that a word doesn't have.
+    """
+    data, bounds = text_bytes(pc.utf8_lower(separated(texts)))
     starts, ends = spans(_WORD_BYTE[data], bounds)
-    hashes = np.empty(len(starts), np.uint64)
+    hashes = [np.empty(len(starts), np.uint64) for _ in lengths]
     first = 0
     while first < len(starts):
         # Polynomial prefix sums give every word of the piece at once.
         last = max(first + 1, int(np.searchsorted(starts, starts[first] + RUN_BYTES)))
         base = starts[first]
         piece = data[base : ends[last - 1]].astype(np.uint64) + np.uint64(1)
-        powers = _powers(_BASE, len(piece))
         total = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(piece * powers, out=total[1:])
-        at, to = starts[first:last] - base, ends[first:last] - base
-        hashes[first:last] = (total[to] - total[at]) * _powers(_INVERSE, len(piece))[at]
+        np.cumsum(piece * _powers(_BASE, len(piece)), out=total[1:])
+        at, end = starts[first:last] - base, ends[first:last] - base
+        shift = _powers(_INVERSE, len(piece))[at]
+        for out, length in zip(hashes, lengths):
+            to = end if length is None else np.minimum(end, at + length)
+            out[first:last] = (total[to] - total[at]) * shift
         first = last
-    return mix(hashes), np.searchsorted(starts, bounds)
+    return [mix(out) for out in hashes], np.searchsorted(starts, bounds)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and the bounds of each text's words."""
+    (hashes,), bounds = stem_hashes(texts, (None,))
+    return hashes, bounds
 
 
 _POWERS: dict[int, np.ndarray] = {}
