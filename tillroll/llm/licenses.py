@@ -27,6 +27,7 @@ NOTICES = [
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
@@ -47,6 +48,9 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
 ]
 
+# Words that tell related licences apart. A notice has to have the same ones as a text.
+TELLING_WORDS = ["1", "2", "3", "4", "affero", "lesser", "nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike"]
+
 # Pieces end at line ends, and after closing punctuation before white space.
 _BETWEEN = r"(?<=[.!?:])\s+|[\r\n]+"
 
@@ -64,6 +68,11 @@ def word_bigrams(words: Column) -> Column:
     return F.array_distinct(F.array_compact(pairs))
 
 
+def telling_words(words: Column) -> Column:
+    """Those of ``TELLING_WORDS`` that a text has."""
+    return F.array_sort(F.array_intersect(words, F.array(*[F.lit(word) for word in TELLING_WORDS])))
+
+
 def find_licenses(docs: DataFrame, notices: DataFrame, likeness: float = LIKENESS) -> DataFrame:
     """Licence notices in documents (``doc_id``, ``text``).
 
@@ -71,11 +80,13 @@ def find_licenses(docs: DataFrame, notices: DataFrame, likeness: float = LIKENES
     licence: ``doc_id``, ``license``, ``likeness`` (of the closest run of
     pieces), ``piece`` (the number of its first piece in the text, from 0; the
     first of equals) and ``notice`` (its wording, the pieces joined by blanks). Null and wordless texts have no row, and a
-    repeated document is reported once.
+    repeated document is reported once. A passage with another version number
+    or condition than a notice is not taken for it, however alike they are.
     """
     # The smaller of two sets with this likeness has at least this share of the larger.
     ratio = likeness / (2 - likeness)
-    known = notices.select("license", F.xxhash64("text").alias("template"), word_bigrams(plain_words(F.col("text"))).alias("pairs"))
+    words = plain_words(F.col("text"))
+    known = notices.select("license", F.xxhash64("text").alias("template"), word_bigrams(words).alias("pairs"), telling_words(words).alias("telling"))
     known = reliable_checkpoint(known.withColumn("wanted", F.size("pairs")).filter("wanted > 0"))
     most_words = int((known.agg(F.max("wanted")).first()[0] or 0) / ratio) + 1
 
@@ -102,12 +113,15 @@ def find_licenses(docs: DataFrame, notices: DataFrame, likeness: float = LIKENES
     starts = starts.filter(F.arrays_overlap(word_bigrams(plain_words(opening)), "pairs"))
     fits = F.filter("run", lambda piece, at: (at == 0) | (piece["end"] - F.col("start") <= F.col("wanted") / ratio + 1))
     starts = starts.withColumn("run", fits)
-    runs = starts.select("document", "license", "piece", "pairs", "wanted", "run", F.explode(F.sequence(F.lit(1), F.size("run"))).alias("length"))
+    lengths = F.explode(F.sequence(F.lit(1), F.size("run"))).alias("length")
+    runs = starts.select("document", "license", "piece", "pairs", "telling", "wanted", "run", lengths)
     runs = runs.withColumn("notice", F.concat_ws(" ", F.slice("run.notice", F.lit(1), F.col("length"))))
     runs = runs.withColumn("given", word_bigrams(plain_words(F.col("notice"))))
     dice = 2 * F.size(F.array_intersect("given", "pairs")) / (F.size("given") + F.col("wanted"))
     best = F.max(F.struct("likeness", (-F.col("piece")).alias("at"), (-F.col("length")).alias("short"), "notice")).alias("best")
-    found = runs.withColumn("likeness", dice).filter(F.col("likeness") >= likeness - 1e-9).groupBy("document", "license").agg(best)
+    runs = runs.withColumn("likeness", dice).filter(F.col("likeness") >= likeness - 1e-9)
+    runs = runs.filter(telling_words(plain_words(F.col("notice"))) == F.col("telling"))
+    found = runs.groupBy("document", "license").agg(best)
     found = texts.select("doc_id", "document").distinct().join(broadcast_if_small(reliable_checkpoint(found)), "document")
     return found.select(
         "doc_id", "license", F.col("best.likeness").alias("likeness"), (-F.col("best.at")).alias("piece"), F.col("best.notice").alias("notice")
