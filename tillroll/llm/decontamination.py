@@ -49,20 +49,28 @@ class SizePartition(NamedTuple):
 
 
 class ItemIndex(NamedTuple):
-    """A block of benchmark items, ready for the search."""
+    """A block of benchmark items, ready for the search.
+
+    Items with fewer words than a shingle are in ``phrases``: by their number
+    of words, the hash of each and its id.
+    """
 
     ids: np.ndarray
     shingles: list[np.ndarray]
     partitions: list[SizePartition]
+    phrases: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def index_items(ids: list[int], texts: list[str], containment: float = CONTAINMENT) -> ItemIndex:
-    """Build the signatures of benchmark items, partitioned by powers of two of their size.
-
-    Items of fewer than five words are too common to prove anything and are left out.
-    """
+    """Build the signatures of benchmark items, partitioned by powers of two of their size."""
     hashes, bounds = words.word_hashes(pa.array(texts, pa.string()))
     known = np.diff(bounds) >= words.SHINGLE_WORDS
+    phrases = {}
+    for size in range(1, words.SHINGLE_WORDS):
+        short = np.flatnonzero(np.diff(bounds) == size)
+        if len(short):
+            runs, places = words.shingles(hashes, bounds, size)
+            phrases[size] = runs[places[short]], np.array(ids, np.int64)[short]
     shingles, _, bounds = words.counted(*words.shingles(hashes, bounds))
     sets = [shingles[bounds[i] : bounds[i + 1]] for i in np.flatnonzero(known)]
     sizes = np.array([len(item) for item in sets], int)
@@ -74,7 +82,7 @@ def index_items(ids: list[int], texts: list[str], containment: float = CONTAINME
         owner = np.repeat(members, [len(signatures[i]) for i in members])
         order = np.argsort(joined, kind="stable")
         partitions.append(SizePartition(joined[order[-1]], joined[order], owner[order]))
-    return ItemIndex(np.array(ids, np.int64)[known], sets, partitions)
+    return ItemIndex(np.array(ids, np.int64)[known], sets, partitions, phrases)
 
 
 def _needed(shingles: int, containment: float) -> int:
@@ -102,6 +110,19 @@ def find_items(document: np.ndarray, index: ItemIndex, containment: float = CONT
     return found
 
 
+def find_phrases(texts: pa.Array, index: ItemIndex) -> list[tuple[int, tuple[int, float, int]]]:
+    """Items of a few words that stand in a text as a whole, each with the number of the text."""
+    if not index.phrases:
+        return []
+    hashes, bounds = words.word_hashes(texts)
+    found = []
+    for size, (phrases, ids) in index.phrases.items():
+        runs, places = words.shingles(hashes, bounds, size)
+        for at in np.flatnonzero(np.isin(runs, phrases)):
+            found += [(int(np.searchsorted(places, at, "right")) - 1, (int(item), 1.0, 0)) for item in ids[phrases == runs[at]]]
+    return list(dict.fromkeys(found))
+
+
 def leaks_in(index: ItemIndex, containment: float = CONTAINMENT) -> Callable[[Column | str], Column]:
     """A column function: the items of ``index`` that a text holds, as an array of structs."""
 
@@ -110,7 +131,10 @@ def leaks_in(index: ItemIndex, containment: float = CONTAINMENT) -> Callable[[Co
         out: list[list[tuple[int, float, int]]] = []
         for run in words.runs(texts):
             shingles, _, bounds = words.counted_shingles(run)
-            out += [find_items(shingles[a:b], index, containment) for a, b in zip(bounds[:-1], bounds[1:])]
+            found = [find_items(shingles[a:b], index, containment) for a, b in zip(bounds[:-1], bounds[1:])]
+            for text, leak in find_phrases(run, index):
+                found[text].append(leak)
+            out += found
         rows = [[dict(zip(("item_id", "containment", "item_shingles"), leak)) for leak in row] for row in out]
         return pa.array(rows, pa.list_(_LEAK_ARROW))
 
@@ -136,6 +160,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = CONTA
 
     Returns one row per document and item at a containment of ``containment``
     or more: ``doc_id``, ``item_id``, ``containment`` and ``item_shingles``.
+    An item of fewer than five words is held by a document that has these
+    words in a row.
     Documents without words hold nothing; a repeated row is reported again, a
     repeated item once per row; a missing ``item_id`` counts as -1.
     """
@@ -145,9 +171,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = CONTA
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """Drop the documents that hold a benchmark item; the others keep all their columns."""
+    """Drop the documents that hold a benchmark item; the others keep all their columns.
+
+    Items of fewer than five words are common phrases and no proof that a
+    document leaks the benchmark, so they drop none.
+    """
     for search in _searches(benchmark, containment):
-        docs = docs.filter(F.size(search("text")) == 0)
+        docs = docs.filter(~F.exists(search("text"), lambda leak: leak["item_shingles"] > 0))
     return docs
 
 
