@@ -12,7 +12,7 @@ import corpus_pipeline
 from tillroll.llm.boosting import fit_forest
 from tillroll.llm.components import components
 from tillroll.llm.mixing import fill_targets, mix, source_mix
-from tillroll.llm.quality import quality_scores
+from tillroll.llm.quality import drop_low_quality, quality_scores
 from tillroll.llm.sharding import document_shards, shard_documents
 
 
@@ -31,6 +31,12 @@ def test_quality_of_held_out_documents(spark, sf_mid, odd_dir):
         assert scored.filter("predicted = quality").count() >= 0.97 * scored.count()
 
 
+def test_quality_without_labels_keeps_everything(spark, odd_dir):
+    docs, labels = (spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in ("documents", "labels"))
+    for known in (labels.limit(0), labels.withColumn("quality", F.lit(0))):
+        assert drop_low_quality(docs, known).count() == docs.count()
+
+
 def test_targets_are_filled_by_weight_up_to_the_limit(spark):
     sources = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), ("c", 90, 1.0), ("d", 0, 9.0)], "source string, source_size long, weight double")
     targets = {r.source: r.target for r in fill_targets(sources, 3).collect()}

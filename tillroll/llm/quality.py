@@ -111,8 +111,15 @@ def held_out() -> Column:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep the documents that a model fitted to ``labels`` scores at ``ACCEPTED`` or more."""
+    """Keep the documents that a model fitted to ``labels`` scores at ``ACCEPTED`` or more.
+
+    Null and empty texts are scored like any other. Where the labels can't
+    tell good documents from bad ones (there are none, or all are equal),
+    every document stays.
+    """
     model = fit_quality(docs, labels.filter(~held_out()))
+    if not len(model.roots):
+        return docs
     return docs.filter(quality_score(model)("text") >= ACCEPTED)
 
 
