@@ -6,16 +6,17 @@ and times that depend on the element alone. The earliest dart of each
 coordinate is the text's signature, so two texts agree in a coordinate with a
 probability equal to their weighted Jaccard similarity.
 
-Signatures are joined band by band. Within a band's bucket the texts are
-compared by signature, the promising links are checked on the texts
-themselves, and linked texts form a group. Where a bucket still holds several
-groups, more pairs across them are checked, the closest first, until every
-pair with similar signatures is in one group or has been checked.
+Signatures are joined band by band. The texts of a band's bucket meet in one
+task together with their shingles, which are compared where the signatures
+promise a link. Only links that join two groups leave the task, so the result
+grows with the texts and not with the pairs. A crowded bucket is dealt into
+blocks; where it then still holds several groups, the texts outside the
+largest one meet all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +37,8 @@ COORDINATES = BANDS * BAND_WIDTH
 # Three standard errors of a 120-coordinate estimate below the limit.
 SIGNATURE_SLACK = 0.11
 
-# A bucket with more texts is dealt into blocks of about this many. The texts
-# that share most crowded buckets, the centres of large groups, join each block.
-BLOCK_TEXTS, CENTRES = 512, 64
-# Texts of other groups that a text is checked against in each block, search by
-# search. Most groups that belong together meet early; the last search takes all.
-PARTNERS = (1, 8, 64, None)
+# A bucket with more texts, or more shingles, is dealt into blocks of about this many.
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -105,10 +102,11 @@ _SIGNATURE = T.StructType(
         T.StructField("node", T.BinaryType()),
         T.StructField("coordinates", T.BinaryType()),
         T.StructField("buckets", T.ArrayType(T.LongType())),
+        T.StructField("shingles", T.LongType()),
     ]
 )
 _SIGNATURE_ARROW = pa.struct(
-    [("node", pa.binary()), ("coordinates", pa.binary()), ("buckets", pa.list_(pa.int64()))]
+    [("node", pa.binary()), ("coordinates", pa.binary()), ("buckets", pa.list_(pa.int64())), ("shingles", pa.int64())]
 )
 
 
@@ -127,117 +125,84 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 @F.arrow_udf(_SIGNATURE)
 def signature(texts: pa.Array) -> pa.Array:
-    """Each text's signature: its name, one byte per coordinate, and a bucket per band.
+    """Each text's signature: its name, one byte per coordinate, a bucket per band, and its number of shingles.
 
-    Texts with the same name have the same shingles. A text without words gets null.
+    The name is a hash over all shingles, so texts have the same name if they
+    have the same shingles as often. A text without words gets null.
     """
-    names, coordinates, buckets, empty = [], [], [], []
+    names, coordinates, buckets, sizes = [], [], [], []
     for run in words.runs(texts):
         elements, counts, bounds = words.counted_shingles(run)
         darts = dart_signatures(elements, counts, bounds)
-        names.append(words.mix(np.stack([(darts * mixer).sum(axis=1, dtype=np.uint64) for mixer in _MIXERS], axis=1)))
+        size = np.add.reduceat(np.append(counts, 0), bounds[:-1]) * (np.diff(bounds) > 0)
+        single = words.mix(elements + counts.astype(np.uint64) * _STEP)
+        total = np.concatenate([np.zeros((1, 2), np.uint64), np.cumsum(words.mix(single[:, None] * _MIXERS[:, 0]), axis=0, dtype=np.uint64)])
+        names.append(words.mix(total[bounds[1:]] - total[bounds[:-1]]))
         coordinates.append((words.mix(darts) & np.uint64(0xFF)).astype(np.uint8))
         bands = darts.reshape(-1, BANDS, BAND_WIDTH)
         mixed = (bands * _MIXERS[0, :BAND_WIDTH]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
         buckets.append(words.mix(mixed))
-        empty.append(np.diff(bounds) == 0)
+        sizes.append(size)
     if not names:
         return pa.nulls(0, _SIGNATURE_ARROW)
-    buckets = np.concatenate(buckets)
+    buckets, sizes = np.concatenate(buckets), np.concatenate(sizes)
     lists = pa.ListArray.from_arrays(
         pa.array(np.arange(0, buckets.size + 1, BANDS, dtype=np.int32)), pa.array(buckets.reshape(-1).view(np.int64))
     )
     return pa.StructArray.from_arrays(
-        [_binary(np.concatenate(names)), _binary(np.concatenate(coordinates)), lists],
-        ["node", "coordinates", "buckets"],
-        mask=pa.array(np.concatenate(empty)),
+        [_binary(np.concatenate(names)), _binary(np.concatenate(coordinates)), lists, pa.array(sizes)],
+        ["node", "coordinates", "buckets", "shingles"],
+        mask=pa.array(sizes == 0),
     )
 
 
-@F.arrow_udf(T.DoubleType())
-def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Weighted Jaccard similarity of the shingles of two texts; 0 when neither has words."""
+@F.arrow_udf(T.BinaryType())
+def packed_shingles(texts: pa.Array) -> pa.Array:
+    """The shingles of each text in ascending order. The second and later copies of one are shingles of their own."""
     out = []
-    for start in range(0, len(left), 64):
-        part = slice(start, start + 64)
-        a, a_counts, a_bounds = words.counted_shingles(pa.array(left[part]).fill_null(""))
-        b, b_counts, b_bounds = words.counted_shingles(pa.array(right[part]).fill_null(""))
-        for i in range(len(a_bounds) - 1):
-            mine, other = slice(*a_bounds[i : i + 2]), slice(*b_bounds[i : i + 2])
-            _, at, to = np.intersect1d(a[mine], b[other], assume_unique=True, return_indices=True)
-            common = int(np.minimum(a_counts[mine][at], b_counts[other][to]).sum())
-            union = int(a_counts[mine].sum() + b_counts[other].sum()) - common
-            out.append(common / union if union else 0.0)
-    return pa.array(out, pa.float64())
-
-
-def likely_links(coordinates: np.ndarray, least: float) -> np.ndarray:
-    """Pairs of rows that connect all texts whose signatures agree in a share of ``least``.
-
-    Grows a tree over the closest pairs, then adds each tree's centre, the text
-    most like the others, as a partner of all that agree with it. Returns row
-    numbers, two per link; their number grows with the texts, not with the pairs.
-    """
-    count, size = coordinates.shape
-    if count == 2:
-        return np.array([[0, 1]]) if (coordinates[0] == coordinates[1]).mean() >= least else np.empty((0, 2), int)
-    closest, parent = np.full(count, -1.0), np.zeros(count, int)
-    tree, closeness, waiting = np.zeros(count, int), np.zeros(count), np.ones(count, bool)
-    links = []
-    for _ in range(count):
-        text = int(np.argmax(np.where(waiting, closest, -2.0)))
-        if closest[text] >= least:
-            links.append((parent[text], text))
-            tree[text] = tree[parent[text]]
-        else:
-            tree[text] = text
-        waiting[text] = False
-        agree = (coordinates == coordinates[text]).mean(axis=1)
-        closeness[text] = agree[agree >= least].sum()
-        nearer = waiting & (agree > closest)
-        closest[nearer], parent[nearer] = agree[nearer], text
-    for root in np.unique(tree):
-        members = np.flatnonzero(tree == root)
-        if len(members) > 2:
-            centre = members[np.argmax(closeness[members])]
-            agree = (coordinates[members] == coordinates[centre]).mean(axis=1)
-            links += [(centre, text) for text in members[agree >= least] if text != centre]
-    return np.array(links, int).reshape(-1, 2)
-
-
-def closest_strangers(coordinates: np.ndarray, groups: np.ndarray, asks: np.ndarray, least: float, most: int | None = None) -> np.ndarray:
-    """For each row that ``asks``, the closest rows that don't and are of other groups.
-
-    Returns row numbers, two per link, where the signatures agree in a share of
-    ``least``: up to ``most`` links for each row that asks, or all.
-    """
-    others = np.flatnonzero(~asks)
-    known, known_groups = np.ascontiguousarray(coordinates[others].T), groups[others]
-    links = [np.empty((0, 2), int)]
-    for text in np.flatnonzero(asks):
-        agree = (known == coordinates[text][:, None]).sum(axis=0, dtype=np.int16)
-        near = np.flatnonzero((agree >= least * len(known)) & (known_groups != groups[text]))
-        near = near[np.argsort(-agree[near], kind="stable")][:most]
-        links.append(np.stack([np.full(len(near), text), others[near]], axis=1))
-    return np.concatenate(links)
-
+    for run in words.runs(texts):
+        elements, counts, bounds = words.counted_shingles(run)
+        copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        every = np.repeat(elements, counts)
+        every[copy > 0] = words.mix(every[copy > 0] + copy[copy > 0].astype(np.uint64) * _STEP)
+        ends = np.append(0, np.cumsum(counts))[bounds]
+        out += [np.sort(every[start:end]).tobytes() for start, end in zip(ends[:-1], ends[1:])]
+    return pa.array(out, pa.binary())
 
-def _in_blocks(find: Callable[[pa.Table, np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Link the texts of each block by ``find``; a partition holds whole blocks, one after the other."""
 
-    def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            last = _block_starts(held)[-1] if len(held) else 0
-            if last:
-                yield from _link_table(held.slice(0, last), find)
-                held = held.slice(last)
-        if held is not None and len(held):
-            yield from _link_table(held, find)
+def joining_links(
+    coordinates: np.ndarray, shingles: list[np.ndarray], groups: np.ndarray, asks: np.ndarray, known: np.ndarray
+) -> list[tuple[int, int]]:
+    """Links that join different ``groups`` of texts, each between a row that ``asks`` and one that is ``known``.
 
-    return link_blocks
+    Every such pair of rows is in one group after the links or has a similarity
+    under ``SIMILARITY``. Only pairs whose signatures are close are compared.
+    """
+    groups, links = groups.copy(), []
+    others = np.flatnonzero(known)
+    theirs, sizes = np.ascontiguousarray(coordinates[others].T), np.array([len(shingles[i]) for i in others])
+    for text in np.flatnonzero(asks):
+        apart = np.flatnonzero(groups[others] != groups[text])
+        agree = (theirs[:, apart] == coordinates[text][:, None]).sum(axis=0, dtype=np.int16)
+        close = agree >= (SIMILARITY - SIGNATURE_SLACK) * COORDINATES
+        # The closest ones first: most of the rest then belong to a group that has been joined.
+        near = apart[close][np.argsort(-agree[close], kind="stable")]
+        mine, first, batch = shingles[text], 0, 4
+        while first < len(near):
+            part = near[first : first + batch]
+            first, batch = first + batch, 4 * batch
+            part = part[groups[others[part]] != groups[text]]
+            if not len(part):
+                continue
+            joined = np.concatenate([shingles[i] for i in others[part]])
+            place = np.minimum(np.searchsorted(mine, joined), len(mine) - 1)
+            common = np.add.reduceat(mine[place] == joined, np.cumsum(sizes[part]) - sizes[part], dtype=np.int64)
+            alike = common >= SIMILARITY * (len(mine) + sizes[part] - common) - 1e-9
+            for other in others[part[alike]]:
+                if groups[other] != groups[text]:
+                    links.append((text, other))
+                    groups[groups == groups[other]] = groups[text]
+    return links
 
 
 def _block_starts(table: pa.Table) -> np.ndarray:
@@ -245,29 +210,32 @@ def _block_starts(table: pa.Table) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (block[1:] != block[:-1])]))
 
 
-def _link_table(table: pa.Table, find: Callable[[pa.Table, np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
-    coordinates = _matrix(table.column("coordinates").combine_chunks(), COORDINATES)
-    nodes = table.column("node").combine_chunks()
-    starts = _block_starts(table)
-    found = [
-        start + find(table.slice(start, end - start), coordinates[start:end])
-        for start, end in zip(starts, [*starts[1:], len(table)])
-        if end > start + 1
-    ]
-    if found and len(pairs := np.concatenate(found)):
-        yield pa.RecordBatch.from_arrays([nodes.take(pa.array(pairs[:, 0])), nodes.take(pa.array(pairs[:, 1]))], ["a", "b"])
-
+def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the texts of each block; a partition holds whole blocks, one after the other."""
+    held: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        last = _block_starts(held)[-1] if len(held) else 0
+        if last:
+            yield from _link_table(held.slice(0, last))
+            held = held.slice(last)
+    if held is not None and len(held):
+        yield from _link_table(held)
 
-def _alike(table: pa.Table, coordinates: np.ndarray) -> np.ndarray:
-    return likely_links(coordinates, SIMILARITY - SIGNATURE_SLACK)
 
-
-def _strangers(most: int | None) -> Callable[[pa.Table, np.ndarray], np.ndarray]:
-    def find(table: pa.Table, coordinates: np.ndarray) -> np.ndarray:
-        groups, asks = (table.column(name).to_numpy() for name in ("group", "asks"))
-        return closest_strangers(coordinates, groups, asks, SIMILARITY - SIGNATURE_SLACK, most)
-
-    return find
+def _link_table(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    coordinates = _matrix(table.column("coordinates").combine_chunks(), COORDINATES)
+    nodes = table.column("node").combine_chunks()
+    groups, asks, known = (table.column(name).to_numpy() for name in ("group", "asks", "known"))
+    starts, pairs = _block_starts(table), []
+    for start, end in zip(starts, [*starts[1:], len(table)]):
+        rows = slice(start, end)
+        shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("packed").slice(start, end - start)]
+        pairs += [(start + a, start + b) for a, b in joining_links(coordinates[rows], shingles, groups[rows], asks[rows], known[rows])]
+    if pairs:
+        left, right = np.array(pairs).T
+        yield pa.RecordBatch.from_arrays([nodes.take(pa.array(left)), nodes.take(pa.array(right))], ["a", "b"])
 
 
 def _keys() -> list:
@@ -289,33 +257,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     signed = docs.select("doc_id", *_keys(), signature("text").alias("s"), F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("raw"))
     signed = reliable_checkpoint(
-        signed.select("doc_id", "id_key", "text_key", F.coalesce("s.node", "raw").alias("node"), "s.coordinates", "s.buckets")
+        signed.select("doc_id", "id_key", "text_key", F.coalesce("s.node", "raw").alias("node"), "s.coordinates", "s.buckets", "s.shingles")
     )
-    # Texts with equal signatures are one node from here on, however many copies there are.
+    # Texts with equal shingles are one node from here on, however many copies there are.
     nodes = reliable_checkpoint(
         signed.groupBy("node").agg(
             F.min(F.struct("id_key", "text_key")).alias("first"),
             F.count("*").alias("rows"),
-            F.max(F.struct("coordinates", "buckets")).alias("s"),
+            F.max(F.struct("coordinates", "buckets", "shingles")).alias("s"),
         )
     )
-    members = _members(nodes)
-    checked = reliable_checkpoint(_candidates(nodes, members))
-    linked = components(_similar(docs, nodes, checked))
-    for most in PARTNERS:
-        apart = _apart(members, linked)
-        if apart.isEmpty():
-            break
-        found = reliable_checkpoint(_remaining_candidates(nodes, apart, most))
-        fresh = reliable_checkpoint(found.join(checked, ["a", "b"], "left_anti"))
-        if not fresh.isEmpty():
-            more = _similar(docs, nodes, fresh)
-            linked = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
-            checked = checked.union(fresh)
-        # A text with fewer partners than it could have had has no others.
-        partners = found.select("a").union(found.select("b")).groupBy("a").count()
-        if most and partners.filter(F.col("count") >= most).isEmpty():
-            break
+    linked = _linked(docs, nodes)
     grouped = nodes.join(linked, "node", "left").select(
         "node", F.coalesce("root", "node").alias("root"), "first", "rows"
     )
@@ -331,89 +283,71 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def _members(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` in every ``bucket`` that it shares, with the bucket's number of ``texts``."""
-    slots = nodes.select("node", F.explode("s.buckets").alias("bucket"))
-    shared = slots.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1")
-    return reliable_checkpoint(slots.join(shared, "bucket"))
-
-
-def _candidates(nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs of nodes (``a`` < ``b``) with a common bucket and similar signatures."""
-    # In a crowded bucket, the texts found in the most crowded buckets are its centres.
-    spread = F.xxhash64("bucket", "node")
-    crowded = members.filter(F.col("texts") > BLOCK_TEXTS)
-    fame = crowded.groupBy("node").agg(F.count("*").alias("crowds"))
-    rated = crowded.join(fame, "node").withColumn("crowds", F.col("crowds") + F.pmod(spread, F.lit(1 << 20)) / (1 << 20))
-    shares = [1 - 2.0**-power for power in range(1, 31)]
-    nearest = F.log2(F.max("texts") / CENTRES).cast("int")
-    limits = rated.groupBy("bucket").agg(
-        F.element_at(F.percentile_approx("crowds", shares, 10_000), F.greatest(nearest, F.lit(1))).alias("limit")
-    )
-    blocks = F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int")
-    own = F.pmod(F.shiftright(spread, 20), blocks).cast("int")
-    dealt = rated.join(limits, "bucket").select(
-        "bucket",
-        "node",
-        F.explode(F.when(F.col("crowds") >= F.col("limit"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))).alias("block"),
-    )
-    small = members.filter(F.col("texts") <= BLOCK_TEXTS).select("bucket", "node", F.lit(0).alias("block"))
-    return _link(nodes, small.unionByName(dealt), _alike)
+def _linked(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The group (``root``) of every ``node`` that is linked to another."""
+    slots = nodes.select("node", F.explode("s.buckets").alias("bucket"), "s.shingles")
+    shared = slots.groupBy("bucket").agg(F.count("*").alias("texts"), F.sum("shingles").alias("load")).filter("texts > 1")
+    blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("load") / BLOCK_SHINGLES)).alias("blocks")
+    members = reliable_checkpoint(slots.drop("shingles").join(shared.select("bucket", blocks), "bucket"))
+
+    wanted = members.select("node").distinct().join(nodes.select("node", "first.*", "s.coordinates"), "node")
+    texts = docs.select(*_keys(), "text").join(broadcast_if_small(reliable_checkpoint(wanted)), ["id_key", "text_key"])
+    # Repeated rows share their keys.
+    texts = texts.dropDuplicates(["node"]).select("node", "coordinates", packed_shingles("text").alias("packed"))
+    texts = reliable_checkpoint(texts)
+
+    # At first every text is a group of its own and meets its block.
+    own = F.pmod(F.xxhash64("node", "bucket"), F.col("blocks")).alias("block")
+    alone = members.select("bucket", "node", own, F.xxhash64("node").alias("group"), F.lit(True).alias("asks"), F.lit(True).alias("known"))
+    linked = components(_links(texts, alone))
+    # Then the texts outside a crowded bucket's largest group meet another block, and in the end all blocks.
+    for everywhere in (False, True):
+        apart = _apart(members.filter("blocks > 1"), linked)
+        if apart.isEmpty():
+            break
+        more = _links(texts, _meeting(apart, everywhere))
+        linked = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    return linked
 
 
-def _link(nodes: DataFrame, blocks: DataFrame, find: Callable[[pa.Table, np.ndarray], np.ndarray]) -> DataFrame:
-    """The pairs that ``find`` makes in each block (``bucket``, ``block``) of nodes."""
-    blocks = blocks.join(nodes.select("node", "s.coordinates"), "node")
-    blocks = blocks.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
-    pairs = blocks.mapInArrow(_in_blocks(find), "a binary, b binary")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _links(texts: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between the nodes of each ``bucket`` and ``block``."""
+    rows = dealt.join(texts, "node").repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+    return reliable_checkpoint(rows.mapInArrow(_link_blocks, "a binary, b binary"))
 
 
 def _apart(members: DataFrame, linked: DataFrame) -> DataFrame:
     """Texts of the buckets that still hold several groups.
 
-    Returns ``bucket``, ``node``, ``group``, ``main`` (the bucket's largest
-    group), and how many ``texts`` and ``strays``, texts of other groups, the
-    bucket has.
+    Adds ``group``, ``main`` (the bucket's largest group) and ``columns``: the
+    blocks that the texts of its other groups fill.
     """
-    # Two texts alone in a bucket have been compared already.
-    several = members.filter("texts > 2").select("bucket", "node")
     group = F.xxhash64(F.coalesce("root", "node")).alias("group")
-    placed = reliable_checkpoint(several.join(linked, "node", "left").select("bucket", "node", group))
+    placed = reliable_checkpoint(members.join(linked, "node", "left").select("bucket", "node", "blocks", group))
     sizes = placed.groupBy("bucket", "group").agg(F.count("*").alias("size"))
     buckets = sizes.groupBy("bucket").agg(
         F.max_by("group", F.struct("size", "group")).alias("main"),
-        F.sum("size").alias("texts"),
-        (F.sum("size") - F.max("size")).alias("strays"),
+        (1 - F.max("size") / F.sum("size")).alias("strays"),
     )
-    return reliable_checkpoint(placed.join(buckets.filter("strays > 0"), "bucket"))
+    rows = placed.join(buckets.filter("strays > 0"), "bucket")
+    return reliable_checkpoint(rows.withColumn("columns", F.ceil(F.col("strays") * F.col("blocks"))))
 
 
-def _remaining_candidates(nodes: DataFrame, apart: DataFrame, most: int | None) -> DataFrame:
-    """Each stray's closest texts of other groups, up to ``most`` in each block of its bucket.
+def _meeting(apart: DataFrame, everywhere: bool) -> DataFrame:
+    """Deal texts into blocks in which those outside the main group meet others: one block of them, or each.
 
-    A bucket's texts and its strays are both dealt into blocks, and every
-    block of strays meets every block of texts.
+    To meet all, both sides are dealt, and every block of one meets every
+    block of the other.
     """
-    spread = F.xxhash64("node", "bucket")
-    rows, columns = (F.ceil(F.col(name) / BLOCK_TEXTS) for name in ("texts", "strays"))
-    row, column = F.pmod(spread, rows), F.pmod(F.shiftright(spread, 20), columns)
-    texts = apart.select("*", F.lit(False).alias("asks"), row.alias("row"), F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"))
-    strays = apart.filter(F.col("group") != F.col("main"))
-    strays = strays.select("*", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"), column.alias("column"))
-    blocks = texts.unionByName(strays).withColumn("block", F.col("row") * columns + F.col("column"))
-    return _link(nodes, blocks.select("bucket", "block", "node", "group", "asks"), _strangers(most))
-
-
-def _similar(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the stored node ``pairs`` whose texts reach ``SIMILARITY``."""
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    firsts = reliable_checkpoint(nodes.join(needed, "node").select("node", "first.*"))
-    texts = docs.select(*_keys(), "text").join(broadcast_if_small(firsts), ["id_key", "text_key"]).select("node", "text")
-    texts = reliable_checkpoint(texts.dropDuplicates(["node"]))
-    left = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-    both = left.join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-    return both.filter(similarity("left", "right") >= SIMILARITY).select("a", "b")
+    spread, blocks, columns = F.xxhash64("bucket", "node"), F.col("blocks"), F.col("columns")
+    row, column = F.pmod(spread, blocks), F.pmod(F.shiftright(spread, 20), columns)
+    stray = F.col("group") != F.col("main")
+    if not everywhere:
+        return apart.select("bucket", "node", row.alias("block"), "group", stray.alias("asks"), F.lit(True).alias("known"))
+    texts = apart.select("*", row.alias("row"), F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"), F.lit(False).alias("asks"))
+    strays = apart.filter(stray).withColumn("row", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    rows = texts.unionByName(strays.withColumn("column", column).withColumn("asks", F.lit(True)))
+    return rows.select("bucket", "node", (F.col("row") * columns + F.col("column")).alias("block"), "group", "asks", (~F.col("asks")).alias("known"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
