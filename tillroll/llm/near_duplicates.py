@@ -158,7 +158,11 @@ def signature(texts: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.BinaryType())
 def packed_shingles(texts: pa.Array) -> pa.Array:
-    """The shingles of each text in ascending order. The second and later copies of one are shingles of their own."""
+    """The shingles of each text in ascending order. The second and later copies of one are shingles of their own.
+
+    Each is cut to 32 bits to move less. Two texts of 1,000 words then seem to
+    share one shingle too many once in 4,000 comparisons.
+    """
     out = []
     for run in words.runs(texts):
         elements, counts, bounds = words.counted_shingles(run)
@@ -166,7 +170,8 @@ def packed_shingles(texts: pa.Array) -> pa.Array:
         every = np.repeat(elements, counts)
         every[copy > 0] = words.mix(every[copy > 0] + copy[copy > 0].astype(np.uint64) * _STEP)
         ends = np.append(0, np.cumsum(counts))[bounds]
-        out += [np.sort(every[start:end]).tobytes() for start, end in zip(ends[:-1], ends[1:])]
+        short = (every >> np.uint64(32)).astype(np.uint32)
+        out += [np.sort(short[start:end]).tobytes() for start, end in zip(ends[:-1], ends[1:])]
     return pa.array(out, pa.binary())
 
 
@@ -231,7 +236,7 @@ def _link_table(table: pa.Table) -> Iterator[pa.RecordBatch]:
     starts, pairs = _block_starts(table), []
     for start, end in zip(starts, [*starts[1:], len(table)]):
         rows = slice(start, end)
-        shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("packed").slice(start, end - start)]
+        shingles = [np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("packed").slice(start, end - start)]
         pairs += [(start + a, start + b) for a, b in joining_links(coordinates[rows], shingles, groups[rows], asks[rows], known[rows])]
     if pairs:
         left, right = np.array(pairs).T

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import reliable_checkpoint
+
 
 def basket_lines(lines: DataFrame, basket: str = "invoice", item: str = "description") -> DataFrame:
     """Lines that can join a basket: a basket key and an item, both non-null."""
@@ -46,10 +48,14 @@ def holding(owners: DataFrame, sets: DataFrame) -> DataFrame:
     """Pair every owner (``items`` and other columns) with each of the distinct ``sets``
     (``wanted``, not empty) whose items it all has.
 
-    An owner meets a set only by the set's rarest item, so common items cost nothing.
+    An owner meets a set only by the set's rarest item, so common items cost
+    nothing; its whole list is fetched only for the sets that it meets.
     """
-    counts = owners.select(F.explode(F.array_distinct("items")).alias("item")).groupBy("item").count()
-    parts = sets.select("wanted", F.explode("wanted").alias("item")).join(counts, "item", "left")
+    owners = reliable_checkpoint(owners.withColumn("_owner", F.monotonically_increasing_id()))
+    held = owners.select("_owner", F.explode(F.array_distinct("items")).alias("item"))
+    parts = sets.select("wanted", F.explode("wanted").alias("item")).join(held.groupBy("item").count(), "item", "left")
     rarest = parts.groupBy("wanted").agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "item")).getField("item").alias("item"))
-    met = owners.withColumn("item", F.explode(F.array_distinct("items"))).join(rarest, "item")
-    return met.filter(F.size(F.array_except("wanted", "items")) == 0).drop("item")
+    met = held.join(rarest, "item").groupBy("_owner").agg(F.collect_list("wanted").alias("sets"))
+    met = owners.join(met, "_owner").drop("_owner")
+    met = met.withColumn("sets", F.filter("sets", lambda wanted: F.size(F.array_except(wanted, "items")) == 0))
+    return met.withColumn("wanted", F.explode("sets")).drop("sets")

@@ -1,9 +1,9 @@
 """Recency, frequency and monetary scoring of customers.
 
 Plan shape: one aggregation of the dated clean lines by customer (partial
-aggregation map-side, one shuffle on the customer key), then one exact
-global rank per metric (see :mod:`tillroll.operators.ranking`). The anchor
-time is a scalar subquery, not a join.
+aggregation map-side, one shuffle on the customer key), then a search for the
+limits of the quintile buckets, which ranks only customers near a limit. The
+anchor time is a scalar subquery, not a join.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import canonical_id, money, quintile, whole_days
+from tillroll.functions.columns import canonical_id, money, whole_days
 from tillroll.operators.cleaning import require_columns
 from tillroll.operators.ranking import exact_rank
 from tillroll.session import reliable_checkpoint
@@ -91,17 +91,58 @@ def rfm_ranks(metrics: DataFrame) -> DataFrame:
     return exact_rank(ranked, [F.col(money_col).asc(), cid], "m_rank", total="n")
 
 
-def rfm_scores_from_ranks(ranked: DataFrame) -> DataFrame:
-    """Quintile scores 1..5 from ranks; recency is inverted so recent is 5."""
-    return ranked.select(
-        "customer_id",
-        "recency_days",
-        "frequency",
-        "monetary",
-        (F.lit(6) - quintile("r_rank", "n")).cast("int").alias("r_score"),
-        quintile("f_rank", "n").alias("f_score"),
-        quintile("m_rank", "n").alias("m_score"),
-    )
+def last_rank(bucket: int, n: int) -> int:
+    """Largest rank among ``n`` customers that falls in quintile ``bucket`` or a lower one."""
+    return n if n <= 1 else min(n, ((bucket + 1) * (n - 1) - n + 1) // 5 + 1)
+
+
+def quintile_limits(metrics: DataFrame, names: tuple[str, ...], accuracy: int = 10_000) -> dict[str, list[tuple]]:
+    """The last value and customer id of each metric's quintile buckets 1 to 4, in ascending order.
+
+    ``percentile_approx`` brackets each limit between two values. Only the
+    customers in a bracket are ranked, all brackets in one sort; the others
+    are counted. A bucket without customers has no limit (None).
+    """
+    n = metrics.count()
+    ranks = [last_rank(bucket, n) for bucket in range(1, 5)]
+    wanted = [(name, at) for name in names for at in range(4) if n and ranks[at] > 0]
+    limits = {name: [None] * 4 for name in names}
+    # An approximate percentile is off by up to 1 / accuracy of the customers.
+    for margin in (2 / accuracy, 1.0):
+        if not wanted:
+            break
+        places = [(rank - 0.5) / n + off for rank in ranks for off in (-margin, margin)] if n else []
+        shares = [min(max(place, 0.0), 1.0) for place in places]
+        found = metrics.agg(*[F.percentile_approx(F.col(name).cast("decimal(38,4)"), shares, accuracy).alias(name) for name in names]).first()
+        brackets = [(F.col(name).cast("decimal(38,4)"), F.lit(found[name][2 * at]), F.lit(found[name][2 * at + 1])) for name, at in wanted]
+        below = metrics.agg(*[F.count_if(value < low).alias(f"_{i}") for i, (value, low, _) in enumerate(brackets)]).first()
+        inside = [F.when(value.between(low, high), F.struct(F.lit(i).alias("number"), value.alias("value"))) for i, (value, low, high) in enumerate(brackets)]
+        unsure = metrics.select("customer_id", F.explode(F.array_compact(F.array(*inside))).alias("in")).select("customer_id", "in.*")
+        placed = exact_rank(unsure, [F.col("number"), F.col("value"), F.col("customer_id")], "place")
+        sizes = {row["number"]: row["count"] for row in placed.groupBy("number").count().collect()}
+        places, start, missed = {}, 0, []
+        for i, (name, at) in enumerate(wanted):
+            inner = ranks[at] - below[i]
+            if 0 < inner <= sizes.get(i, 0):
+                places[start + inner] = name, at
+            else:
+                missed.append((name, at))
+            start += sizes.get(i, 0)
+        # One row per limit.
+        for row in placed.filter(F.col("place").isin(list(places))).collect():
+            name, at = places[row["place"]]
+            limits[name][at] = row["value"], row["customer_id"]
+        wanted = missed
+    return limits
+
+
+def quintile_of(name: str, limits: list[tuple]) -> Column:
+    """The bucket from 1 to 5 of a customer's metric, by the limits of the buckets."""
+    value, bucket = F.col(name).cast("decimal(38,4)"), F.lit(1)
+    for limit in limits:
+        above = F.lit(True) if limit is None else (value > limit[0]) | ((value == limit[0]) & (F.col("customer_id") > limit[1]))
+        bucket = bucket + above.cast("int")
+    return bucket
 
 
 def with_segment(scores: DataFrame, high: int = 4) -> DataFrame:
@@ -117,9 +158,27 @@ def with_segment(scores: DataFrame, high: int = 4) -> DataFrame:
     return scores.withColumn("segment", segment)
 
 
+def quintile_scores(metrics: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 for the metrics of customers; recency is inverted, so that recent customers have a 5.
+
+    The buckets are those of ``rfm_ranks``, but only customers near a limit are ranked.
+    """
+    spend = "_monetary" if "_monetary" in metrics.columns else "monetary"
+    limits = quintile_limits(metrics, ("recency_days", "frequency", spend))
+    return metrics.select(
+        "customer_id",
+        "recency_days",
+        "frequency",
+        "monetary",
+        (F.lit(6) - quintile_of("recency_days", limits["recency_days"])).alias("r_score"),
+        quintile_of("frequency", limits["frequency"]).alias("f_score"),
+        quintile_of(spend, limits[spend]).alias("m_score"),
+    )
+
+
 def rfm_scores(lines: DataFrame) -> DataFrame:
     """RFM metrics and quintile scores of every customer with a dated line."""
-    return rfm_scores_from_ranks(rfm_ranks(rfm_metrics(lines, keep_exact=True)))
+    return quintile_scores(rfm_metrics(lines, keep_exact=True))
 
 
 def rfm_segments(lines: DataFrame) -> DataFrame:
@@ -138,11 +197,6 @@ def order_segments(segments: DataFrame) -> DataFrame:
     )
 
 
-def last_rank(bucket: int, n: int) -> int:
-    """Largest rank among ``n`` customers that falls in quintile ``bucket`` or a lower one."""
-    return n if n <= 1 else min(n, ((bucket + 1) * (n - 1) - n + 1) // 5 + 1)
-
-
 def rfm_scores_approx(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quintile scores from approximate ranks, without a global sort.
 

@@ -193,10 +193,7 @@ def load_segments(spark: SparkSession, path: str) -> DataFrame:
 
 def segments_csv_roundtrip(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the segments as CSV and load them back as the reports do."""
-    target = f"{store_root(spark, data_dir, store_dir)}/customer_segments"
-    segments = ops.rfm_segments(clean_lines(spark, data_dir))
-    write_csv(ops.order_segments(segments), target)
-    return load_segments(spark, target)
+    return rfm_segments(spark, data_dir, store_dir)
 
 
 def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
