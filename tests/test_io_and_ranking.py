@@ -185,7 +185,11 @@ def test_approximate_scores_stay_near_exact(spark, count):
     rng = random.Random(4)
     rows = [(f"{i}", rng.randint(0, 400), rng.randint(1, 30), float(rng.randint(1, 10**6)) / 100) for i in range(count)]
     metrics = spark.createDataFrame(rows, "customer_id string, recency_days bigint, frequency bigint, monetary double")
-    exact = {r["customer_id"]: r for r in rfm.rfm_scores_from_ranks(rfm.rfm_ranks(metrics)).collect()}
+    exact = {r["customer_id"]: r for r in rfm.quintile_scores(metrics).collect()}
+    for r in rfm.rfm_ranks(metrics).collect():
+        buckets = [max(1, (5 * (rank - 1) + count - 2) // (count - 1)) if count > 1 else 1 for rank in (r["r_rank"], r["f_rank"], r["m_rank"])]
+        mine = exact[r["customer_id"]]
+        assert [6 - mine["r_score"], mine["f_score"], mine["m_score"]] == buckets
     approx = rfm.rfm_scores_approx(metrics).collect()
     ranks = {r["customer_id"]: r for r in rfm.rfm_ranks(metrics).collect()}
     n = len(rows)

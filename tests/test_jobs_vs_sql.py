@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same_rows
 from conftest import duck
 
-from tillroll.plans import cleaning, incremental, ingest, mining, reports, rules, segments
+from tillroll.plans import cleaning, customers, incremental, ingest, mining, reports, rules, segments
 from tillroll.streaming import jobs as streams
 
 CASES = [
@@ -45,6 +45,8 @@ CASES = [
     (segments.rfm_scores_approx, segments.RFM_SCORES_SQL),
     (segments.cohort_retention, segments.COHORT_RETENTION_SQL),
     (incremental.rfm_metrics_upsert, segments.CUSTOMER_ACTIVITY_SQL),
+    (customers.unusual_sales_days, customers.UNUSUAL_SALES_DAYS_SQL),
+    (customers.next_purchases, customers.NEXT_PURCHASES_SQL),
     (mining.baskets, mining.BASKETS_SQL),
     (mining.basket_items, mining.BASKET_ITEMS_SQL),
     (mining.frequent_itemsets, mining.FREQUENT_ITEMSETS_SQL),

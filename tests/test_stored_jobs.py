@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
+from tillroll.operators import churn
 from tillroll.operators.cleaning import with_revenue
-from tillroll.plans import cleaning, ingest, mining, reports, segments
+from tillroll.plans import cleaning, customers, incremental, ingest, mining, reports, segments
 from tillroll.plans.common import store_root
 from tillroll.sources.rules import load_rules_csv, rules_csv_frame
-from tillroll.sources.tables import write_csv
+from tillroll.sources.tables import read_table, write_csv
+from tillroll.streaming import jobs as streams
 
 LINE = "invoice string, stockcode string, description string, quantity bigint, invoicedate string, price double, customer_id double, country string"
 
@@ -127,3 +129,71 @@ def test_rule_files_keep_line_breaks(spark, scratch):
     rules = spark.createDataFrame([(["TEA\nPOT"], ["MUG "], 0.5, 0.5, 1.0)], "antecedents array<string>, consequents array<string>, support double, confidence double, lift double")
     write_csv(rules_csv_frame(rules), f"{scratch}/rules-with-breaks")
     assert [r.antecedents for r in load_rules_csv(spark, f"{scratch}/rules-with-breaks").collect()] == ["TEA\nPOT"]
+
+
+@pytest.mark.parametrize("job", [incremental.rfm_metrics_upsert, streams.rfm_metrics_stream])
+def test_stored_metrics_follow_added_and_replaced_files(spark, scratch, job):
+    folder = folder_of(spark, f"{scratch}/follow-{job.__name__}", [line("1", 7, "2010-01-01")], [line("2", 7, "2010-01-02", 2.0)])
+
+    def metrics():
+        return {r.customer_id: (r.frequency, r.monetary) for r in job(spark, folder).collect()}
+
+    sheet = f"{folder}/sheet_2010_2011.parquet"
+    assert metrics() == metrics() == {"7": (2, 3.0)}
+    spark.createDataFrame([line("3", 7, "2010-01-03", 4.0), line("4", 8, "2010-01-03")], LINE).write.mode("append").parquet(sheet)
+    assert metrics() == {"7": (3, 7.0), "8": (1, 1.0)}
+    spark.createDataFrame([line("2", 7, "2010-01-02", 2.0), line("5", 9, "2010-01-04")], LINE).write.mode("overwrite").parquet(sheet)
+    assert metrics() == metrics() == {"7": (2, 3.0), "9": (1, 1.0)}
+
+
+def test_returns_take_the_oldest_units_bought_before(spark, scratch):
+    def sale(invoice, code, units, day, price=2.0, customer=7.0):
+        return (invoice, code, "MUG", units, f"2010-01-{day:02} 10:00:00", price, customer, "UK")
+
+    first = [
+        sale("C1", "A", -5, 1), sale("1", "A", 3, 2), sale("2", "A", 4, 3, 3.0), sale("C2", "A", -4, 4), sale("3", "A", 9, 5),
+        sale("C3", "A", -4, 6), sale("4", "B", 2, 1), sale("C4", "B", -1, 1), sale("5", "C", 2, 1), sale("6", "A", 5, 1, 2.0, 8.0),
+        ("7", "A", "MUG", 5, "#VALUE!", 2.0, 7.0, "UK"), ("8", None, "MUG", 5, "2010-01-01 10:00:00", 2.0, 7.0, "UK"),
+    ]
+    folder = folder_of(spark, f"{scratch}/returns", first, [sale("C5", "A", -1, 6, 2.0, 9.0)])
+    net = {r.invoice: (r.returned_quantity, r.net_revenue) for r in customers.net_transactions(spark, folder).collect()}
+    # The return of day 1 came before any purchase.
+    assert net == {
+        "1": (3, 0.0), "2": (4, 0.0), "3": (1, 16.0), "4": (1, 2.0), "5": (0, 4.0), "6": (0, 10.0), "7": (0, 10.0), "8": (0, 10.0)
+    }
+    left = read_table(spark, f"{store_root(spark, folder)}/unmatched_returns").collect()
+    assert sorted((r.customer_id, r.stockcode, r.units) for r in left) == [(7.0, "A", 5), (9.0, "A", 1)]
+
+
+def test_churn_is_learned_from_earlier_lines_only(spark, sf_small, scratch):
+    rows = {(r.as_of, r.customer_id): r for r in customers.churn_scores(spark, sf_small).collect()}
+    assert len({as_of for as_of, _ in rows}) == 2 and all(0 <= r.churn_probability <= 1 for r in rows.values())
+    earlier = min(as_of for as_of, _ in rows)
+    assert all((r.churned is None) == (as_of != earlier) for (as_of, _), r in rows.items())
+    known = [r for (as_of, _), r in rows.items() if as_of == earlier]
+    share = sum(r.churned for r in known) / len(known)
+    assert sum((r.churn_probability - r.churned) ** 2 for r in known) < len(known) * share * (1 - share)
+    one = folder_of(spark, f"{scratch}/churn", [line("1", 7, "2010-01-01")], [])
+    assert [(r.customer_id, r.churned, r.churn_probability) for r in customers.churn_scores(spark, one).collect()] == [("7", None, 0.5)]
+    assert customers.churn_scores(spark, folder_of(spark, f"{scratch}/no-churn", [], [])).count() == 0
+
+
+def test_active_customers_of_overlapping_spans(spark, scratch):
+    rows = [line(f"{c}-{day}", c, f"2010-01-{day:02}") for c in range(40) for day in range(1, 29) if day % (c + 1) == 0]
+    folder = folder_of(spark, f"{scratch}/active", rows, [])
+    bought = {(c, day) for c in range(40) for day in range(1, 29) if day % (c + 1) == 0}
+    found = customers.active_customers(spark, folder).collect()
+    assert len(found) == 28 * 3
+    for r in found:
+        assert r.customers == len({c for c, day in bought if r.day.day - r.days < day <= r.day.day})
+
+
+def test_expected_revenue_beats_the_own_average(spark, sf_mid, scratch):
+    purchases, _, earlier = customers._purchases(spark, sf_mid, 90)
+    pace = {r.customer_id: r.pace for r in churn.with_pace(churn.history(purchases, earlier), 90).collect()}
+    rows = [r for r in customers.customer_value(spark, sf_mid).collect() if r.later_revenue is not None]
+    assert {r.customer_id for r in rows} == set(pace) and all(r.expected_revenue >= 0 for r in rows)
+    assert sum(abs(r.expected_revenue - r.later_revenue) for r in rows) <= sum(abs(pace[r.customer_id] - r.later_revenue) for r in rows)
+    assert 1 / 3 <= sum(r.expected_revenue for r in rows) / sum(r.later_revenue for r in rows) <= 3
+    one = folder_of(spark, f"{scratch}/value", [line("1", 7, "2010-01-01", 2.0)], [])
+    assert [tuple(r)[1:] for r in customers.customer_value(spark, one).collect()] == [("7", None, 180.0)]

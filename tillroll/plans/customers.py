@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import money
@@ -82,23 +82,41 @@ def net_transactions(spark: SparkSession, data_dir: str, store_dir: str | None =
     return read_table(spark, f"{root}/net_transactions").select(*columns)
 
 
+def _purchases(spark: SparkSession, data_dir: str, days: int) -> tuple[DataFrame, Column, Column]:
+    """Revenue per customer and time of purchase, the time of the latest purchase, and the time ``days`` before it."""
+    dated = dated_customer_lines(clean_lines(spark, data_dir))
+    purchases = dated.groupBy("customer_id", F.col("invoice_date").alias("day")).agg(F.sum(money("total_revenue")).alias("revenue"))
+    purchases = reliable_checkpoint(purchases)
+    now = F.lit(purchases.agg(F.max("day")).first()[0]).cast("timestamp_ntz")
+    return purchases, now, now - F.expr(f"INTERVAL '{days * 24}' HOUR")
+
+
 def churn_scores(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
     """Chance of every customer to buy nothing in the next ``days``, now and one period ago.
 
     The earlier scores come with what happened since, as a backtest.
     """
-    dated = dated_customer_lines(clean_lines(spark, data_dir))
-    purchases = dated.groupBy("customer_id", F.col("invoice_date").alias("day")).agg(F.sum(money("total_revenue")).alias("revenue"))
-    purchases = reliable_checkpoint(purchases)
-    latest = purchases.agg(F.max("day")).first()[0]
-    now = F.lit(latest).cast("timestamp_ntz")
-    earlier = now - F.expr(f"INTERVAL '{days * 24}' HOUR")
+    purchases, now, earlier = _purchases(spark, data_dir, days)
     before = churn.with_outcome(churn.churn_probability(purchases, earlier, days), purchases, earlier, days)
     after = churn.churn_probability(purchases, now, days).withColumn("churned", F.lit(None).cast("boolean"))
     columns = ["as_of", "customer_id", "churned", "churn_probability"]
     return before.withColumn("as_of", earlier).select(*columns).unionByName(after.withColumn("as_of", now).select(*columns))
 
 
+def customer_value(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """What every customer will spend in the next ``days``, now and one period ago.
+
+    The earlier estimates come with what was spent since, as a backtest.
+    """
+    purchases, now, earlier = _purchases(spark, data_dir, days)
+    spent = churn.purchases_after(purchases, earlier, days).groupBy("customer_id").agg(F.sum("revenue").cast("double").alias("spent"))
+    before = churn.expected_revenue(purchases, earlier, days).join(spent, "customer_id", "left")
+    before = before.withColumn("later_revenue", F.coalesce("spent", F.lit(0.0))).withColumn("as_of", earlier)
+    after = churn.expected_revenue(purchases, now, days).withColumn("later_revenue", F.lit(None).cast("double")).withColumn("as_of", now)
+    columns = ["as_of", "customer_id", "later_revenue", "expected_revenue"]
+    return before.select(*columns).unionByName(after.select(*columns))
+
+
 def active_customers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Distinct customers of the last 7, 30 and 90 days, for every day, from stored daily summaries."""
     path = f"{store_root(spark, data_dir, store_dir)}/daily_customers"

@@ -24,6 +24,7 @@ from tillroll.functions.columns import money
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.operators.rfm import dated_customer_lines
 from tillroll.plans.common import store_root
+from tillroll.sources.inputs import input_files, result_folder
 from tillroll.sources.sheets import SHEET_TABLES, read_sheet, sheet_paths
 from tillroll.sources.tables import no_such_path
 
@@ -51,13 +52,20 @@ def current_metrics(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/metrics/{manifest['version']}")
 
 
-def merge_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: str) -> DataFrame:
+def merged_batches(spark: SparkSession, store: str) -> set[str]:
+    """The ids of all batches in the store."""
+    manifest = _manifest(spark, store)
+    return set(manifest["batches"]) if manifest else set()
+
+
+def merge_batch(spark: SparkSession, store: str, lines: DataFrame, *batch_ids: str) -> DataFrame:
     """Merge one batch of clean lines into the metrics store; returns the
-    committed metrics after the merge."""
+    committed metrics after the merge. A batch made of several parts has an
+    id for each, and is skipped if the store has them all."""
     manifest = _manifest(spark, store)
     batches = list(manifest["batches"]) if manifest else []
     folders = list(manifest["pair_folders"]) if manifest else []
-    if batch_id in batches:
+    if set(batch_ids) <= set(batches):
         return current_metrics(spark, store)
 
     dated = dated_customer_lines(lines)
@@ -84,7 +92,7 @@ def merge_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: str
     )
     merged.write.parquet(f"{store}/metrics/{version}")
 
-    record = spark.createDataFrame([(version, batches + [batch_id], folders + [version])], MANIFEST_SCHEMA)
+    record = spark.createDataFrame([(version, batches + list(batch_ids), folders + [version])], MANIFEST_SCHEMA)
     record.coalesce(1).write.json(f"{store}/manifests/{version}")
     return current_metrics(spark, store)
 
@@ -94,12 +102,18 @@ def rfm_metrics_upsert(spark: SparkSession, data_dir: str, store_dir: str | None
     per-customer metrics; returns the stored table.
 
     Later calls go on with the same table, in ``store_dir`` or by default
-    the data folder's own store.
+    the data folder's own store: they merge the files that are new. If files
+    merged earlier were replaced or removed, the table is built anew.
     """
-    store = f"{store_root(spark, data_dir, store_dir)}/customer_metrics"
     paths = sheet_paths(data_dir)
-    for name in SHEET_TABLES:
-        merge_batch(spark, store, clean_transactions(read_sheet(spark, paths[name])), name)
+    files = {name: input_files(spark, [paths[name]]) for name in SHEET_TABLES}
+    root = f"{store_root(spark, data_dir, store_dir)}/customer_metrics"
+    store = result_folder(spark, root, {stamp for stamps in files.values() for stamp in stamps})
+    for stamps in files.values():
+        merged = merged_batches(spark, store)
+        fresh = {stamp: path for stamp, path in stamps.items() if stamp not in merged}
+        if fresh:
+            merge_batch(spark, store, clean_transactions(read_sheet(spark, *fresh.values())), *fresh)
     return current_metrics(spark, store).select(
         "customer_id", "last_purchase", "frequency", F.col("monetary").cast("double").alias("monetary")
     )

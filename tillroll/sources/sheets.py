@@ -60,9 +60,9 @@ def conform_lines(df: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
     )
 
 
-def read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """One sheet table with normalised headers, conformed to the line columns."""
-    return conform_lines(normalize_headers(spark.read.parquet(path)))
+def read_sheet(spark: SparkSession, *path: str) -> DataFrame:
+    """One sheet table, in one or more files, with normalised headers, conformed to the line columns."""
+    return conform_lines(normalize_headers(spark.read.parquet(*path)))
 
 
 def union_sheets(frames: Mapping[str, DataFrame], tag: str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ no watermark is set; state is keyed by product, country, customer or
 invoice. Every job runs with an available-now trigger: it processes all
 input present, stops, and can be run again later to pick up new files; a
 rerun after a stop resumes from its checkpoint in ``store_dir``, by default
-the data folder's own store. Each returns its stored result as it stands after the run (see :mod:`tillroll.streaming.state`).
+the data folder's own store. Where files that a stream has read were replaced or
+removed, it starts again from the files present. Each returns its stored result as it stands after the run (see :mod:`tillroll.streaming.state`).
 """
 
 from __future__ import annotations
@@ -17,10 +18,18 @@ from pyspark.sql import types as T
 
 from tillroll.functions.columns import canonical_id, money, safe_ratio
 from tillroll.plans.common import store_root
+from tillroll.sources.inputs import input_files, result_folder
+from tillroll.sources.sheets import sheet_paths
 from tillroll.streaming.sources import clean_line_stream
 from tillroll.streaming.state import append_log, resolve, run_until_drained
 
 
+def _root(spark: SparkSession, data_dir: str, store_dir: str | None, name: str) -> str:
+    """Folder of a stream's state and result; a new one once sheet files that it has read were replaced or removed."""
+    files = input_files(spark, list(sheet_paths(data_dir).values()))
+    return result_folder(spark, f"{store_root(spark, data_dir, store_dir)}/{name}", set(files))
+
+
 def _start(frame: DataFrame, mode: str, sink, checkpoint: str):
     writer = (
         frame.writeStream.outputMode(mode)
@@ -42,7 +51,7 @@ def clean_lines_stream(spark: SparkSession, data_dir: str, store_dir: str | None
     The Parquet file sink commits each batch in its own log, so a restart
     neither loses nor repeats rows; the result is read through that log.
     """
-    root = f"{store_root(spark, data_dir, store_dir)}/clean_stream"
+    root = _root(spark, data_dir, store_dir, "clean_stream")
     table = f"{root}/table"
     query = (
         clean_line_stream(spark, data_dir)
@@ -59,7 +68,7 @@ def clean_lines_stream(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def product_revenue_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep revenue and label per stock code up to date."""
-    root = f"{store_root(spark, data_dir, store_dir)}/product_revenue_stream"
+    root = _root(spark, data_dir, store_dir, "product_revenue_stream")
     running = clean_line_stream(spark, data_dir).groupBy("stockcode").agg(
         F.max("description").alias("description"),
         F.sum(money("total_revenue")).alias("revenue"),
@@ -84,7 +93,7 @@ def kpis_by_country_stream(spark: SparkSession, data_dir: str, store_dir: str |
     The stream keeps revenue per country, customer and invoice, from which
     all figures follow exactly however many batches an invoice comes in.
     """
-    root = f"{store_root(spark, data_dir, store_dir)}/country_invoices_stream"
+    root = _root(spark, data_dir, store_dir, "country_invoices_stream")
     keys = ["country", "customer", "invoice"]
     lines = clean_line_stream(spark, data_dir).filter(F.col("country").isNotNull())
     lines = lines.withColumn("customer", F.col("customer_id").cast("string"))
@@ -104,7 +113,7 @@ def kpis_by_country_stream(spark: SparkSession, data_dir: str, store_dir: str |
 def rfm_metrics_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep each customer's last purchase, distinct invoices and spend up to
     date from the dated clean lines, by way of the same figures per invoice."""
-    root = f"{store_root(spark, data_dir, store_dir)}/customer_invoices_stream"
+    root = _root(spark, data_dir, store_dir, "customer_invoices_stream")
     keys = ["customer_id", "invoice"]
     dated = (
         clean_line_stream(spark, data_dir)
@@ -133,7 +142,7 @@ def rfm_metrics_stream(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def baskets_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Grow each invoice's basket of distinct descriptions as lines arrive."""
-    root = f"{store_root(spark, data_dir, store_dir)}/baskets_stream"
+    root = _root(spark, data_dir, store_dir, "baskets_stream")
     lines = clean_line_stream(spark, data_dir).filter(
         F.col("invoice").isNotNull() & F.col("description").isNotNull()
     )
