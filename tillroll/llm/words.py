@@ -73,10 +73,11 @@ def spans(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def separated(texts: pa.Array) -> pa.Array:
     """Texts in which every mark outside ASCII is a blank, and every letter of a script without blanks is a word."""
     data, _ = text_bytes(texts)
-    # UTF-8 has all of these behind a first byte of 0xC2 or of 0xE0 and more.
-    if not ((data == 0xC2) | (data >= 0xE0)).any():
+    # The accented letters of western languages begin with the byte 0xC3 and need no look.
+    # The two signs among them count as letters.
+    if not ((data == 0xC2) | (data >= 0xC4)).any():
         return texts
-    texts = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]+", " ")
+    texts = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN×÷]+", " ")
     return pc.replace_substring_regex(texts, r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*)", r" \1 ")
 
 
