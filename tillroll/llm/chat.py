@@ -22,7 +22,8 @@ from tillroll.llm.rows import packed, unpacked
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>"
 TRAINED_ROLE = "assistant"
 
-_MARK = re.compile(rf"(\\*)({OPEN}|{BODY}|{CLOSE})")
+# A match starts where no backslash comes before, so a long run of them is read once.
+_MARK = re.compile(rf"(?<!\\)(\\*)({OPEN}|{BODY}|{CLOSE})")
 
 
 def escape(text: str) -> str:
