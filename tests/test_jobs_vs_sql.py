@@ -55,6 +55,7 @@ CASES = [
     (mining.basket_rules_by_country_min_count, mining.COUNTRY_RULES_SQL),
     (mining.rules_csv_roundtrip, mining.RULES_CSV_ROUNDTRIP_SQL),
     (mining.bought_together, mining.BOUGHT_TOGETHER_SQL),
+    (mining.product_bundles, mining.PRODUCT_BUNDLES_SQL),
     (mining.campaign_offers, mining.CAMPAIGN_OFFERS_SQL),
     (rules.load_rules, rules.LOAD_RULES_SQL),
     (rules.parse_itemsets, rules.PARSE_ITEMSETS_SQL),

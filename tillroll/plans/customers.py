@@ -1,12 +1,13 @@
-"""Jobs that follow customers over time: returns, churn, activity and next purchases."""
+"""Jobs that follow customers over time: returns, churn, activity, next purchases and offers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import money
+from tillroll.functions.columns import money, strip_text
 from tillroll.operators import activity, churn, returns
+from tillroll.operators.companions import companions
 from tillroll.operators.rfm import dated_customer_lines
 from tillroll.plans.cleaning import CLEAN_LINES_SQL
 from tillroll.plans.common import clean_lines, raw_lines, store_root
@@ -132,3 +133,18 @@ def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that customers buy on the invoice after the one with a given product."""
     return activity.next_purchases(clean_lines(spark, data_dir))
+
+
+def recommend_any_product(spark: SparkSession, data_dir: str, days: int = 90, k: int = 10) -> DataFrame:
+    """The ``k`` products to offer with every product sold, now and ``days`` ago.
+
+    The earlier offers are learned from the lines up to then only, so that
+    later baskets can judge them.
+    """
+    lines = dated_customer_lines(clean_lines(spark, data_dir))
+    sold = lines.select("invoice", strip_text("description").alias("item"), "invoice_date").filter("item != ''")
+    sold = reliable_checkpoint(sold.groupBy("invoice", "item").agg(F.min("invoice_date").alias("since")))
+    now = F.lit(lines.agg(F.max("invoice_date")).first()[0]).cast("timestamp_ntz")
+    times = (now - F.expr(f"INTERVAL '{days * 24}' HOUR"), now)
+    earlier, latest = (companions(sold.filter(F.col("since") <= time), k).withColumn("as_of", time) for time in times)
+    return earlier.unionByName(latest).select("as_of", "item", "rank", "product", "score")

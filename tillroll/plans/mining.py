@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import canonical_id, strip_text
 from tillroll.operators import baskets as basket_ops
 from tillroll.operators import mining as ops
+from tillroll.operators.companions import bundles
 from tillroll.operators.recommend import customer_offers, recommend_all_products, trimmed_rules
 from tillroll.operators.rfm import rfm_segments
 from tillroll.plans.cleaning import CLEAN_LINES_SQL
@@ -99,6 +100,31 @@ BASKET_RULES_SQL = (
     + "SELECT * FROM scored WHERE lift >= 1 AND confidence > 0.5"
 )
 
+# Products joined by rules between two single ones, with the baskets that hold
+# all of them or all but one.
+PRODUCT_BUNDLES_SQL = (
+    itemsets_cte(DEFAULT_SUPPORT)
+    + RULES_CTE
+    + """
+, links AS (
+  SELECT antecedents[1] AS a, consequents[1] AS b FROM scored
+  WHERE lift >= 1 AND confidence > 0.5 AND len(antecedents) = 1 AND len(consequents) = 1
+)
+, reached AS (
+  SELECT a, b FROM links UNION SELECT b, a FROM links
+  UNION
+  SELECT r.a, l.b FROM reached r JOIN (SELECT a, b FROM links UNION SELECT b, a FROM links) l ON r.b = l.a
+)
+, bundles AS (SELECT DISTINCT items FROM (SELECT list_sort(list(b)) AS items FROM reached GROUP BY a))
+, met AS (
+  SELECT items, invoice, count(*) AS n
+  FROM (SELECT items, unnest(items) AS item FROM bundles) JOIN pairs USING (item) GROUP BY ALL
+)
+SELECT items, count(*) FILTER (n = len(items)) AS complete, count(*) FILTER (n = len(items) - 1) AS one_missing
+FROM met GROUP BY items
+"""
+)
+
 _STRIP = r"""regexp_replace({x}, '^[\s\v\p{{Z}}\x{{1c}}-\x{{1f}}\x{{85}}]+|[\s\v\p{{Z}}\x{{1c}}-\x{{1f}}\x{{85}}]+$', '', 'g')"""
 
 # Mined rules written as ', '-joined text and parsed back the lossy way.
@@ -323,6 +349,12 @@ def bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return recommend_all_products(rules, k)
 
 
+def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that the mined rules tie together, and the baskets that hold a whole bundle or lack one item."""
+    found = _baskets(spark, data_dir)
+    return bundles(ops.mine_rules(found, DEFAULT_SUPPORT, DEFAULT_LIFT, DEFAULT_CONFIDENCE), found)
+
+
 def campaign_offers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Up to ``k`` products to offer each customer, with their segment for targeting."""
     lines = clean_lines(spark, data_dir)
