@@ -75,6 +75,7 @@ def ship_rules(spark: SparkSession, rules: DataFrame) -> list[str]:
             "ends": np.cumsum([0, *map(len, texts)], dtype=np.int64),
             "allow": np.array([rows[i].allow for i in order], np.uint8),
             "lengths": np.unique([len(row.path) for row in rows]),
+            "labels": np.unique([row.host.count(".") + 1 for row in rows]),
         }.items():
             path = Path(_folder().name) / f"{name}.{kind}"
             values.tofile(path)
@@ -86,7 +87,7 @@ def ship_rules(spark: SparkSession, rules: DataFrame) -> list[str]:
 @lru_cache(maxsize=64)
 def _mapped(name: str) -> dict[str, np.ndarray]:
     """The files of one rule set, mapped into memory."""
-    kinds = {"digests": np.uint64, "texts": np.uint8, "ends": np.int64, "allow": np.uint8, "lengths": np.int64}
+    kinds = {"digests": np.uint64, "texts": np.uint8, "ends": np.int64, "allow": np.uint8, "lengths": np.int64, "labels": np.int64}
     files = {kind: Path(SparkFiles.get(f"{name}.{kind}")) for kind in kinds}
     return {
         kind: np.memmap(path, kinds[kind], "r") if path.stat().st_size else np.zeros(0, kinds[kind])
@@ -94,10 +95,14 @@ def _mapped(name: str) -> dict[str, np.ndarray]:
     }
 
 
-def _fitting(host: str, path: str, lengths: list[int]) -> list[tuple[str, int]]:
-    """Texts of all rules that could fit, with the length of their host."""
+def _fitting(host: str, path: str, lengths: list[int], counts: list[int]) -> list[tuple[str, int]]:
+    """Texts of all rules that could fit, with the length of their host.
+
+    Only as many labels of the host are tried as some rule has (``counts``),
+    and only as much of the path (``lengths``).
+    """
     labels = host.split(".")
-    hosts = [".".join(labels[at:]) for at in range(len(labels))]
+    hosts = [".".join(labels[-count:]) for count in counts if count <= len(labels)]
     return [(owner + path[:length], len(owner)) for owner in hosts for length in lengths if length <= len(path)]
 
 
@@ -116,8 +121,8 @@ def longest_rule(names: list[str]) -> Callable[[Column, Column], Column]:
         best: list[tuple[int, int, str, bool] | None] = [None] * len(hosts)
         urls = list(zip(hosts.to_pylist(), paths.to_pylist()))
         for rules in map(_mapped, names):
-            lengths = rules["lengths"].tolist()
-            tries = [(at, *rule) for at, url in enumerate(urls) for rule in _fitting(*url, lengths)]
+            sizes = rules["lengths"].tolist(), rules["labels"].tolist()
+            tries = [(at, *rule) for at, url in enumerate(urls) for rule in _fitting(*url, *sizes)]
             digests = np.array([xxhash.xxh64_intdigest(text) for _, text, _ in tries], np.uint64)
             first = np.searchsorted(rules["digests"], digests)
             last = np.searchsorted(rules["digests"], digests, "right")
