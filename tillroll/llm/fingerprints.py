@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.llm.rows import let
+
 # A table has three parts of eight cells, and a digest goes to one cell of each.
 PARTS, PART_CELLS = 3, 8
 CELLS = PARTS * PART_CELLS
@@ -34,11 +36,6 @@ PARAGRAPH = r"[^\n]{160}[^\n.!?]{0,160}[.!?]*|[^\n]+"
 _CHECK_BITS = 21
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once and use it many times in ``body``."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _checked(upper: Column) -> Column:
     """Append check bits to 42 bits of hash."""
     check = F.shiftrightunsigned(F.xxhash64(upper), 64 - _CHECK_BITS)
@@ -101,11 +98,11 @@ def _peel(table: Column, attempt: Column) -> Column:
             state["cells"],
             lambda c: (F.abs(c["count"]) == 1) & (_checked(F.shiftrightunsigned(c["sum"], _CHECK_BITS)) == c["sum"]),
         )
-        return F.when(state["open"], _let(F.array_distinct(single), lambda new: take(state, new))).otherwise(state)
+        return F.when(state["open"], let(F.array_distinct(single), lambda new: take(state, new))).otherwise(state)
 
     def take(state: Column, new: Column) -> Column:
         placed = F.transform(new, lambda c: F.struct(c["count"].alias("count"), c["sum"].alias("sum"), F.xxhash64(c["sum"], attempt).alias("place")))
-        cells = _let(placed, lambda known: F.zip_with(state["cells"], _cells(), lambda cell, at: remove(cell, at, known)))
+        cells = let(placed, lambda known: F.zip_with(state["cells"], _cells(), lambda cell, at: remove(cell, at, known)))
         return _peeled(F.size(new) > 0, F.when(F.size(new) > 0, cells).otherwise(state["cells"]), F.concat(state["found"], new))
 
     def remove(cell: Column, at: Column, known: Column) -> Column:
@@ -134,7 +131,7 @@ def sketch(text: Column) -> Column:
     Keep it in a column of its own, to be used by ``fingerprint`` and
     ``differences``. Null counts as the empty text.
     """
-    return _let(
+    return let(
         paragraphs(text), lambda p: F.struct(p.alias("digests"), _table(_placed(p, F.lit(0))).alias("cells"))
     )
 
@@ -163,36 +160,50 @@ def differences(left: Column, right: Column) -> Column:
         size = F.size(state["left"]) + F.size(state["right"])
         sides = F.struct(_placed(state["left"], number).alias("left"), _placed(state["right"], number).alias("right"))
         count = F.ceil(size / TABLE_DIGESTS).cast("int")
-        return F.when(size > 0, _let(sides, lambda both: deal(state, both, count, number))).otherwise(state)
+        return F.when(size > 0, let(sides, lambda both: deal(state, both, count, number))).otherwise(state)
 
     def deal(state: Column, both: Column, count: Column, number: Column) -> Column:
-        def solve(at: Column) -> Column:
-            mine = F.struct(*[F.filter(both[side], lambda d: here(d, at)).alias(side) for side in ("left", "right")])
-            return _let(mine, lambda own: table(own))
-
-        def here(placed: Column, at: Column) -> Column:
-            return F.pmod(F.shiftrightunsigned(placed["place"], 9), count) == at
+        def seated(side: str) -> Column:
+            return F.transform(both[side], lambda d: F.struct(
+                F.pmod(F.shiftrightunsigned(d["place"], 9), count).alias("table"), F.lit(side).alias("side"), d["digest"].alias("digest"), d["place"].alias("place")
+            ))
+
+        def solve(run: Column) -> Column:
+            return let(F.struct(own(run, "left"), own(run, "right")), table)
+
+        def own(run: Column, side: str) -> Column:
+            return F.filter(run, lambda d: d["side"] == side).alias(side)
+
+        def runs(seats: Column) -> Column:
+            # Sorted by table, so that each table's digests lie together.
+            starts = F.filter(
+                F.sequence(F.lit(1), F.size(seats)),
+                lambda at: (at == 1) | (F.get(seats, at - 1)["table"] != F.get(seats, at - 2)["table"]),
+            )
+            return let(starts, lambda firsts: F.transform(
+                firsts, lambda first, at: F.slice(seats, first, F.coalesce(F.get(firsts, at + 1), F.size(seats) + 1) - first)
+            ))
 
         def table(own: Column) -> Column:
             found = _peel(_subtract(_table(own["left"]), _table(own["right"])), number)
-            return _let(found, lambda f: F.struct(*[left_over(own, f, side) for side in ("left", "right")], f.alias("found")))
+            return let(found, lambda f: F.struct(*[left_over(own, f, side) for side in ("left", "right")], f.alias("found")))
 
         def left_over(own: Column, found: Column, side: str) -> Column:
             # The paragraphs of a stuck table go on to the next attempt.
             digests = F.transform(own[side], lambda d: d["digest"])
             return F.when(found.isNull(), digests).otherwise(F.array().cast("array<bigint>")).alias(side)
 
-        tables = F.transform(F.sequence(F.lit(0), count - 1), solve)
-        return _let(tables, lambda done: F.struct(
+        tables = F.transform(let(F.sort_array(F.concat(seated("left"), seated("right"))), runs), solve)
+        return let(tables, lambda done: F.struct(
             F.flatten(F.transform(done, lambda t: t["left"])).alias("left"),
             F.flatten(F.transform(done, lambda t: t["right"])).alias("right"),
             F.concat(state["found"], F.flatten(F.transform(done, lambda t: F.coalesce(t["found"], nothing)))).alias("found"),
         ))
 
-    return _let(_peel(_subtract(left["cells"], right["cells"]), F.lit(0)), lambda first: F.when(first.isNotNull(), first).otherwise(again()))
+    return let(_peel(_subtract(left["cells"], right["cells"]), F.lit(0)), lambda first: F.when(first.isNotNull(), first).otherwise(again()))
 
 
 def likeness(left: Column, right: Column) -> Column:
     """Share of the paragraphs of two sketched texts that both have; 1 for two empty texts."""
     total = F.size(left["digests"]) + F.size(right["digests"])
-    return _let(F.size(differences(left, right)), lambda d: F.when(total == 0, 1.0).otherwise((total - d) / (total + d)))
+    return let(F.size(differences(left, right)), lambda d: F.when(total == 0, 1.0).otherwise((total - d) / (total + d)))
