@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.rows import packed, unpacked
+from tillroll.llm.rows import let, packed, running, unpacked
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
@@ -88,19 +88,22 @@ def _spans(text: Column, pattern: str, group: int, kind: int, keep: Callable[[Co
     The pieces between matches and the matches themselves add up to positions.
     """
     parts = F.arrays_zip(F.split(text, pattern, -1), _group(text, pattern, 0), _group(text, pattern, group))
-    empty = F.array().cast("array<struct<start: int, kind: int, end: int>>")
+    sized = F.transform(
+        # The last piece has no match after it.
+        F.filter(parts, lambda part: part["1"].isNotNull()),
+        lambda part: F.struct(F.length(part["0"]).alias("gap"), F.length(part["1"]).alias("size"), keep(part["2"]).alias("kept")),
+    )
+
+    def span(part: Column, at: Column) -> Column:
+        start = at + part["gap"]
+        return F.when(part["kept"], F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + part["size"]).alias("end")))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["0"])
-        end = start + F.length(part["1"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        found = F.when(keep(part["2"]), F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+    def placed(sized: Column) -> Column:
+        before = running(sized, F.lit(0), lambda at, part: at + part["gap"] + part["size"])
+        return F.filter(F.zip_with(sized, before, span), lambda span: span.isNotNull())
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
-    # The last piece has no match after it.
-    spans = F.aggregate(F.filter(parts, lambda part: part["1"].isNotNull()), start, step, lambda state: state["found"])
-    return F.when(text.rlike(pattern), spans).otherwise(empty)
+    empty = F.array().cast("array<struct<start: int, kind: int, end: int>>")
+    return F.when(text.rlike(pattern), let(sized, placed)).otherwise(empty)
 
 
 def pattern_spans(text: Column) -> Column:
@@ -124,6 +127,29 @@ def random_spans(text: Column, ratios: np.ndarray) -> Column:
     return F.when(some, _spans(text, TOKEN, 0, len(PATTERNS), random))
 
 
+def _without_touching(base: Column, random: Column) -> Column:
+    """All spans in order, but for the random ones that touch a span of the fixed patterns.
+
+    Random spans don't touch each other, so only the farthest end before a span
+    and the start of the one after it can be in its way.
+    """
+
+    def fixed(span: Column) -> Column:
+        return span["kind"] < len(PATTERNS)
+
+    def apart(spans: Column) -> Column:
+        reach = running(spans, F.lit(0), lambda end, span: F.when(fixed(span), F.greatest(end, span["end"])).otherwise(end))
+        placed = F.arrays_zip(spans.alias("span"), reach.alias("reach"), F.slice(spans, 2, F.size(spans)).alias("next"))
+        free = F.filter(
+            placed,
+            lambda p: fixed(p["span"])
+            | (p["reach"] <= p["span"]["start"]) & F.coalesce(p["next"]["start"] >= p["span"]["end"], F.lit(True)),
+        )
+        return F.transform(free, lambda p: p["span"])
+
+    return let(F.sort_array(F.concat(base, random)), apart)
+
+
 def find_secrets(docs: DataFrame, ratios: np.ndarray | None = None) -> DataFrame:
     """Add ``base`` and ``spans`` to documents (``text``), which keep all their columns.
 
@@ -137,10 +163,7 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray | None = None) -> DataFrame
     text = F.coalesce("text", F.lit(""))
     rows = packed(docs, text=text).withColumn("base", pattern_spans(F.col("text")))
     rows = rows.withColumn("random", random_spans(F.col("text"), ratios))
-    apart = F.filter(
-        "random", lambda span: ~F.exists("base", lambda base: (base["start"] < span["end"]) & (span["start"] < base["end"]))
-    )
-    spans = F.when(F.col("random").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", apart)))
+    spans = F.when(F.col("random").isNull(), F.col("base")).otherwise(_without_touching(F.col("base"), F.col("random")))
     return unpacked(rows, F.col("base"), spans.alias("spans"))
 
 
