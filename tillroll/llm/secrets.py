@@ -173,6 +173,11 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def count_of(spans: Column, kind: int) -> Column:
+    """Number of ``spans`` of one ``kind``."""
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("bigint")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts by pattern, a digest of their spans, and all spans.
 
@@ -181,8 +186,5 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = find_secrets(docs)
-    counts = [
-        F.size(F.filter("base", lambda span, kind=kind: span["kind"] == kind)).cast("bigint").alias(f"n_{name}")
-        for kind, name in enumerate(PATTERNS)
-    ]
+    counts = [count_of(F.col("base"), kind).alias(f"n_{name}") for kind, name in enumerate(PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(span_text(F.col("base")), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
