@@ -152,6 +152,18 @@ def test_itemsets_do_not_depend_on_the_number_of_groups(spark, groups):
     assert got == want
 
 
+def test_itemsets_of_many_small_blocks(spark, monkeypatch):
+    # An itemset that most blocks find too rare still counts in all of them.
+    rng = random.Random(6)
+    baskets = [sorted({rng.choice("abcdefghij") for _ in range(5)}) for _ in range(400)] + [["k", "l"]] * 41
+    frequent, _ = brute_force(baskets, 0.05)
+    monkeypatch.setattr(mining, "BLOCK_BASKETS", 50)
+    monkeypatch.setattr(mining, "BLOCK_COUNT", 2)
+    monkeypatch.setattr(mining, "COUNTED_SETS", 7)
+    found = mining.frequent_itemsets(basket_frame(spark, baskets), 0.05).collect()
+    assert {tuple(r["items"]): r["freq"] for r in found} == frequent and len(found) == len(frequent)
+
+
 def test_rules_keep_item_text(spark):
     baskets = [["MUG ", "BOWL, BLUE"]] * 3 + [["MUG"]]
     rules = rules_of(spark, baskets, 0.5)

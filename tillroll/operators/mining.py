@@ -1,9 +1,11 @@
 """Frequent itemsets and association rules over baskets.
 
-Itemsets come from MLlib's parallel FP-growth (Li et al., 2008): items are
-counted with a distributed aggregation, each basket is split into
-conditional transactions per item group, and every group grows its own
-FP-tree in its own task. No step enumerates the pairs of a basket.
+Baskets are dealt to blocks, and each block is mined by a task of its own
+(Savasere et al., 1995). An itemset that is frequent overall is frequent in
+one block at least, so all blocks together find every candidate; a second pass
+counts the candidates in every block. A block holds the same number of baskets
+however many there are, so the work grows with them and no faster, and no task
+ever holds more than a block.
 
 Rules are derived from the itemsets with DataFrame operations: every
 non-empty proper subset of an itemset is a bit mask, each mask picks the
@@ -15,10 +17,11 @@ frequent, so the inner joins lose nothing.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +36,15 @@ ITEMSET_SCHEMA = T.StructType(
     ]
 )
 
-# Baskets per item group of FP-growth.
-GROUP_BASKETS = 50_000
+# Baskets per block.
+BLOCK_BASKETS = 100_000
+
+# Baskets of a block that must hold an itemset, at least. With fewer, chance
+# alone would make very many candidates.
+BLOCK_COUNT = 50
+
+# Itemsets counted at once in a block.
+COUNTED_SETS = 1024
 
 # Bit masks are 64-bit integers; larger itemsets cannot be split this way.
 MAX_SPLIT_SIZE = 62
@@ -63,32 +73,123 @@ def frequent_itemsets(
     the basket count (counted when not given). Returns sorted ``items``,
     ``freq`` and ``support = freq / n``.
 
-    ``num_partitions`` is FP-growth's number of item groups. Each group's
-    tree is built by one task, and every group repeats some of the work of
-    the others. By default there is one group per ``GROUP_BASKETS`` baskets,
-    and two at least, so that trees stay the same size as the data grows.
+    ``num_partitions`` is the number of blocks that are mined apart, by
+    default one per ``BLOCK_BASKETS`` baskets. There are fewer if a block would
+    need less than ``BLOCK_COUNT`` baskets with an itemset.
     """
-    spark = baskets.sparkSession
     if n is None:
         n = baskets.count()
     if n == 0:
-        return spark.createDataFrame([], ITEMSET_SCHEMA)
-    count = min_count(min_support, n)
-    # FP-growth keeps sets with freq >= ceil(minSupport * n), computed in
-    # floating point; asking for half a basket less lands exactly on ``count``.
-    fit_support = (count - 0.5) / n
-    if not num_partitions:
-        num_partitions = max(2, math.ceil(n / GROUP_BASKETS))
-    fp = FPGrowth(itemsCol="items", minSupport=fit_support, minConfidence=1.0, numPartitions=num_partitions)
-    model = fp.fit(baskets.select("items"))
-    found = model.freqItemsets.filter(F.col("freq") >= count).select(
-        F.array_sort("items").alias("items"),
-        F.col("freq").cast("bigint").alias("freq"),
-        (F.col("freq") / F.lit(float(n))).alias("support"),
+        return baskets.sparkSession.createDataFrame([], ITEMSET_SCHEMA)
+    whole = baskets.select(F.lit("").alias("name"), "items")
+    found = _itemsets_within(whole, {"": (n, min_count(min_support, n))}, num_partitions)
+    return found.select("items", "freq", "support")
+
+
+def _itemsets_within(baskets: DataFrame, limits: dict[str, tuple[int, int]], blocks: int | None = None) -> DataFrame:
+    """Frequent itemsets of the baskets (``name``, ``items``) of each name.
+
+    ``limits`` has the number of baskets of each name, and how many of them
+    must hold an itemset. Other names are left out.
+    """
+    spark = baskets.sparkSession
+    parts = {
+        name: max(1, min(blocks or math.ceil(n / BLOCK_BASKETS), count // BLOCK_COUNT))
+        for name, (n, count) in limits.items()
+    }
+    rows = [(name, n, count, parts[name]) for name, (n, count) in limits.items()]
+    limit = F.broadcast(spark.createDataFrame(rows, "name string, n long, least long, blocks int"))
+    placed = baskets.join(limit, "name")
+
+    # Few items are frequent: no more than a basket has on average, divided by the support.
+    items = placed.select("name", "least", F.explode("items").alias("item")).groupBy("name", "least", "item").count()
+    texts = pa.array(sorted(row.item for row in items.filter("count >= least").select("item").distinct().collect()), pa.string())
+
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "blocks").cast("int").alias("block")
+    numbered = placed.select("name", block, "items").mapInArrow(
+        lambda batches: _renamed(batches, lambda items: pc.index_in(items, value_set=texts)), "name string, block int, items array<int>"
     )
+    # Both passes read the blocks.
+    numbered = reliable_checkpoint(numbered)
+
+    def candidates(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        name = key[0].as_py()
+        sets = _frequent(*_item_bits(table), math.ceil(limits[name][1] / parts[name]))
+        return pa.table({"name": pa.array([name] * len(sets), pa.string()), "items": pa.array(sets, pa.list_(pa.int32()))})
+
+    def counts(key: tuple[pa.Scalar, ...], table: pa.Table, sets: pa.Table) -> pa.Table:
+        return sets.select(["name", "items"]).append_column("held", pa.array(_held(*_item_bits(table), sets["items"]), pa.int64()))
+
+    sets = numbered.groupBy("name", "block").applyInArrow(candidates, "name string, items array<int>").distinct()
+    sets = sets.join(limit, "name").select("name", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"), "items")
+    held = numbered.groupBy("name", "block").cogroup(sets.groupBy("name", "block"))
+    held = held.applyInArrow(counts, "name string, items array<int>, held long")
+    found = held.groupBy("name", "items").agg(F.sum("held").alias("freq")).join(limit, "name").filter("freq >= least")
+    found = found.select("name", "items", "freq", (F.col("freq") / F.col("n")).alias("support"))
     # The itemsets feed several joins; materialise them once so the mining
     # runs a single time and survives executor loss.
-    return reliable_checkpoint(found)
+    return reliable_checkpoint(
+        found.mapInArrow(lambda batches: _renamed(batches, texts.take), "name string, items array<string>, freq long, support double")
+    )
+
+
+def _renamed(batches: Iterable[pa.RecordBatch], rename: Callable[[pa.Array], pa.Array]) -> Iterator[pa.RecordBatch]:
+    """Put other values in the lists ``items``, without those that become null."""
+    for batch in batches:
+        lists = batch["items"]
+        values = rename(lists.flatten())
+        owner = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+        sizes = np.bincount(owner[values.is_valid().to_numpy(zero_copy_only=False)], minlength=len(lists))
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        at = batch.schema.get_field_index("items")
+        yield batch.set_column(at, "items", pa.ListArray.from_arrays(offsets, values.drop_null()))
+
+
+def _item_bits(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The items of a block in ascending order, and for each one bit per basket: whether it holds the item."""
+    lists = table["items"].combine_chunks()
+    basket = np.repeat(np.arange(len(lists)), lists.value_lengths())
+    items, row = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    bits = np.zeros((len(items), len(lists) // 64 + 1), np.uint64)
+    np.bitwise_or.at(bits, (row, basket // 64), np.uint64(1) << (basket % 64).astype(np.uint64))
+    return items, bits
+
+
+def _frequent(items: np.ndarray, bits: np.ndarray, least: int) -> list[list[int]]:
+    """Itemsets that ``least`` baskets hold, each grown from the one without its last item."""
+    found = []
+
+    def grow(start: list[int], items: np.ndarray, bits: np.ndarray) -> None:
+        often = np.bitwise_count(bits).sum(axis=1) >= least
+        items, bits = items[often], bits[often]
+        for at, item in enumerate(items.tolist()):
+            found.append([*start, item])
+            if at + 1 < len(items):
+                grow(found[-1], items[at + 1 :], bits[at + 1 :] & bits[at])
+
+    grow([], items, bits)
+    return found
+
+
+def _held(items: np.ndarray, bits: np.ndarray, sets: pa.ChunkedArray) -> np.ndarray:
+    """How many baskets hold each of the ``sets``."""
+    sets = sets.combine_chunks()
+    sizes = sets.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    # An item that no basket holds has a row without bits, the last one.
+    bits = np.vstack([bits, np.zeros_like(bits, shape=(1, bits.shape[1]))])
+    values = sets.flatten().to_numpy()
+    row = np.searchsorted(items, values)
+    row[~np.isin(values, items)] = len(items)
+    held = np.zeros(len(sets), np.int64)
+    for size in np.unique(sizes):
+        same = np.flatnonzero(sizes == size)
+        for some in np.split(same, range(COUNTED_SETS, len(same), COUNTED_SETS)):
+            both = bits[row[starts[some]]]
+            for at in range(1, size):
+                both &= bits[row[starts[some] + at]]
+            held[some] = np.bitwise_count(both).sum(axis=1)
+    return held
 
 
 def association_rules(itemsets: DataFrame) -> DataFrame:
@@ -153,28 +254,16 @@ def mine_rules_within(
 
     An itemset is frequent when ``min_support`` of its group's baskets hold it,
     and ``least`` of them at least; groups with fewer baskets have no rules.
-    Groups that need the same number of baskets, as all small ones do, are
-    mined together: their items are marked with the group, so no itemset spans
-    two. ``group`` should have few values, such as countries.
+    All groups are mined together. ``group`` should have few values, such as
+    countries.
     """
-    spark = baskets.sparkSession
     # One row per group.
     sizes = dict(baskets.groupBy(group).count().filter(F.col("count") >= least).collect())
-    together = defaultdict(list)
-    for name, n in sizes.items():
-        together[max(least, min_count(min_support, n))].append(name)
-
-    mark = F.concat(F.hex(group), F.lit(":"))
-    marked = baskets.select(group, F.transform("items", lambda item: F.concat(mark, item)).alias("items"))
-    found = [spark.createDataFrame([], ITEMSET_SCHEMA)]
-    for count, names in together.items():
-        n = sum(sizes[name] for name in names)
-        found.append(frequent_itemsets(marked.filter(F.col(group).isin(names)), count / n, n))
-
-    totals = spark.createDataFrame(list(sizes.items()), "name string, n long")
-    owner = F.unhex(F.substring_index(F.get("items", F.lit(0)), ":", 1)).cast("string")
-    itemsets = reduce(DataFrame.unionByName, found).withColumn("name", owner).join(F.broadcast(totals), "name")
-    itemsets = itemsets.select("items", (F.col("freq") / F.col("n")).alias("support"))
+    limits = {name: (n, max(least, min_count(min_support, n))) for name, n in sizes.items()}
+    itemsets = _itemsets_within(baskets.select(F.col(group).alias("name"), "items"), limits)
+    # Items are marked with their group, so that no rule looks up an itemset of another one.
+    mark = F.concat(F.hex("name"), F.lit(":"))
+    itemsets = itemsets.select(F.transform("items", lambda item: F.concat(mark, item)).alias("items"), "support")
     rules = filter_rules(association_rules(itemsets), min_lift, min_confidence)
 
     def plain(side: str) -> Column:
