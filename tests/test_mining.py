@@ -164,6 +164,18 @@ def test_itemsets_of_many_small_blocks(spark, monkeypatch):
     assert {tuple(r["items"]): r["freq"] for r in found} == frequent and len(found) == len(frequent)
 
 
+def test_sets_are_counted_in_blocks(spark, monkeypatch):
+    rng = random.Random(7)
+    baskets = [sorted({rng.choice("abcdefghij") for _ in range(5)}) for _ in range(300)]
+    sets = [["a"], ["a", "b"], ["b", "c", "d"], ["x"], ["a", "x"], list("abcdefghij")]
+    monkeypatch.setattr(mining, "BLOCK_BASKETS", 70)
+    monkeypatch.setattr(mining, "BLOCK_ITEMS", 5)
+    found, n = mining.set_counts(basket_frame(spark, baskets), spark.createDataFrame([(s,) for s in sets], "items array<string>"))
+    assert n == 300
+    got = [(tuple(r["items"]), r["freq"]) for r in found.collect()]
+    assert sorted(got) == sorted((tuple(s), sum(set(s) <= set(b) for b in baskets)) for s in sets)
+
+
 def test_rules_keep_item_text(spark):
     baskets = [["MUG ", "BOWL, BLUE"]] * 3 + [["MUG"]]
     rules = rules_of(spark, baskets, 0.5)

@@ -43,6 +43,9 @@ BLOCK_BASKETS = 100_000
 # alone would make very many candidates.
 BLOCK_COUNT = 50
 
+# Products of a block of that many baskets; with more, blocks are smaller.
+BLOCK_ITEMS = 10_000
+
 # Itemsets counted at once in a block.
 COUNTED_SETS = 1024
 
@@ -105,26 +108,15 @@ def _itemsets_within(baskets: DataFrame, limits: dict[str, tuple[int, int]], blo
     items = placed.select("name", "least", F.explode("items").alias("item")).groupBy("name", "least", "item").count()
     texts = pa.array(sorted(row.item for row in items.filter("count >= least").select("item").distinct().collect()), pa.string())
 
-    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "blocks").cast("int").alias("block")
-    numbered = placed.select("name", block, "items").mapInArrow(
-        lambda batches: _renamed(batches, lambda items: pc.index_in(items, value_set=texts)), "name string, block int, items array<int>"
-    )
-    # Both passes read the blocks.
-    numbered = reliable_checkpoint(numbered)
+    dealt = _dealt(_numbered(baskets.select("name", "items"), texts).join(limit, "name"))
 
     def candidates(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         name = key[0].as_py()
         sets = _frequent(*_item_bits(table), math.ceil(limits[name][1] / parts[name]))
         return pa.table({"name": pa.array([name] * len(sets), pa.string()), "items": pa.array(sets, pa.list_(pa.int32()))})
 
-    def counts(key: tuple[pa.Scalar, ...], table: pa.Table, sets: pa.Table) -> pa.Table:
-        return sets.select(["name", "items"]).append_column("held", pa.array(_held(*_item_bits(table), sets["items"]), pa.int64()))
-
-    sets = numbered.groupBy("name", "block").applyInArrow(candidates, "name string, items array<int>").distinct()
-    sets = sets.join(limit, "name").select("name", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"), "items")
-    held = numbered.groupBy("name", "block").cogroup(sets.groupBy("name", "block"))
-    held = held.applyInArrow(counts, "name string, items array<int>, held long")
-    found = held.groupBy("name", "items").agg(F.sum("held").alias("freq")).join(limit, "name").filter("freq >= least")
+    sets = dealt.groupBy("name", "block").applyInArrow(candidates, "name string, items array<int>").distinct()
+    found = _counted(dealt, sets.join(limit, "name")).join(limit, "name").filter("freq >= least")
     found = found.select("name", "items", "freq", (F.col("freq") / F.col("n")).alias("support"))
     # The itemsets feed several joins; materialise them once so the mining
     # runs a single time and survives executor loss.
@@ -133,6 +125,50 @@ def _itemsets_within(baskets: DataFrame, limits: dict[str, tuple[int, int]], blo
     )
 
 
+def set_counts(baskets: DataFrame, sets: DataFrame) -> tuple[DataFrame, int]:
+    """How many of the baskets (``items``) hold each of the distinct ``sets`` (sorted ``items``, not empty).
+
+    Returns ``items`` and ``freq``, and the number of baskets, which are read once.
+    """
+    # The products that the sets name.
+    names = sets.select(F.explode("items").alias("item")).distinct().collect()
+    texts = pa.array(sorted(row.item for row in names), pa.string())
+    numbered = _numbered(baskets.select(F.lit("").alias("name"), "items"), texts)
+    n = numbered.count()
+    # A block has a bit for each product and basket.
+    blocks = F.lit(math.ceil(max(1, n) / BLOCK_BASKETS * max(1, len(texts) / BLOCK_ITEMS))).alias("blocks")
+    wanted = _numbered(sets.select(F.lit("").alias("name"), "items"), texts)
+    found = _counted(_dealt(numbered.select("*", blocks)), wanted.select("*", blocks))
+    return found.select("items", "freq").mapInArrow(lambda batches: _renamed(batches, texts.take), "items array<string>, freq long"), n
+
+
+def _numbered(baskets: DataFrame, texts: pa.Array) -> DataFrame:
+    """Baskets (``name``, ``items``) with each item's place in ``texts`` in its stead, and without other items."""
+    return reliable_checkpoint(
+        baskets.mapInArrow(
+            lambda batches: _renamed(batches, lambda items: pc.index_in(items, value_set=texts)), "name string, items array<int>"
+        )
+    )
+
+
+def _dealt(baskets: DataFrame) -> DataFrame:
+    """Deal stored baskets to ``blocks`` blocks of about the same size."""
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "blocks").cast("int").alias("block")
+    return baskets.select("name", block, "items")
+
+
+def _counted(dealt: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``freq`` to the ``sets`` (``name``, ``items``, ``blocks``): how many baskets of all blocks hold them."""
+
+    def counts(key: tuple[pa.Scalar, ...], table: pa.Table, sets: pa.Table) -> pa.Table:
+        return sets.select(["name", "items"]).append_column("held", pa.array(_held(*_item_bits(table), sets["items"]), pa.int64()))
+
+    sets = sets.select("name", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"), "items")
+    held = dealt.groupBy("name", "block").cogroup(sets.groupBy("name", "block"))
+    held = held.applyInArrow(counts, "name string, items array<int>, held long")
+    return held.groupBy("name", "items").agg(F.sum("held").alias("freq"))
+
+
 def _renamed(batches: Iterable[pa.RecordBatch], rename: Callable[[pa.Array], pa.Array]) -> Iterator[pa.RecordBatch]:
     """Put other values in the lists ``items``, without those that become null."""
     for batch in batches:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import lift_weight, parse_itemset, rule_label, strip_text
 from tillroll.operators.baskets import holding
+from tillroll.operators.mining import set_counts
 from tillroll.session import reliable_checkpoint
 
 RECOMMEND_COLUMNS = ("product", "best_support", "best_confidence", "best_lift")
@@ -111,15 +112,14 @@ def check_rules(rules: DataFrame, baskets: DataFrame) -> DataFrame:
     and where a side that they divide by is in no basket.
     """
     items = F.array_distinct(F.flatten(F.transform("items", parse_itemset)))
-    baskets = reliable_checkpoint(baskets.select(items.alias("items")))
-    total = baskets.count()
     sides = {"a": F.col("antecedent_items"), "c": F.col("consequent_items"), "both": F.concat("antecedent_items", "consequent_items")}
     rules = rules.select("*", *[F.array_sort(F.array_distinct(side)).alias(f"_{name}") for name, side in sides.items()])
-    wanted = rules.select(F.explode(F.array(*[f"_{name}" for name in sides])).alias("wanted")).filter(F.size("wanted") > 0)
-    held = reliable_checkpoint(holding(baskets, wanted.distinct()).groupBy("wanted").count())
+    wanted = rules.select(F.explode(F.array(*[f"_{name}" for name in sides])).alias("items")).filter(F.size("items") > 0)
+    held, total = set_counts(baskets.select(items.alias("items")), wanted.distinct())
+    held = reliable_checkpoint(held)
     for name in sides:
-        share = (F.coalesce("count", F.lit(0)) / F.lit(float(total or 1))).alias(f"_s_{name}")
-        rules = rules.join(held.withColumnRenamed("wanted", f"_{name}"), f"_{name}", "left").select(rules["*"], share)
+        share = (F.coalesce("freq", F.lit(0)) / F.lit(float(total or 1))).alias(f"_s_{name}")
+        rules = rules.join(held.withColumnRenamed("items", f"_{name}"), f"_{name}", "left").select(rules["*"], share)
     full = (F.size("_a") > 0) & (F.size("_c") > 0)
     confidence = F.when(full, F.try_divide("_s_both", "_s_a"))
     return rules.select(
