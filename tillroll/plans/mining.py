@@ -251,7 +251,7 @@ LEFT JOIN segments USING (customer_id) WHERE rank <= 10
 
 def mining_baskets(lines: DataFrame) -> DataFrame:
     """Baskets of ``lines``, materialised once: the emptiness check, the
-    basket count and FP-growth's passes all read the same stored rows
+    basket count and the mining's passes all read the same stored rows
     instead of re-running the scan and the shuffle by invoice."""
     return reliable_checkpoint(basket_ops.baskets(lines))
 
