@@ -104,18 +104,30 @@ def read_sheets(spark: SparkSession, data_dir: str, tag: str | None = None) -> D
 # Copies of one line that are written by the same task.
 LINE_COPIES = 100_000
 
+# Groups of days by their hash, so that no text in the date column makes them too many to send to every task.
+DAY_GROUPS = 65_536
+
 
 def merge_sheets(first: DataFrame, second: DataFrame) -> DataFrame:
     """Union two sheets of line columns without counting shared lines twice.
 
     A line comes out as often as in the sheet that has it more often, so lines
     repeated within a sheet stay repeated. Nulls are equal, and so are NaNs.
+
+    Only lines of days that both sheets have are compared; the others are not
+    moved.
     """
     both = first.withColumn("_second", F.lit(False)).unionByName(second.withColumn("_second", F.lit(True)))
+    day = F.substring(F.col("invoicedate").cast("string"), 1, 10)
+    both = both.withColumn("_day", F.pmod(F.xxhash64(day), F.lit(DAY_GROUPS)))
+    days = both.groupBy("_day").agg(F.bool_or("_second").alias("_any"), F.bool_and("_second").alias("_all"))
+    shared = F.broadcast(days.filter("_any AND NOT _all").select("_day"))
+    apart = both.join(shared, "_day", "left_anti").select(*LINE_NAMES)
+
     copies = F.greatest(F.count_if("_second"), F.count_if(~F.col("_second")))
-    lines = both.groupBy(*LINE_NAMES).agg(copies.alias("_copies"))
+    lines = both.join(shared, "_day", "left_semi").groupBy(*LINE_NAMES).agg(copies.alias("_copies"))
     # A line with very many copies is dealt to several tasks.
     lines = lines.withColumn("_part", F.explode(F.sequence(F.lit(0), F.expr(f"(_copies - 1) div {LINE_COPIES}"))))
     lines = lines.repartition(*LINE_NAMES, "_part")
     rest = F.least(F.col("_copies") - F.col("_part") * LINE_COPIES, F.lit(LINE_COPIES))
-    return lines.select(*LINE_NAMES, F.explode(F.sequence(F.lit(1), rest)).alias("_copy")).drop("_copy")
+    return apart.unionByName(lines.select(*LINE_NAMES, F.explode(F.sequence(F.lit(1), rest)).alias("_copy")).drop("_copy"))
