@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from tillroll.operators.reports import country_rollup
 from tillroll.sources.sheets import LINE_COLUMNS, merge_sheets
 
 LINES = ", ".join(f"{name} {kind.simpleString()}" for name, kind in LINE_COLUMNS)
@@ -17,3 +20,13 @@ def test_merging_leaves_lines_of_unshared_days_in_place(spark):
     shared = sale("x", date="2010-01-31 10:00:00")
     sheets = [spark.createDataFrame([*rows, shared], LINES).coalesce(1) for rows in (first, second)]
     assert [tuple(row) for row in merge_sheets(*sheets).collect()] == [*first, *second, shared]
+
+
+def test_country_rollup_does_not_multiply_lines(spark, capsys):
+    lines = spark.createDataFrame([sale(1), sale(1), sale(2, "B")], LINES).withColumn("total_revenue", F.lit(2.0))
+    rollup = country_rollup(lines)
+    rows = [(row.kind, row.stockcode, row.customer_id, row.invoice, row.description) for row in rollup.collect()]
+    keys = [("customer", None, 7.0, None, None), ("invoice", None, None, "1", None), ("invoice", None, None, "2", None)]
+    assert sorted(rows, key=repr) == [*keys, ("product", "A", None, None, "MUG"), ("product", "B", None, None, "MUG")]
+    rollup.explain()
+    assert "Expand" not in capsys.readouterr().out

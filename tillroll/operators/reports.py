@@ -163,58 +163,45 @@ def _segment_counts(mix: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def country_rollup(lines: DataFrame) -> DataFrame:
-    """Compact per-country aggregates of the clean lines in one pass.
-
-    One grouping-sets aggregation (one scan, one shuffle) yields three kinds
-    of rows, told apart by ``kind``: per (country, stockcode) the greatest
-    description and exact revenue; per (country, customer_id) one row; per
-    (country, invoice) one row. Every country figure, overall figure and top
-    product can be derived from these rows, whose count is bounded by the
-    distinct keys rather than by the lines.
+    """Compact per-country aggregates of the clean lines.
+
+    Three kinds of rows, told apart by ``kind``: per (country, stockcode) the
+    greatest description and exact revenue; per (country, customer_id) one
+    row; per (country, invoice) one row. Every country figure, overall figure
+    and top product can be derived from these rows, whose count is bounded by
+    the distinct keys rather than by the lines. Each kind reads only its own
+    columns, and lines are aggregated before they are moved or sorted.
     """
-    projected = lines.select(
-        "country", "stockcode", "description", "customer_id", "invoice", money("total_revenue").alias("_money")
-    )
-    return lines.sparkSession.sql(
-        """
-        SELECT country, stockcode, customer_id, invoice,
-               CASE grouping_id(country, stockcode, customer_id, invoice)
-                    WHEN 3 THEN 'product' WHEN 5 THEN 'customer' ELSE 'invoice' END AS kind,
-               max(description) AS description,
-               sum(_money) AS revenue
-        FROM {lines}
-        GROUP BY GROUPING SETS ((country, stockcode), (country, customer_id), (country, invoice))
-        """,
-        lines=projected,
-    )
+    # Few descriptions are left to compare once their revenue is added up.
+    sold = lines.groupBy("country", "stockcode", "description").agg(F.sum(money("total_revenue")).alias("revenue"))
+    products = sold.groupBy("country", "stockcode").agg(F.max("description").alias("description"), F.sum("revenue").alias("revenue"))
+    rollup = products.withColumn("kind", F.lit("product"))
+    for kind, key in (("customer", "customer_id"), ("invoice", "invoice")):
+        keys = lines.select("country", key).distinct().withColumn("kind", F.lit(kind))
+        rollup = rollup.unionByName(keys, allowMissingColumns=True)
+    return rollup
 
 
 def country_overview(lines: DataFrame, segments: DataFrame, all_label: str = "All") -> DataFrame:
     """One row per country plus an overall row: headline figures, segment
     counts and the top stock code.
 
-    :func:`country_rollup` reads the clean lines once and is stored; all
-    figures come from it. The overall row is told apart by a flag, so a
+    :func:`country_rollup` is stored, and all figures come from it. The overall row is told apart by a flag, so a
     country may bear its label.
     """
     rollup = reliable_checkpoint(country_rollup(lines))
     products = rollup.filter(F.col("kind") == "product")
     customers = rollup.filter((F.col("kind") == "customer") & F.col("customer_id").isNotNull())
 
-    # Per country and overall in one aggregation over the compact rows.
-    figures = lines.sparkSession.sql(
-        """
-        SELECT CASE WHEN grouping(country) = 1 THEN {all_label} ELSE country END AS country,
-               sum(revenue) FILTER (WHERE kind = 'product') AS _revenue,
-               count(DISTINCT customer_id) FILTER (WHERE kind = 'customer') AS total_customers,
-               count(DISTINCT invoice) FILTER (WHERE kind = 'invoice') AS _invoices,
-               grouping(country) AS _overall
-        FROM {rollup}
-        GROUP BY GROUPING SETS ((country), ())
-        """,
-        rollup=rollup,
-        all_label=all_label,
-    ).filter(F.col("country").isNotNull() | (F.col("_overall") == 1))
+    # A country has one row for each of its customers and invoices; only the overall figures need distinct counts.
+    revenue = F.sum("revenue").alias("_revenue")
+    figures = rollup.filter(F.col("country").isNotNull()).groupBy("country", F.lit(0).alias("_overall")).agg(
+        revenue, F.count("customer_id").alias("total_customers"), F.count("invoice").alias("_invoices")
+    )
+    overall = rollup.groupBy(F.lit(all_label).alias("country"), F.lit(1).alias("_overall")).agg(
+        revenue, F.count_distinct("customer_id").alias("total_customers"), F.count_distinct("invoice").alias("_invoices")
+    )
+    figures = figures.unionByName(overall)
     kpi = figures.select(
         "country",
         "_overall",
