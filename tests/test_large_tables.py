@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tillroll.operators.activity import next_purchases
+from tillroll.operators.cleaning import with_invoice_date
 from tillroll.operators.reports import country_rollup
 from tillroll.sources.sheets import LINE_COLUMNS, merge_sheets
 
@@ -30,3 +32,11 @@ def test_country_rollup_does_not_multiply_lines(spark, capsys):
     assert sorted(rows, key=repr) == [*keys, ("product", "A", None, None, "MUG"), ("product", "B", None, None, "MUG")]
     rollup.explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_next_purchases_are_paired_without_looking_up_customers(spark, capsys):
+    lines = spark.createDataFrame([sale(n, date=f"2010-01-{n + 1:02} 10:00:00") for n in range(3)], LINES)
+    found = next_purchases(with_invoice_date(lines).withColumn("total_revenue", F.lit(2.0)))
+    assert [tuple(row) for row in found.collect()] == [("MUG", "MUG", 1.0, 1.0, 1.0)]
+    found.explain()
+    assert "customer_id" not in capsys.readouterr().out

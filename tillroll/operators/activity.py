@@ -64,28 +64,36 @@ def unusual_days(lines: DataFrame, weeks: int = 8, limit: float = 7) -> DataFram
     return rows.filter(far).select("country", "day", "lines", "usual_lines", "spread")
 
 
+def _only(values: str, known: list[str]) -> Column:
+    return F.filter(values, lambda value: value.isin(known))
+
+
 def next_purchases(lines: DataFrame, percent: int = 2) -> DataFrame:
     """Products that customers buy on the invoice after one with a given product.
 
     A step is an invoice and the same customer's next one. Pairs found in at
     least ``percent`` of 100 steps with a lift of 1 or more are returned:
     ``product``, ``next_product``, ``support``, ``confidence`` and ``lift``.
-    Only products that are frequent by themselves are paired.
+    Only products that are frequent by themselves are paired, within each
+    step's row.
     """
     rows = dated_customer_lines(lines).filter("invoice IS NOT NULL").withColumn("product", strip_text("description")).filter("product != ''")
-    visits = rows.groupBy("customer_id", "invoice").agg(F.max("invoice_date").alias("at"))
+    visits = rows.groupBy("customer_id", "invoice").agg(F.max("invoice_date").alias("at"), F.collect_set("product").alias("product"))
     order = Window.partitionBy("customer_id").orderBy("at", "invoice")
-    steps = visits.select("customer_id", "invoice", F.lead("invoice").over(order).alias("next")).filter("next IS NOT NULL")
+    steps = visits.select("product", F.lead("product").over(order).alias("next_product")).filter("next_product IS NOT NULL")
     steps = reliable_checkpoint(steps)
     total = steps.count()
-    items = reliable_checkpoint(rows.select("customer_id", "invoice", "product").distinct())
-    first = steps.join(items, ["customer_id", "invoice"]).select("customer_id", "next", "product")
-    second = steps.select("customer_id", "next").join(items.withColumnRenamed("invoice", "next"), ["customer_id", "next"])
-    second = second.withColumnRenamed("product", "next_product")
-    counts = [side.groupBy(name).agg(F.count("*").alias(n)).filter(F.col(n) * 100 >= percent * total) for side, name, n in ((first, "product", "n_first"), (second, "next_product", "n_next"))]
-    pairs = first.join(counts[0], "product").join(second.join(counts[1], "next_product"), ["customer_id", "next"])
-    pairs = pairs.groupBy("product", "next_product").agg(F.count("*").alias("n"), F.first("n_first").alias("n_first"), F.first("n_next").alias("n_next"))
-    kept = pairs.filter((F.col("n") * 100 >= percent * total) & (F.col("n") * total >= F.col("n_first") * F.col("n_next")))
+    pairs, counts = steps, {}
+    for side, n in (("product", "n_first"), ("next_product", "n_next")):
+        often = steps.select(F.explode(side).alias(side)).groupBy(side).agg(F.count("*").alias(n)).filter(F.col(n) * 100 >= percent * total)
+        counts[side] = often = reliable_checkpoint(often)
+        # Few products are frequent: no more than an invoice has on average, divided by the share.
+        pairs = pairs.withColumn(side, _only(side, [row[side] for row in often.collect()]))
+    pairs = pairs.select(F.explode("product").alias("product"), "next_product").select("product", F.explode("next_product").alias("next_product"))
+    pairs = pairs.groupBy("product", "next_product").agg(F.count("*").alias("n")).filter(F.col("n") * 100 >= percent * total)
+    for side, often in counts.items():
+        pairs = pairs.join(often, side)
+    kept = pairs.filter(F.col("n") * total >= F.col("n_first") * F.col("n_next"))
     return kept.select(
         "product",
         "next_product",
