@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.activity import next_purchases
 from tillroll.operators.cleaning import with_invoice_date
 from tillroll.operators.reports import country_rollup
+from tillroll.operators.returns import net_of_returns
 from tillroll.sources.sheets import LINE_COLUMNS, merge_sheets
 
 LINES = ", ".join(f"{name} {kind.simpleString()}" for name, kind in LINE_COLUMNS)
@@ -40,3 +41,11 @@ def test_next_purchases_are_paired_without_looking_up_customers(spark, capsys):
     assert [tuple(row) for row in found.collect()] == [("MUG", "MUG", 1.0, 1.0, 1.0)]
     found.explain()
     assert "customer_id" not in capsys.readouterr().out
+
+
+def test_lines_of_products_never_returned_stay_in_place(spark):
+    kept = [sale(n, f"code {n * 7 % 40}", customer=float(n % 3)) for n in range(40)]
+    lines = with_invoice_date(spark.createDataFrame([*kept, sale("x")], LINES).coalesce(1))
+    matches = spark.createDataFrame([(7.0, "A", 1)], "customer_id double, stockcode string, matched bigint")
+    net = [(row.invoice, row.returned_quantity, row.net_revenue) for row in net_of_returns(lines, matches).collect()]
+    assert net == [*[(str(n), 0, 2.0) for n in range(40)], ("x", 1, 0.0)]

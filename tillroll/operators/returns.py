@@ -18,6 +18,9 @@ from tillroll.operators.cleaning import has_customer, is_cancellation, with_invo
 
 KEYS = ["customer_id", "stockcode"]
 
+# Numbers of 64 bits that tell which products may have been returned, sent to every task.
+FILTER_WORDS = 1 << 20
+
 
 def returned_lines(raw: DataFrame) -> DataFrame:
     """Units that customers sent back: cancelled lines with a quantity below zero, by date."""
@@ -25,6 +28,19 @@ def returned_lines(raw: DataFrame) -> DataFrame:
     return rows.select(*KEYS, "invoice_date", (-F.col("quantity")).alias("units"))
 
 
+def _with_hint(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``_maybe`` to ``rows``: false only where ``keys`` lacks the customer and stock code.
+
+    Every key sets the bit at its hash. However many keys there are, the bits
+    fit every task, so most rows are told apart without being moved.
+    """
+    place = F.pmod(F.xxhash64(*KEYS), F.lit(64 * FILTER_WORDS))
+    word, bit = F.shiftright(place, 6).alias("_word"), place.bitwiseAND(63).cast("int").alias("_bit")
+    bits = keys.select(word, bit).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    hinted = rows.select("*", word, bit).join(F.broadcast(bits), "_word", "left")
+    return hinted.withColumn("_maybe", F.coalesce(F.getbit("_bits", "_bit") == 1, F.lit(False))).drop("_word", "_bit", "_bits")
+
+
 def matched_returns(lines: DataFrame, returned: DataFrame) -> DataFrame:
     """Units returned per customer, stock code and date that have a purchase behind them.
 
@@ -35,6 +51,7 @@ def matched_returns(lines: DataFrame, returned: DataFrame) -> DataFrame:
     bought = lines.select(*KEYS, "invoice_date", F.col("quantity").alias("bought"), F.lit(0).cast("bigint").alias("returned"))
     sent = returned.select(*KEYS, "invoice_date", F.lit(0).cast("bigint").alias("bought"), F.col("units").alias("returned"))
     # Products that were never returned need no running sums.
+    bought = _with_hint(bought, sent).filter("_maybe").drop("_maybe")
     rows = bought.join(sent.select(*KEYS).distinct(), KEYS, "left_semi").unionByName(sent)
     days = rows.dropna(subset=[*KEYS, "invoice_date"]).groupBy(*KEYS, "invoice_date").agg(F.sum("bought").alias("bought"), F.sum("returned").alias("returned"))
     so_far = Window.partitionBy(*KEYS).orderBy("invoice_date")
@@ -48,15 +65,17 @@ def net_of_returns(lines: DataFrame, matches: DataFrame) -> DataFrame:
     """Add ``returned_quantity`` and ``net_revenue`` to clean lines, by the ``matches`` of ``matched_returns``.
 
     Lines of one date give back units in order of invoice, price, quantity,
-    description and country.
+    description and country. Lines of products without a match stay where they are.
     """
-    totals = matches.groupBy(*KEYS).agg(F.sum("matched").alias("_matched"))
+    totals = matches.groupBy(*KEYS).agg(F.sum("matched").alias("_matched")).filter("_matched > 0")
+    hinted = _with_hint(lines, totals)
+    kept = hinted.filter("NOT _maybe").select(*lines.columns, F.lit(0).cast("bigint").alias("returned_quantity"))
     order = [F.asc_nulls_first(name) for name in ("invoice_date", "invoice", "price", "quantity", "description", "country")]
     earlier = Window.partitionBy(*KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     dated = F.when(F.col("invoice_date").isNotNull(), F.col("quantity")).otherwise(0)
-    rows = lines.join(totals, KEYS, "left").withColumn("_before", F.coalesce(F.sum(dated).over(earlier), F.lit(0)))
+    rows = hinted.filter("_maybe").join(totals, KEYS, "left").withColumn("_before", F.coalesce(F.sum(dated).over(earlier), F.lit(0)))
     taken = F.least(dated, F.greatest(F.lit(0), F.coalesce("_matched", F.lit(0)) - F.col("_before"))).cast("bigint")
-    rows = rows.withColumn("returned_quantity", taken)
+    rows = kept.unionByName(rows.select(*lines.columns, taken.alias("returned_quantity")))
     left = F.col("quantity") - F.col("returned_quantity")
     revenue = F.coalesce(line_revenue(left, "price").cast("double"), left * null_if_nan("price"))
-    return rows.withColumn("net_revenue", revenue).drop("_matched", "_before")
+    return rows.withColumn("net_revenue", revenue)
