@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
+from tillroll.operators import companions as ops
 from tillroll.operators.companions import BASKET_WEIGHT, bundles, companions
 
 
@@ -50,6 +52,24 @@ def test_offers_equal_brute_force(spark, k, doubt):
         assert [score for _, score in got[item]] == pytest.approx([score for _, score in offers])
 
 
+def test_pairs_are_summed_before_they_are_moved(spark, monkeypatch):
+    # 600 baskets of 15 pairs each, but only 36 different pairs, a product with itself included.
+    rng = random.Random(9)
+    baskets = [rng.sample(range(1, 9), 6) for _ in range(600)]
+    lines = [(f"b{at}", item) for at, basket in enumerate(baskets) for item in [*basket, basket[0]]]
+    rng.shuffle(lines)
+    batches = pa.table({"invoice": [line[0] for line in lines], "number": [line[1] for line in lines]}).to_batches(1000)
+    monkeypatch.setattr(ops, "SUMMED_PAIRS", 20)
+    found = [tuple(row.values()) for batch in ops._pair_weights(iter(batches), 9) for row in batch.to_pylist()]
+    want = {(a, b): BASKET_WEIGHT // 6 * sum({a, b} <= set(basket) for basket in baskets) for a in range(1, 9) for b in range(a, 9)}
+    assert len(found) == 36 and {(a, b): together for a, b, together in found} == want
+    # Baskets dealt to many parts give the same offers.
+    monkeypatch.setattr(ops, "PART_LINES", 30)
+    baskets = [[f"item {n}" for n in basket] for basket in baskets[:40]]
+    got = [(row.item, row.product) for row in companions(sold_frame(spark, baskets), 3).orderBy("item", "rank").collect()]
+    assert got == [(item, name) for item, offers in expected_offers(baskets, 3, 50.0).items() for name, _ in offers]
+
+
 def test_offers_of_few_products(spark):
     # A product without an invoice is offered and gets offers too.
     rows = [("1", "a"), ("1", "a"), ("1", "b"), (None, "c")]

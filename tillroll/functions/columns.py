@@ -27,6 +27,7 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # four ASCII information separators.
 _WS = r"[\s\x{1c}-\x{1f}]"
 _EDGE_WS = r"(?U)^" + _WS + r"+|" + _WS + r"+$"
+_WS_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # Decimal text with an optional exponent; no type suffixes, no infinity.
 _DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -155,7 +156,7 @@ def itemset_text(col: Column | str) -> Column:
 
 def strip_text(col: Column | str) -> Column:
     """Remove surrounding white space, Unicode included."""
-    return F.regexp_replace(_c(col), _EDGE_WS, "")
+    return F.btrim(_c(col), F.lit(_WS_CHARACTERS))
 
 
 def parse_itemset(col: Column | str) -> Column:

@@ -7,6 +7,11 @@ leaning towards what baskets hold in general while little is known about it.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +24,12 @@ from tillroll.session import reliable_checkpoint
 # goes together than a large one.
 BASKET_WEIGHT = 1_000_000
 
+# Lines of the baskets whose pairs one task sums.
+PART_LINES = 4_000_000
+
+# Pairs of products summed at once in a task.
+SUMMED_PAIRS = 2_000_000
+
 
 def companions(sold: DataFrame, k: int = 10, doubt: float = 50.0) -> DataFrame:
     """The ``k`` products to offer with every product of ``sold`` (``invoice``, ``item``).
@@ -29,20 +40,19 @@ def companions(sold: DataFrame, k: int = 10, doubt: float = 50.0) -> DataFrame:
     product. A product without an invoice gets the most common ones. There are
     fewer offers only if fewer other products exist.
 
-    Pairs are counted within each basket, so a basket costs the square of its
-    distinct products; the counts are aggregated before they are shuffled.
+    Pairs are summed within parts of the baskets, and only the sums are
+    shuffled; there are no more of them in a part than pairs of products.
     """
-    names = exact_rank(sold.select("item").distinct(), [F.col("item")], "number")
-    numbered = sold.filter("invoice IS NOT NULL").join(names, "item")
-    baskets = numbered.groupBy("invoice").agg(F.sort_array(F.collect_set("number")).alias("items"))
-    baskets = reliable_checkpoint(baskets.select("items", F.floor(F.lit(BASKET_WEIGHT) / F.size("items")).alias("weight")))
-    stats = _shares(names, baskets)
-
-    placed = baskets.select("weight", "items", F.posexplode("items").alias("at", "a"))
-    later = F.slice("items", F.col("at") + 2, F.size("items"))
-    pairs = placed.select("weight", "a", F.explode(later).alias("b")).groupBy("a", "b").agg(F.sum("weight").alias("together"))
-    ways = F.array(F.struct(F.col("a"), F.col("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    named = exact_rank(sold.groupBy("item").agg(F.count("invoice").alias("lines")), [F.col("item")], "number")
+    names = named.select("item", "number")
+    lines, last = named.agg(F.sum("lines"), F.max("number")).first()
+    numbered = sold.filter("invoice IS NOT NULL").join(names, "item").select("invoice", "number")
+    parts = numbered.repartition(math.ceil((lines or 1) / PART_LINES), "invoice")
+    pairs = parts.mapInArrow(lambda batches: _pair_weights(batches, (last or 0) + 1), "a long, b long, together long")
+    pairs = reliable_checkpoint(pairs.groupBy("a", "b").agg(F.sum("together").alias("together")))
+    ways = F.array_distinct(F.array(F.struct(F.col("a"), F.col("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
     pairs = pairs.select(F.explode(ways).alias("pair"), "together").select("pair.*", "together")
+    stats = _shares(names, pairs)
 
     # Products that never met the item rank by their general share, so the first k + 1 of these are enough.
     common = [row.number for row in stats.orderBy(F.desc("share"), "number").limit(k + 1).collect()]
@@ -59,11 +69,45 @@ def companions(sold: DataFrame, k: int = 10, doubt: float = 50.0) -> DataFrame:
     return ranked.select("item", F.col("rank").cast("int"), "product", "score")
 
 
-def _shares(names: DataFrame, baskets: DataFrame) -> DataFrame:
+def _pair_weights(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """For products ``a`` <= ``b``, the weight of the baskets that hold both; ``a`` = ``b`` gives the product's own.
+
+    The lines (``invoice``, ``number``) are all those of their invoices, and numbers are below ``width``.
+    """
+    batches = list(batches)
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    basket = table["invoice"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    held = np.sort(basket * width + table["number"].to_numpy())
+    basket, item = np.divmod(held[np.diff(held, prepend=-1) > 0], width)
+    sizes = np.bincount(basket)
+    weight = (BASKET_WEIGHT // sizes)[basket]
+    # How many products of the basket come after each one.
+    later = np.cumsum(sizes)[basket] - np.arange(len(basket)) - 1
+    by_item = np.argsort(item, kind="stable")
+    rows = max(1, SUMMED_PAIRS // width)
+    for first in range(0, width, rows):
+        own = by_item[slice(*np.searchsorted(item, [first, first + rows], sorter=by_item))]
+        if not len(own):
+            continue
+        own = own[np.argsort(-later[own], kind="stable")]
+        row, added, left = (item[own] - first) * width, weight[own], -later[own]
+        sums = np.zeros(rows * width, np.int64)
+        for step in range(1 - left[0]):
+            some = np.searchsorted(left, -step, side="right")
+            np.add.at(sums, row[:some] + item[own[:some] + step], added[:some])
+        met = np.flatnonzero(sums)
+        yield pa.record_batch({"a": met // width + first, "b": met % width, "together": sums[met]})
+
+
+def _shares(names: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per product: the ``weight`` of its baskets, and its ``share`` of what lies beside other products."""
-    held = baskets.select("weight", (F.size("items") - 1).alias("others"), F.explode("items").alias("number"))
-    sums = held.groupBy("number").agg(F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("others")).alias("beside"))
-    total = baskets.agg(F.sum(F.col("weight") * F.size("items"))).first()[0] or 1
+    same = F.col("a") == F.col("b")
+    sums = pairs.groupBy(F.col("a").alias("number")).agg(
+        F.sum(F.when(same, F.col("together"))).alias("weight"), F.sum(F.when(~same, F.col("together"))).alias("beside")
+    )
+    total = pairs.filter(same).agg(F.sum("together")).first()[0] or 1
     share = F.coalesce("beside", F.lit(0)) / F.lit(total)
     return reliable_checkpoint(names.join(sums, "number", "left").select("number", "item", F.coalesce("weight", F.lit(0)).alias("weight"), share.alias("share")))
 

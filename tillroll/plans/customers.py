@@ -142,9 +142,12 @@ def recommend_any_product(spark: SparkSession, data_dir: str, days: int = 90, k:
     later baskets can judge them.
     """
     lines = dated_customer_lines(clean_lines(spark, data_dir))
-    sold = lines.select("invoice", strip_text("description").alias("item"), "invoice_date").filter("item != ''")
-    sold = reliable_checkpoint(sold.groupBy("invoice", "item").agg(F.min("invoice_date").alias("since")))
-    now = F.lit(lines.agg(F.max("invoice_date")).first()[0]).cast("timestamp_ntz")
+    sold = lines.select("invoice", strip_text("description").alias("item"), "invoice_date")
+    # Blank items stay until the latest time is known, so that the lines are read once.
+    sold = sold.groupBy("invoice", "item").agg(F.min("invoice_date").alias("since"), F.max("invoice_date").alias("until"))
+    sold = reliable_checkpoint(sold)
+    now = F.lit(sold.agg(F.max("until")).first()[0]).cast("timestamp_ntz")
+    sold = sold.filter("item != ''")
     times = (now - F.expr(f"INTERVAL '{days * 24}' HOUR"), now)
     earlier, latest = (companions(sold.filter(F.col("since") <= time), k).withColumn("as_of", time) for time in times)
     return earlier.unionByName(latest).select("as_of", "item", "rank", "product", "score")
