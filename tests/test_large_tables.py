@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tillroll.operators.activity import next_purchases
+from tillroll.operators.baskets import numbered_baskets
 from tillroll.operators.cleaning import with_invoice_date
+from tillroll.operators.companions import bundles
+from tillroll.operators.mining import frequent_itemsets
 from tillroll.operators.reports import country_rollup
 from tillroll.operators.returns import net_of_returns
 from tillroll.sources.sheets import LINE_COLUMNS, merge_sheets
@@ -49,3 +52,18 @@ def test_lines_of_products_never_returned_stay_in_place(spark):
     matches = spark.createDataFrame([(7.0, "A", 1)], "customer_id double, stockcode string, matched bigint")
     net = [(row.invoice, row.returned_quantity, row.net_revenue) for row in net_of_returns(lines, matches).collect()]
     assert net == [*[(str(n), 0, 2.0) for n in range(40)], ("x", 1, 0.0)]
+
+
+def test_baskets_for_mining_leave_lines_in_place_and_rare_items_out(spark):
+    rows = [("1", "B"), ("1", "A"), ("2", "A"), ("1", "B"), ("2", "B"), ("2", "rare"), ("3", "once"), (None, "A"), ("4", None), ("5", "A")]
+    lines = spark.createDataFrame(rows, "invoice string, description string").coalesce(1)
+    found = numbered_baskets(lines, 0.5)
+    assert (found.names.to_pylist(), found.total) == (["A", "B"], 4)
+    assert [tuple(row) for row in found.rows.collect()] == [("1", [1, 0]), ("2", [0]), ("1", [1]), ("2", [1]), ("5", [0])]
+    itemsets = frequent_itemsets(found.rows, 0.5, found.total, names=found.names)
+    assert {(*row["items"], row["freq"], row["support"]) for row in itemsets.collect()} == {("A", 3, 0.75), ("B", 2, 0.5), ("A", "B", 2, 0.5)}
+    rules = spark.createDataFrame([(["A"], ["B"])], "antecedents array<string>, consequents array<string>")
+    assert [tuple(row) for row in bundles(rules, found.rows, found.names).collect()] == [(["A", "B"], 2, 1)]
+
+    none = numbered_baskets(lines.limit(0), 0.5)
+    assert (none.total, none.rows.count()) == (0, 0)

@@ -112,21 +112,27 @@ def _shares(names: DataFrame, pairs: DataFrame) -> DataFrame:
     return reliable_checkpoint(names.join(sums, "number", "left").select("number", "item", F.coalesce("weight", F.lit(0)).alias("weight"), share.alias("share")))
 
 
-def bundles(rules: DataFrame, baskets: DataFrame) -> DataFrame:
+def bundles(rules: DataFrame, baskets: DataFrame, names: pa.Array | None = None) -> DataFrame:
     """Groups of products that ``rules`` between two single products tie together.
 
     ``rules`` has ``antecedents`` and ``consequents``, ``baskets`` one row
     per ``invoice`` with its distinct ``items``. Returns each bundle's sorted
     ``items`` with the number of baskets that hold all of them (``complete``)
-    and all but one (``one_missing``).
+    and all but one (``one_missing``). With ``names``, the baskets are
+    those of :class:`~tillroll.operators.baskets.NumberedBaskets`.
     """
     single = rules.filter((F.size("antecedents") == 1) & (F.size("consequents") == 1))
     links = single.select(F.col("antecedents")[0].alias("a"), F.col("consequents")[0].alias("b"))
     members = reliable_checkpoint(components(links))
     groups = members.groupBy("root").agg(F.array_sort(F.collect_list("node")).alias("items"))
     # One row per basket and bundle that it holds some of.
-    held = baskets.select("invoice", F.explode("items").alias("node"))
-    held = held.join(members, "node").groupBy("invoice", "root").agg(F.count("*").alias("held"))
+    held = baskets.select("invoice", F.explode("items").alias("item"))
+    sought = members.select(F.col("node").alias("item"), "root")
+    if names is not None:
+        places = pa.table({"node": names, "item": pa.array(range(len(names)), pa.int32())})
+        sought = members.join(members.sparkSession.createDataFrame(places), "node").select("item", "root")
+    # Only products that rules name are sought, so baskets can stay where they are.
+    held = held.join(F.broadcast(sought), "item").groupBy("invoice", "root").agg(F.count_distinct("item").alias("held"))
     held = held.groupBy("root", "held").agg(F.count("*").alias("baskets"))
     missing = F.size("items") - F.col("held")
     counts = [F.coalesce(F.sum(F.when(missing == n, F.col("baskets"))), F.lit(0)).cast("bigint").alias(name) for n, name in enumerate(("complete", "one_missing"))]

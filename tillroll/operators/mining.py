@@ -69,6 +69,7 @@ def frequent_itemsets(
     min_support: float = 0.02,
     n: int | None = None,
     num_partitions: int | None = None,
+    names: pa.Array | None = None,
 ) -> DataFrame:
     """Every itemset in at least ``min_support`` of the baskets, of any size.
 
@@ -76,6 +77,10 @@ def frequent_itemsets(
     the basket count (counted when not given). Returns sorted ``items``,
     ``freq`` and ``support = freq / n``.
 
+    With ``names``, the baskets are those of
+    :class:`~tillroll.operators.baskets.NumberedBaskets`, and ``n`` is their
+    ``total``.
+
     ``num_partitions`` is the number of blocks that are mined apart, by
     default one per ``BLOCK_BASKETS`` baskets. There are fewer if a block would
     need less than ``BLOCK_COUNT`` baskets with an itemset.
@@ -84,31 +89,36 @@ def frequent_itemsets(
         n = baskets.count()
     if n == 0:
         return baskets.sparkSession.createDataFrame([], ITEMSET_SCHEMA)
-    whole = baskets.select(F.lit("").alias("name"), "items")
-    found = _itemsets_within(whole, {"": (n, min_count(min_support, n))}, num_partitions)
+    whole = baskets.select(F.lit("").alias("name"), "items", *(["invoice"] if names is not None else []))
+    found = _itemsets_within(whole, {"": (n, min_count(min_support, n))}, num_partitions, names)
     return found.select("items", "freq", "support")
 
 
-def _itemsets_within(baskets: DataFrame, limits: dict[str, tuple[int, int]], blocks: int | None = None) -> DataFrame:
+def _itemsets_within(
+    baskets: DataFrame, limits: dict[str, tuple[int, int]], blocks: int | None = None, texts: pa.Array | None = None
+) -> DataFrame:
     """Frequent itemsets of the baskets (``name``, ``items``) of each name.
 
     ``limits`` has the number of baskets of each name, and how many of them
-    must hold an itemset. Other names are left out.
+    must hold an itemset. Other names are left out. With ``texts``, items are
+    places in them, and rows with the same ``invoice`` are one basket.
     """
     spark = baskets.sparkSession
     parts = {
         name: max(1, min(blocks or math.ceil(n / BLOCK_BASKETS), count // BLOCK_COUNT))
         for name, (n, count) in limits.items()
     }
-    rows = [(name, n, count, parts[name]) for name, (n, count) in limits.items()]
-    limit = F.broadcast(spark.createDataFrame(rows, "name string, n long, least long, blocks int"))
-    placed = baskets.join(limit, "name")
-
-    # Few items are frequent: no more than a basket has on average, divided by the support.
-    items = placed.select("name", "least", F.explode("items").alias("item")).groupBy("name", "least", "item").count()
-    texts = pa.array(sorted(row.item for row in items.filter("count >= least").select("item").distinct().collect()), pa.string())
-
-    dealt = _dealt(_numbered(baskets.select("name", "items"), texts).join(limit, "name"))
+    rows = [{"name": name, "n": n, "least": count, "blocks": parts[name]} for name, (n, count) in limits.items()]
+    kinds = pa.schema({"name": pa.string(), "n": pa.int64(), "least": pa.int64(), "blocks": pa.int32()})
+    limit = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows, kinds)))
+    if texts is None:
+        # Few items are frequent: no more than a basket has on average, divided by the support.
+        placed = baskets.join(limit, "name").select("name", "least", F.explode("items").alias("item"))
+        items = placed.groupBy("name", "least", "item").count().filter("count >= least")
+        texts = pa.array(sorted(row.item for row in items.select("item").distinct().collect()), pa.string())
+        baskets = _numbered(baskets.select("name", "items"), texts)
+
+    dealt = _dealt(baskets.join(limit, "name"))
 
     def candidates(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         name = key[0].as_py()
@@ -152,9 +162,13 @@ def _numbered(baskets: DataFrame, texts: pa.Array) -> DataFrame:
 
 
 def _dealt(baskets: DataFrame) -> DataFrame:
-    """Deal stored baskets to ``blocks`` blocks of about the same size."""
-    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "blocks").cast("int").alias("block")
-    return baskets.select("name", block, "items")
+    """Deal stored baskets to ``blocks`` blocks of about the same size.
+
+    Each row is a basket, unless there is an ``invoice``.
+    """
+    basket = F.col("invoice") if "invoice" in baskets.columns else F.monotonically_increasing_id()
+    dealt = baskets.select("name", "blocks", basket.alias("basket"), "items")
+    return dealt.select("name", F.pmod(F.xxhash64("basket"), "blocks").cast("int").alias("block"), "basket", "items")
 
 
 def _counted(dealt: DataFrame, sets: DataFrame) -> DataFrame:
@@ -184,7 +198,7 @@ def _renamed(batches: Iterable[pa.RecordBatch], rename: Callable[[pa.Array], pa.
 def _item_bits(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The items of a block in ascending order, and for each one bit per basket: whether it holds the item."""
     lists = table["items"].combine_chunks()
-    basket = np.repeat(np.arange(len(lists)), lists.value_lengths())
+    basket = np.repeat(table["basket"].combine_chunks().dictionary_encode().indices, lists.value_lengths()).astype(np.int64)
     items, row = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     bits = np.zeros((len(items), len(lists) // 64 + 1), np.uint64)
     np.bitwise_or.at(bits, (row, basket // 64), np.uint64(1) << (basket % 64).astype(np.uint64))
@@ -272,9 +286,10 @@ def mine_rules(
     min_lift: float = 1.0,
     min_confidence: float = 0.5,
     n: int | None = None,
+    names: pa.Array | None = None,
 ) -> DataFrame:
     """Itemsets, rules and filters in one call."""
-    itemsets = frequent_itemsets(baskets, min_support, n)
+    itemsets = frequent_itemsets(baskets, min_support, n, names=names)
     return filter_rules(association_rules(itemsets), min_lift, min_confidence)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import cleaning as clean_ops
 from tillroll.operators import mining as mining_ops
 from tillroll.operators import rfm as rfm_ops
+from tillroll.operators.baskets import numbered_baskets
 from tillroll.plans.cleaning import CLEAN_LINES_SQL, RAW_LINES_SQL
 from tillroll.plans.common import raw_lines, require_sheet_columns, store_root
 from tillroll.plans.mining import (
@@ -16,8 +17,7 @@ from tillroll.plans.mining import (
     DEFAULT_LIFT,
     DEFAULT_SUPPORT,
     itemsets_cte,
-    mining_baskets,
-    require_baskets,
+    mined_rules,
 )
 from tillroll.plans.segments import RFM_SQL, load_segments
 from tillroll.session import reliable_checkpoint
@@ -157,15 +157,14 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     filters = clean_ops.stage_filter_counts(raw).first()
     clean = reliable_checkpoint(clean_ops.clean_transactions(raw))
     segments = rfm_ops.rfm_segments(clean)
-    basket_df = mining_baskets(clean)
-    n = basket_df.count()
-    itemsets = mining_ops.frequent_itemsets(basket_df, DEFAULT_SUPPORT, n)
+    found = numbered_baskets(clean, DEFAULT_SUPPORT)
+    itemsets = mining_ops.frequent_itemsets(found.rows, DEFAULT_SUPPORT, found.total, names=found.names)
     rules = mining_ops.filter_rules(mining_ops.association_rules(itemsets), DEFAULT_LIFT, DEFAULT_CONFIDENCE)
     counts = [
         ("raw_lines", filters["raw_lines"]),
         ("clean_lines", clean.count()),
         ("customers", segments.count()),
-        ("baskets", n),
+        ("baskets", found.total),
         ("frequent_itemsets", itemsets.count()),
         ("rules", rules.count()),
         ("no_customer", filters["no_customer"]),
@@ -192,10 +191,7 @@ def full_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
     write_csv(rfm_ops.order_segments(rfm_ops.rfm_segments(clean)), f"{root}/customer_segments")
 
-    basket_df = mining_baskets(clean)
-    require_baskets(basket_df)
-    rules = mining_ops.mine_rules(basket_df, DEFAULT_SUPPORT, DEFAULT_LIFT, DEFAULT_CONFIDENCE)
-    write_csv(rules_csv_frame(rules), f"{root}/market_basket_rules")
+    write_csv(rules_csv_frame(mined_rules(clean)), f"{root}/market_basket_rules")
 
     counts = [
         ("raw_data", raw.count()),

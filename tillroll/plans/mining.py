@@ -249,27 +249,16 @@ LEFT JOIN segments USING (customer_id) WHERE rank <= 10
 """
 
 
-def mining_baskets(lines: DataFrame) -> DataFrame:
-    """Baskets of ``lines``, materialised once: the emptiness check, the
-    basket count and the mining's passes all read the same stored rows
-    instead of re-running the scan and the shuffle by invoice."""
-    return reliable_checkpoint(basket_ops.baskets(lines))
-
-
-def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mining_baskets(clean_lines(spark, data_dir))
-
-
-def require_baskets(baskets: DataFrame) -> None:
+def require_baskets(found: bool) -> None:
     """Fail when there is nothing to mine."""
-    if baskets.isEmpty():
+    if not found:
         raise ValueError("no clean lines with an invoice and a description: nothing to mine")
 
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One basket of distinct descriptions per clean invoice."""
     out = basket_ops.baskets(clean_lines(spark, data_dir))
-    require_baskets(out)
+    require_baskets(not out.isEmpty())
     return out
 
 
@@ -278,19 +267,25 @@ def basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_ops.basket_items(clean_lines(spark, data_dir))
 
 
+def mined_itemsets(lines: DataFrame, min_support: float = DEFAULT_SUPPORT) -> DataFrame:
+    """Itemsets in at least ``min_support`` of the baskets of ``lines``."""
+    found = basket_ops.numbered_baskets(lines, min_support)
+    return ops.frequent_itemsets(found.rows, min_support, found.total, names=found.names)
+
+
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = DEFAULT_SUPPORT) -> DataFrame:
     """Itemsets in at least ``min_support`` of the baskets."""
-    return ops.frequent_itemsets(_baskets(spark, data_dir), min_support)
+    return mined_itemsets(clean_lines(spark, data_dir), min_support)
 
 
 def frequent_itemsets_approx(spark: SparkSession, data_dir: str, min_support: float = DEFAULT_SUPPORT) -> DataFrame:
     """Itemsets for callers that would accept estimates: mined from all baskets, so the supports are exact."""
-    return ops.frequent_itemsets(_baskets(spark, data_dir), min_support)
+    return mined_itemsets(clean_lines(spark, data_dir), min_support)
 
 
 def association_rules(spark: SparkSession, data_dir: str, min_support: float = DEFAULT_SUPPORT) -> DataFrame:
     """Every rule of the frequent itemsets, unfiltered."""
-    return ops.association_rules(ops.frequent_itemsets(_baskets(spark, data_dir), min_support))
+    return ops.association_rules(mined_itemsets(clean_lines(spark, data_dir), min_support))
 
 
 def mined_rules(
@@ -300,9 +295,9 @@ def mined_rules(
     min_confidence: float = DEFAULT_CONFIDENCE,
 ) -> DataFrame:
     """Filtered rules over the baskets of ``lines``; fails on empty input."""
-    basket_df = mining_baskets(lines)
-    require_baskets(basket_df)
-    return ops.mine_rules(basket_df, min_support, min_lift, min_confidence)
+    found = basket_ops.numbered_baskets(lines, min_support)
+    require_baskets(found.total > 0)
+    return ops.mine_rules(found.rows, min_support, min_lift, min_confidence, found.total, found.names)
 
 
 def basket_rules(
@@ -351,8 +346,9 @@ def bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that the mined rules tie together, and the baskets that hold a whole bundle or lack one item."""
-    found = _baskets(spark, data_dir)
-    return bundles(ops.mine_rules(found, DEFAULT_SUPPORT, DEFAULT_LIFT, DEFAULT_CONFIDENCE), found)
+    found = basket_ops.numbered_baskets(clean_lines(spark, data_dir), DEFAULT_SUPPORT)
+    rules = ops.mine_rules(found.rows, DEFAULT_SUPPORT, DEFAULT_LIFT, DEFAULT_CONFIDENCE, found.total, found.names)
+    return bundles(rules, found.rows, found.names)
 
 
 def campaign_offers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
