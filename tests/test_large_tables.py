@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.activity import next_purchases
 from tillroll.operators.baskets import numbered_baskets
-from tillroll.operators.cleaning import with_invoice_date
+from tillroll.operators.cleaning import stage_filter_counts, with_invoice_date
 from tillroll.operators.companions import bundles
 from tillroll.operators.mining import frequent_itemsets
 from tillroll.operators.reports import country_rollup
@@ -67,3 +67,8 @@ def test_baskets_for_mining_leave_lines_in_place_and_rare_items_out(spark):
 
     none = numbered_baskets(lines.limit(0), 0.5)
     assert (none.total, none.rows.count()) == (0, 0)
+
+
+def test_clean_lines_are_counted_with_the_rejected_ones(spark):
+    lines = spark.createDataFrame([sale(1), sale("C2"), sale(3, customer=None), sale(None)], LINES)
+    assert stage_filter_counts(lines).first().asDict() == {"raw_lines": 4, "clean_lines": 2, "no_customer": 1, "cancelled": 1, "non_positive": 0}

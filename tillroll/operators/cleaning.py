@@ -66,6 +66,11 @@ def is_positive(quantity: Column | str = "quantity", price: Column | str = "pric
     return (q > 0) & (p > 0) & ~F.isnan(p)
 
 
+def is_clean(prefix: str = CANCEL_PREFIX) -> Column:
+    """A raw line passes every cleaning rule."""
+    return has_customer() & ~is_cancellation("invoice", prefix) & is_positive()
+
+
 def drop_anonymous(df: DataFrame) -> DataFrame:
     """Keep lines that name a customer."""
     return df.filter(has_customer())
@@ -119,7 +124,7 @@ def clean_transactions(raw: DataFrame, prefix: str = CANCEL_PREFIX) -> DataFrame
     if "invoice_date" not in raw.columns and "invoicedate" in raw.columns:
         raw = raw.withColumnRenamed("invoicedate", "invoice_date")
     require_columns(raw, REQUIRED_FOR_CLEANING, "raw lines")
-    kept = raw.filter(has_customer() & ~is_cancellation("invoice", prefix) & is_positive())
+    kept = raw.filter(is_clean(prefix))
     out = with_revenue(with_invoice_date(kept))
     extras = [c for c in out.columns if c not in CLEAN_COLUMNS]
     present = [c for c in CLEAN_COLUMNS if c in out.columns]
@@ -141,12 +146,13 @@ def cleaning_rejects(raw: DataFrame, prefix: str = CANCEL_PREFIX) -> DataFrame:
 
 
 def stage_filter_counts(raw: DataFrame, prefix: str = CANCEL_PREFIX) -> DataFrame:
-    """Raw row count and, independently, the rows each cleaning rule rejects.
+    """Raw row count, clean row count and, independently, the rows each cleaning rule rejects.
 
     One pass over the raw lines; the rule counts overlap.
     """
     return raw.agg(
         F.count(F.lit(1)).alias("raw_lines"),
+        F.count_if(is_clean(prefix)).alias("clean_lines"),
         F.count_if(~has_customer()).alias("no_customer"),
         F.count_if(is_cancellation("invoice", prefix)).alias("cancelled"),
         F.count_if(~F.coalesce(is_positive(), F.lit(False))).alias("non_positive"),

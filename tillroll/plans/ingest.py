@@ -155,14 +155,15 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of every batch stage and of each cleaning rule's rejects."""
     raw = raw_lines(spark, data_dir)
     filters = clean_ops.stage_filter_counts(raw).first()
-    clean = reliable_checkpoint(clean_ops.clean_transactions(raw))
+    # Cleaning is cheaper than storing all columns of the clean lines; each stage reads only those it needs.
+    clean = clean_ops.clean_transactions(raw)
     segments = rfm_ops.rfm_segments(clean)
     found = numbered_baskets(clean, DEFAULT_SUPPORT)
     itemsets = mining_ops.frequent_itemsets(found.rows, DEFAULT_SUPPORT, found.total, names=found.names)
     rules = mining_ops.filter_rules(mining_ops.association_rules(itemsets), DEFAULT_LIFT, DEFAULT_CONFIDENCE)
     counts = [
         ("raw_lines", filters["raw_lines"]),
-        ("clean_lines", clean.count()),
+        ("clean_lines", filters["clean_lines"]),
         ("customers", segments.count()),
         ("baskets", found.total),
         ("frequent_itemsets", itemsets.count()),
