@@ -355,8 +355,11 @@ def campaign_offers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     """Up to ``k`` products to offer each customer, with their segment for targeting."""
     lines = clean_lines(spark, data_dir)
     named = lines.select(canonical_id("customer_id").alias("customer_id"), strip_text("description").alias("item")).dropna()
-    purchases = reliable_checkpoint(named.groupBy("customer_id").agg(F.collect_set("item").alias("items")))
     rules = reliable_checkpoint(trimmed_rules(mined_rules(lines)))
+    # Only products that rules name decide what is offered.
+    products = rules.select(F.explode(F.concat("antecedent_items", "consequent_items")).alias("item")).distinct()
+    named = named.join(F.broadcast(products), "item", "left_semi")
+    purchases = reliable_checkpoint(named.groupBy("customer_id").agg(F.collect_set("item").alias("items")))
     segments = rfm_segments(lines).select("customer_id", "segment")
     return customer_offers(purchases, rules, k).join(segments, "customer_id", "left").select(
         "customer_id", "segment", "rank", "product", "best_confidence", "best_lift"
